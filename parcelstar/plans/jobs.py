@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.tables import read_sources
 from . import reports
 from . import warehouse as wh
-from .materialize import exact_time_fact_for, warehouse_for
+from . import etl, incidents, quality, staging
+from ..session import new_work_dir
+from .materialize import exact_time_fact_for, warehouse_for, warehouse_root_for
 
 
 def _warehouse(spark: SparkSession, source_dir: str, exact_time: bool = False):
@@ -244,3 +246,81 @@ def approx_services_by_client_month(spark: SparkSession, source_dir: str) -> Dat
 def requests_by_hour_exact_time(spark: SparkSession, source_dir: str) -> DataFrame:
     w = warehouse_for(spark, source_dir)
     return reports.requests_by_hour(w, fact=exact_time_fact_for(spark, source_dir))
+
+
+# ---------------------------------------------------------------- stored tables
+
+def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full refresh into a fresh folder of the work area; (table_name, row_count)."""
+    return etl.build_warehouse(read_sources(spark, source_dir),
+                               new_work_dir(spark, "warehouse"))
+
+
+def run_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The business questions over the stored warehouse, each stored; (report, row_count)."""
+    return etl.run_reports(spark, warehouse_root_for(spark, source_dir),
+                           new_work_dir(spark, "reports"))
+
+
+def write_fact_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = warehouse_for(spark, source_dir)
+    return etl.write_fact_by_period(w["fact_state_change"], w["dim_date"],
+                                    new_work_dir(spark, "fact_by_period"))
+
+
+def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One load of everything present now into a fresh fact folder."""
+    return etl.incremental_fact_load(read_sources(spark, source_dir),
+                                     new_work_dir(spark, "incremental_fact"))
+
+
+#: The default ad-hoc statement: distinct services per month over the stored star schema.
+DEFAULT_WAREHOUSE_SQL = """
+SELECT d.year, d.month, d.month_name, count(DISTINCT f.service_id) AS total_services
+FROM fact_state_change f JOIN dim_date d ON f.date_key = d.date_key
+GROUP BY d.year, d.month, d.month_name
+"""
+
+
+def warehouse_sql(spark: SparkSession, source_dir: str,
+                  statement: str = DEFAULT_WAREHOUSE_SQL) -> DataFrame:
+    """Run Spark SQL over the stored star schema, each table registered as a view by its name."""
+    for name, df in warehouse_for(spark, source_dir).items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(statement)
+
+
+# ---------------------------------------------------------------- feed validation and quality
+
+def stage_state_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.staged_events(staging.classify_events(read_sources(spark, source_dir)))
+
+
+def quarantined_state_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.quarantined_events(staging.classify_events(read_sources(spark, source_dir)))
+
+
+def late_arrivals_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return staging.late_arrivals_by_day(stage_state_events(spark, source_dir))
+
+
+def service_status_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = read_sources(spark, source_dir)
+    return staging.service_status_as_of(stage_state_events(spark, source_dir), src["codes"])
+
+
+def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.check_constraints(read_sources(spark, source_dir),
+                                     warehouse_for(spark, source_dir))
+
+
+def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.source_profile(read_sources(spark, source_dir))
+
+
+def incident_counts_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return incidents.incident_counts_by_type(read_sources(spark, source_dir))
+
+
+def incident_rate_by_courier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return incidents.incident_rate_by_courier(read_sources(spark, source_dir))

@@ -20,6 +20,7 @@ from ..sources.schemas import SOURCE_TABLES
 from ..sources.store import _fs
 from ..sources.tables import read_sources
 from . import warehouse as wh
+from .etl import build_warehouse, read_warehouse
 
 _LOCK = threading.RLock()
 _BUILT: dict[tuple, dict[str, str]] = {}
@@ -40,33 +41,34 @@ def _fingerprint(spark: SparkSession, source_dir: str) -> tuple:
             if "://" not in source_dir else source_dir, tuple(parts))
 
 
-def _written(spark: SparkSession, source_dir: str, kind: str, build) -> dict[str, DataFrame]:
+def _cached(spark: SparkSession, source_dir: str, kind: str, build) -> str:
+    """Run ``build(folder)`` once per (kind, source fingerprint) and return its folder."""
     key = (kind, *_fingerprint(spark, source_dir))
     with _LOCK:
-        paths = _BUILT.get(key)
-        if paths is None:
+        folder = _BUILT.get(key)
+        if folder is None:
             folder = new_work_dir(spark, kind)
-            paths = {}
-            for name, df in build().items():
-                path = os.path.join(folder, name)
-                df.write.parquet(path)
-                paths[name] = path
-            _BUILT[key] = paths
-    return {name: spark.read.parquet(path) for name, path in paths.items()}
+            build(folder)
+            _BUILT[key] = folder
+    return folder
+
+
+def warehouse_root_for(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the published warehouse of ``source_dir``, built once per session."""
+    return _cached(spark, source_dir, "warehouse",
+                   lambda folder: build_warehouse(read_sources(spark, source_dir), folder))
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """The ten warehouse tables of ``source_dir``, built once per session and read back."""
-    def build():
-        return wh.build_warehouse_tables(read_sources(spark, source_dir))
-    return _written(spark, source_dir, "warehouse", build)
+    return read_warehouse(spark, warehouse_root_for(spark, source_dir))
 
 
 def exact_time_fact_for(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact with exact-minute time keys, built once per session like :func:`warehouse_for`."""
-    def build():
+    """The fact with exact-minute time keys, resolved against the same stored dimensions."""
+    def build(folder):
         src = read_sources(spark, source_dir)
         dims = {name: df for name, df in warehouse_for(spark, source_dir).items()
                 if name != "fact_state_change"}
-        return {"fact_state_change": wh.fact_state_change(src, dims, exact_time=True)}
-    return _written(spark, source_dir, "exact_time_fact", build)["fact_state_change"]
+        wh.fact_state_change(src, dims, exact_time=True).write.parquet(folder)
+    return spark.read.parquet(_cached(spark, source_dir, "exact_time_fact", build))
