@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.tables import read_sources
 from . import reports
 from . import warehouse as wh
-from . import etl, incidents, quality, staging
+from . import etl, incidents, model, quality, staging
+from ..streaming import jobs as stream_jobs
 from ..session import new_work_dir
 from .materialize import exact_time_fact_for, warehouse_for, warehouse_root_for
 
@@ -324,3 +325,18 @@ def incident_counts_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def incident_rate_by_courier(spark: SparkSession, source_dir: str) -> DataFrame:
     return incidents.incident_rate_by_courier(read_sources(spark, source_dir))
+
+
+# ---------------------------------------------------------------- streams
+
+stream_fact_state_change = stream_jobs.stream_fact_state_change
+stream_hourly_state_counts = stream_jobs.stream_hourly_state_counts
+stream_services_by_month = stream_jobs.stream_services_by_month
+stream_open_services = stream_jobs.stream_open_services
+stream_incident_alerts = stream_jobs.stream_incident_alerts
+
+
+# ---------------------------------------------------------------- model
+
+def delivery_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return model.delivery_delay_model(warehouse_for(spark, source_dir))

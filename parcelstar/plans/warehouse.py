@@ -245,10 +245,18 @@ def fact_state_change(src: Tables, dims: Mapping[str, DataFrame] | None = None,
     dims = dims if dims is not None else build_dimensions(src)
     events = unique_events(src).select("event_id", "service_id", "state_id", "event_date",
                                        "event_time")
-    rows = events.join(keyed_services(src, dims), "service_id")
-    rows = lookup_key(rows, dims["dim_state"], "state_id", "state_order", "state_key",
-                      broadcast=True)
-    rows = rows.select(
+    rows = event_keys(events.join(keyed_services(src, dims), "service_id"), dims["dim_state"],
+                      exact_time=exact_time)
+    keyed = sequential_key(rows, "event_id", "state_change_key")
+    cols = FACT_COLUMNS + (["event_id"] if with_event_id else [])
+    return keyed.select(*cols)
+
+
+def event_keys(rows: DataFrame, states: DataFrame, exact_time: bool = False) -> DataFrame:
+    """Event-level keys of events already joined to their keyed service: date, time and state
+    keys, the state timestamp and the counter (used by the batch and the streaming fact)."""
+    rows = lookup_key(rows, states, "state_id", "state_order", "state_key", broadcast=True)
+    return rows.select(
         "event_id",
         date_key_of(F.col("event_date")).alias("date_key"),
         minute_of_day_key(F.col("event_time"), whole_minute_only=exact_time).alias("time_key"),
@@ -256,9 +264,6 @@ def fact_state_change(src: Tables, dims: Mapping[str, DataFrame] | None = None,
         "urgency_key", "incident_key", "service_id", "destination_address",
         combine_date_time(F.col("event_date"), F.col("event_time")).alias("state_ts"),
         F.lit(1).alias("state_count"))
-    keyed = sequential_key(rows, "event_id", "state_change_key")
-    cols = FACT_COLUMNS + (["event_id"] if with_event_id else [])
-    return keyed.select(*cols)
 
 
 def build_warehouse_tables(src: Tables, exact_time: bool = False) -> dict[str, DataFrame]:
