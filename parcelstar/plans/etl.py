@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,9 +50,11 @@ def build_warehouse(src: Mapping[str, DataFrame], root: str,
     spark = src["codes"].sparkSession
     store = TableStore(spark, root)
     version = store.new_version()
-    counts = []
-    for name, df in wh.build_dimensions(src).items():
-        counts.append((name, store.write(version, name, df)))
+    dims = wh.build_dimensions(src)
+    # The dimensions are independent: write them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(dims)) as pool:
+        futures = {name: pool.submit(store.write, version, name, df) for name, df in dims.items()}
+        counts = [(name, future.result()) for name, future in futures.items()]
     stored = {name: spark.read.parquet(store.table_path(name, version)) for name in wh.DIMENSIONS}
     fact = wh.fact_state_change(src, stored, exact_time=exact_time)
     counts.append(("fact_state_change",
