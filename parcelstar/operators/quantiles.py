@@ -1,9 +1,9 @@
 """Exact quantiles of a large column without collecting it.
 
 ``percentile`` and ``percentile_disc`` merge every distinct value into one aggregation buffer.
-Here the k-th smallest value is found by **radix selection** over the 64-bit value in four levels
-of 16 bits: each level counts the candidate values per next 16-bit prefix (a map-side-combined
-aggregate of at most 65,536 rows per quantile), picks the prefix that holds the target rank, and
+Here the k-th smallest value is found by **radix selection** over the 63-bit value in three levels
+of 21 bits: each level counts the candidate values per next 21-bit prefix (a map-side-combined
+aggregate of at most 2**21 rows per quantile, usually far fewer), picks the prefix that holds the target rank, and
 narrows the candidates to it. Only the tiny per-level count tables are ordered in one task.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_SHIFTS = (48, 32, 16, 0)
+_SHIFTS = (42, 21, 0)
 
 
 def exact_quantiles(values: DataFrame, col: str, quantiles: dict[str, float]) -> DataFrame:

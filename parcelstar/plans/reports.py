@@ -23,9 +23,11 @@ from pyspark.sql import functions as F
 from ..functions.calendar import month_label, month_name
 from ..functions.text import concat_label
 from ..functions.timeparse import MICROS_PER_HOUR, epoch_hour, hours_between, micros_between
+from ..session import checkpointed
 from ..operators.grids import dense_grid, matrix_density, pivot_matrix, share_of_total
 from ..operators.quantiles import exact_quantiles
 from ..operators.selection import best_per_key, top_k, top_n_per_group
+from ..operators.sketches import approx_distinct_by, distinct_sketch_by, union_estimate
 from ..operators.sequences import (first_time_per_state, lifecycle_bounds, previous_in_sequence,
                                    running_max_in_sequence)
 
@@ -481,7 +483,8 @@ def state_sequence_anomalies(w: Warehouse) -> DataFrame:
 
 
 def delivery_time_percentiles(w: Warehouse) -> DataFrame:
-    kept = delivered_services(w).select("micros")
+    # Radix selection scans its input once per level: materialise the kept durations once.
+    kept = checkpointed(delivered_services(w).select("micros"))
     q = exact_quantiles(kept, "micros", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
     hours = {name: (F.col(name) / F.lit(float(MICROS_PER_HOUR))) for name in ("p50", "p90", "p99")}
     return q.select(F.col("n").alias("services"), hours["p50"].alias("p50_hours"),
@@ -548,20 +551,22 @@ def courier_work_sessions(w: Warehouse, gap_minutes: int = 60) -> DataFrame:
                  F.count_distinct("service_id").alias("services")))
 
 
-def approx_services_by_month(w: Warehouse, rsd: float = 0.005) -> DataFrame:
+def approx_services_by_month(w: Warehouse, lg_nominal: int = 16) -> DataFrame:
     fact = w["fact_state_change"].select("date_key", "service_id").where(F.col("date_key").isNotNull())
-    return (fact.join(_b(_months(w)), "date_key").groupBy("year", "month", "month_name")
-            .agg(F.approx_count_distinct("service_id", rsd).cast("double")
-                 .alias("services_estimate")))
+    rows = fact.join(_b(_months(w)), "date_key").select("year", "month", "month_name",
+                                                        "service_id")
+    return approx_distinct_by(rows, ["year", "month", "month_name"], "service_id", lg_nominal,
+                              out="services_estimate")
 
 
-def approx_services_by_client_month(w: Warehouse, rsd: float = 0.005) -> DataFrame:
+def approx_services_by_client_month(w: Warehouse, lg_nominal: int = 16) -> DataFrame:
     rows = (w["fact_state_change"].select("client_key", "date_key", "service_id")
             .where(F.col("date_key").isNotNull() & F.col("client_key").isNotNull())
-            .join(_b(_months(w)), "date_key")
-            .groupBy("client_key", "year", "month")
-            .agg(F.approx_count_distinct("service_id", rsd).alias("_n")))
-    # Clients sharing a name never share a service, so per-client estimates add up per name.
+            .join(_b(_months(w)), "date_key"))
+    # Sketch per client first (the fact is keyed by client), then union the sketches of clients
+    # that share a name.
+    per_client = distinct_sketch_by(rows, ["client_key", "year", "month"], "service_id",
+                                    lg_nominal)
     names = w["dim_client"].select("client_key", "client_name")
-    return (rows.join(names, "client_key").groupBy("client_name", "year", "month")
-            .agg(F.sum("_n").cast("double").alias("services_estimate")))
+    return union_estimate(per_client.join(names, "client_key"), ["client_name", "year", "month"],
+                          lg_nominal=lg_nominal, out="services_estimate")

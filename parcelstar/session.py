@@ -68,3 +68,13 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused sub-folder of :func:`work_root` for one run of a job."""
     return os.path.join(work_root(spark), "parcelstar", name, uuid.uuid4().hex)
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage (reliable, so it
+    survives the loss of an executor)."""
+    spark = df.sparkSession
+    root = work_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)

@@ -143,3 +143,16 @@ def test_window_free_of_single_partition_on_fact(spark):
     assert "SinglePartition" in plan  # only the bucket-offset table is ordered in one task
     assert plan.count("Exchange") >= 2
     assert Window is not None
+
+
+def test_theta_estimates_are_exact_for_small_groups(spark):
+    from parcelstar.operators.sketches import approx_distinct_by
+    rng = random.Random(13)
+    rows = [(g, rng.randint(0, 10 ** 9)) for g in range(50) for _ in range(rng.randint(1, 400))]
+    rows += rows[:100]  # repeated values count once
+    df = spark.createDataFrame(rows, "g long, v long")
+    got = {r["g"]: r["estimate"] for r in approx_distinct_by(df, ["g"], "v").collect()}
+    exact = {}
+    for g, v in rows:
+        exact.setdefault(g, set()).add(v)
+    assert got == {g: float(len(vs)) for g, vs in exact.items()}
