@@ -196,20 +196,27 @@ def average_delivery_time(w: Warehouse, max_hours: int = MAX_DELIVERY_HOURS) ->
     return delivered_services(w, max_hours).agg(_exact_mean_hours().alias("avg_hours"))
 
 
+def _state_names(w: Warehouse, order_col: str, name_col: str) -> DataFrame:
+    return _b(w["dim_state"].select(F.col("state_order").alias(order_col),
+                                    F.col("state_name").alias(name_col)))
+
+
 def service_transitions(w: Warehouse) -> DataFrame:
     """Every consecutive pair of a service's state changes in (rank, time, key) order."""
     rows = fact_states(w, ["state_change_key", "service_id", "state_ts", "urgency_key"])
     ts = F.col("state_ts")
+    # Only fixed-width values are carried (the rank, not the name), so the per-bucket summary is a
+    # hash aggregate; names come back from the bounded state dimension.
     paired = previous_in_sequence(
         rows, group=["service_id"],
         # Buckets: state rank, then the hour of the change (undated changes sort first).
         buckets=[F.col("state_order"), F.coalesce(epoch_hour(ts), F.lit(-(2 ** 62)))],
         order=[ts.asc_nulls_first(), F.col("state_change_key")],
         rank=[ts, F.col("state_change_key")],
-        carry=["state_name", "state_ts"])
+        carry=["state_order", "state_ts"])
     return (paired.where(F.col("has_prev"))
-            .select("state_change_key", "service_id",
-                    F.col("prev_state_name").alias("from_state"),
+            .join(_state_names(w, "prev_state_order", "from_state"), "prev_state_order")
+            .select("state_change_key", "service_id", "from_state",
                     F.col("state_name").alias("to_state"),
                     hours_between(F.col("prev_state_ts"), ts).alias("hours"),
                     "urgency_key"))
@@ -432,14 +439,18 @@ def client_monthly_cohorts(w: Warehouse) -> DataFrame:
 
 def _last_state(w: Warehouse) -> DataFrame:
     """Per service: its last row in (rank, time with NULL first, key) order, whether any row
-    completes it, and its latest non-NULL time. One map-side-combined aggregate."""
+    completes it, and its latest non-NULL time. One map-side-combined hash aggregate (only
+    fixed-width values in the struct); the state name is looked up afterwards."""
     rows = fact_states(w, ["service_id", "state_ts", "state_change_key"])
-    last = F.struct(F.col("state_order"), F.col("state_ts"), F.col("state_change_key"),
-                    F.col("state_name"))
-    return rows.groupBy("service_id").agg(
+    last = F.struct(F.col("state_order"), F.col("state_ts"), F.col("state_change_key"))
+    agg = rows.groupBy("service_id").agg(
         F.max(last).alias("_last"),
         F.max(F.col("state_name") == TERMINAL_STATE).alias("finished"),
         F.max("state_ts").alias("last_ts"))
+    return (agg.withColumn("_last_order", F.col("_last.state_order"))
+            .join(_state_names(w, "_last_order", "_last_name"), "_last_order")
+            .withColumn("_last", F.struct(F.col("_last.state_ts").alias("state_ts"),
+                                          F.col("_last_name").alias("state_name"))))
 
 
 def current_service_status(w: Warehouse) -> DataFrame:
