@@ -340,3 +340,7 @@ stream_incident_alerts = stream_jobs.stream_incident_alerts
 
 def delivery_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.delivery_delay_model(warehouse_for(spark, source_dir))
+
+
+def service_state_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.service_state_durations(warehouse_for(spark, source_dir))

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import month_label, month_name
@@ -581,3 +581,20 @@ def approx_services_by_client_month(w: Warehouse, lg_nominal: int = 16) -> DataF
     names = w["dim_client"].select("client_key", "client_name")
     return union_estimate(per_client.join(names, "client_key"), ["client_name", "year", "month"],
                           lg_nominal=lg_nominal, out="services_estimate")
+
+
+def service_state_durations(w: Warehouse) -> DataFrame:
+    """Per service and state it reached: the first time it entered the state, the first time it
+    entered the next state it reached (by rank), and the hours between (NULL for the last state
+    or an undated change).
+
+    Rows are first reduced to one per (service, state) -- at most the number of states per
+    service -- so the ordered window afterwards is small even for a standing-route service.
+    """
+    rows = fact_states(w, ["service_id", "state_ts"])
+    entered = rows.groupBy("service_id", "state_order").agg(F.min("state_ts").alias("entered_ts"))
+    nxt = Window.partitionBy("service_id").orderBy("state_order")
+    timed = entered.withColumn("left_ts", F.lead("entered_ts").over(nxt))
+    return (timed.join(_state_names(w, "state_order", "state_name"), "state_order")
+            .select("service_id", "state_name", "entered_ts", "left_ts",
+                    hours_between(F.col("entered_ts"), F.col("left_ts")).alias("hours")))

@@ -45,6 +45,27 @@ def session(master: str | None = None, app_name: str = "parcelstar",
     return builder.getOrCreate()
 
 
+def sizing_conf(input_bytes: int, executor_cores: int, partition_bytes: int = 256 << 20,
+                shuffle_bytes: int = 128 << 20) -> dict[str, str]:
+    """Partition settings for a given input size on a cluster with ``executor_cores`` cores in
+    total.
+
+    File splits of ``partition_bytes`` keep scan tasks at a few hundred MB; the initial shuffle
+    partition count is high enough that each reducer receives about ``shuffle_bytes`` even before
+    adaptive coalescing (which then merges small partitions), and never below three tasks per
+    core (at most 200,000). Hot keys are split by adaptive skew-join handling, enabled in :data:`DEFAULT_CONF`.
+    """
+    # Capped so that the map-by-reduce block count stays manageable for the shuffle service.
+    shuffles = max(3 * executor_cores, min(-(-input_bytes // shuffle_bytes), 200_000))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffles),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffles),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(shuffle_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 
