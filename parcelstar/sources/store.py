@@ -1,9 +1,10 @@
 """A folder-based store for warehouse tables with whole-warehouse replacement.
 
-Each refresh writes every table under a new version folder ``<root>/v=<run_id>/<table>`` and then
-publishes it by atomically replacing the small pointer file ``<root>/_CURRENT``. Readers follow the
-pointer, so they see either the previous warehouse or the new one, never a mix; a run that fails
-before publishing leaves the previous warehouse in place. Old versions are left for the caller's
+Each refresh writes every table under a new version folder ``<root>/v=<version>/<table>`` and then
+publishes it by atomically creating the marker ``<root>/_published/<version>``. Version names
+sort by creation time, and readers take the greatest published one, so they see either the
+previous warehouse or the new one, never a mix; a run that fails before publishing leaves the
+previous warehouse in force. Nothing is deleted: old versions are left for the caller's
 retention policy.
 
 Paths go through Hadoop's FileSystem API, so the same code works on local disks, HDFS or object
@@ -13,12 +14,13 @@ stores.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+PUBLISHED = "_published"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,15 +30,14 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: write a temporary sibling, then rename it into place."""
+    """Write a new small text file atomically: write a temporary sibling, then rename it to
+    ``path``, which must not exist yet."""
     fs, target = _fs(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
     if not fs.rename(tmp, target):
         raise OSError(f"could not publish {path}")
 
@@ -64,7 +65,12 @@ class TableStore:
         return os.path.join(self.root, f"v={version}")
 
     def current_version(self) -> str | None:
-        return read_text(self.spark, os.path.join(self.root, POINTER))
+        fs, folder = _fs(self.spark, os.path.join(self.root, PUBLISHED))
+        if not fs.exists(folder):
+            return None
+        names = [st.getPath().getName() for st in fs.listStatus(folder)]
+        names = [n for n in names if not n.endswith(".tmp")]
+        return max(names) if names else None
 
     def table_path(self, name: str, version: str | None = None) -> str:
         version = version or self.current_version()
@@ -77,7 +83,7 @@ class TableStore:
         return df.select(*columns) if columns else df
 
     def new_version(self) -> str:
-        return uuid.uuid4().hex
+        return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
     def write(self, version: str, name: str, df: DataFrame,
               sort_within: list[str] | None = None) -> int:
@@ -89,4 +95,4 @@ class TableStore:
         return self.spark.read.parquet(path).count()
 
     def publish(self, version: str) -> None:
-        write_text(self.spark, os.path.join(self.root, POINTER), version)
+        write_text(self.spark, os.path.join(self.root, PUBLISHED, version), version)
