@@ -90,6 +90,35 @@ def test_exact_quantiles_nearest_rank(spark):
     assert empty["n"] == 0 and empty["p50"] is None
 
 
+def test_exact_quantiles_per_group(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(3000):
+        # One group holds a third of the rows; a NULL group key and NULL values are included.
+        g = "hot" if i % 3 == 0 else rng.choice(["a", "b", "c", None])
+        v = None if i % 97 == 0 else rng.choice([0, 1, 1, 2 ** 30, rng.randint(0, 2 ** 50)])
+        rows.append((g, v))
+    rows.append(("single", 42))
+    rows.append(("only_null", None))
+    df = spark.createDataFrame(rows, "g string, v long")
+    qs = {"p0": 0.0, "p50": 0.5, "p90": 0.9, "p100": 1.0}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", qs, group=["g"]).collect()}
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, [])
+        if v is not None:
+            groups[g].append(v)
+    assert set(got) == {g for g, vals in groups.items() if vals}
+    for g, vals in groups.items():
+        if not vals:
+            continue
+        s = sorted(vals)
+        assert got[g]["n"] == len(s)
+        for name, q in qs.items():
+            rank = math.ceil(q * len(s))
+            assert got[g][name] == (s[rank - 1] if rank >= 1 else None)
+
+
 def test_best_and_most_frequent(spark):
     df = spark.createDataFrame([(1, 3), (1, 2), (1, 2), (1, 3), (2, None), (2, 9), (3, None)],
                                "k long, v long")
