@@ -344,3 +344,11 @@ def delivery_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def service_state_durations(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.service_state_durations(warehouse_for(spark, source_dir))
+
+
+def destination_city_delivery_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.destination_city_delivery_time(warehouse_for(spark, source_dir))
+
+
+def courier_idle_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.courier_idle_gaps(warehouse_for(spark, source_dir))

@@ -598,3 +598,76 @@ def service_state_durations(w: Warehouse) -> DataFrame:
     return (timed.join(_state_names(w, "state_order", "state_name"), "state_order")
             .select("service_id", "state_name", "entered_ts", "left_ts",
                     hours_between(F.col("entered_ts"), F.col("left_ts")).alias("hours")))
+
+
+def destination_city_delivery_time(w: Warehouse) -> DataFrame:
+    """Delivered services per destination city and urgency category: count, exact mean hours and
+    exact median and 90th percentile (nearest rank) of the delivery hours.
+
+    Services whose destination city or urgency is unknown are kept under a NULL city or category.
+    Percentiles are found per group by radix selection, so a city holding most deliveries is still
+    counted by many tasks.
+    """
+    attrs = (w["fact_state_change"].select("service_id", "destination_geography_key", "urgency_key")
+             .groupBy("service_id")
+             .agg(F.max("destination_geography_key").alias("geography_key"),
+                  F.max("urgency_key").alias("urgency_key")))
+    geo = w["dim_geography"].select("geography_key", "city_id", "city", "department")
+    urgency = w["dim_urgency"].select("urgency_key", "urgency_category")
+    kept = checkpointed(
+        delivered_services(w).join(attrs, "service_id")
+        .join(_b(geo), "geography_key", "left").join(_b(urgency), "urgency_key", "left")
+        .select("city_id", "city", "department", "urgency_category", "micros"))
+    keys = ["city_id", "city", "department", "urgency_category"]
+    means = kept.groupBy(*keys).agg(_exact_mean_hours().alias("avg_hours"))
+    q = exact_quantiles(kept, "micros", {"p50": 0.5, "p90": 0.9}, group=keys)
+    hours = {name: F.col(name) / F.lit(float(MICROS_PER_HOUR)) for name in ("p50", "p90")}
+    cond = [q[k].eqNullSafe(means[k]) for k in keys]
+    return q.join(means, cond).select(
+        *[q[k] for k in keys], q["n"].alias("services"), means["avg_hours"],
+        hours["p50"].alias("p50_hours"), hours["p90"].alias("p90_hours"))
+
+
+def courier_idle_gaps(w: Warehouse) -> DataFrame:
+    """Idle time of couriers within a working day: for each courier's services in order of
+    assignment, the time from the completion of one service to the assignment of the next, kept
+    when both fall on the same calendar day.
+
+    Per courier and day: the number of idle gaps, their total, mean and longest hours, and the
+    number of assignments taken before the previous service was completed (overlaps, not idle).
+    A service's assignment and completion are the first times it entered those states. Services
+    are paired inside (courier, hour) buckets stitched in order, so a courier with a large share
+    of all services is spread over many tasks.
+    """
+    rows = fact_states(w, ["service_id", "courier_key", "state_ts"])
+    per_service = (rows.where(F.col("courier_key").isNotNull() & (F.col("courier_key") > 0))
+                   .groupBy("courier_key", "service_id")
+                   .agg(F.min(F.when(F.col("state_order") == 2, F.col("state_ts")))
+                        .alias("assigned_ts"),
+                        F.min(F.when(F.col("state_name") == TERMINAL_STATE, F.col("state_ts")))
+                        .alias("completed_ts"))
+                   .where(F.col("assigned_ts").isNotNull()))
+    order = [F.col("assigned_ts"), F.col("service_id")]
+    paired = previous_in_sequence(per_service, ["courier_key"], [epoch_hour(F.col("assigned_ts"))],
+                                  order, order, carry=["completed_ts"])
+    gap = micros_between(F.col("prev_completed_ts"), F.col("assigned_ts"))
+    same_day = (F.col("has_prev") & F.col("prev_completed_ts").isNotNull()
+                & (F.to_date("prev_completed_ts") == F.to_date("assigned_ts")))
+    days = (paired.where(same_day)
+            .select("courier_key", F.to_date("assigned_ts").alias("full_date"),
+                    F.when(gap >= 0, gap).alias("idle_micros"),
+                    (gap < 0).alias("overlap"))
+            .groupBy("courier_key", "full_date")
+            .agg(F.count("idle_micros").alias("idle_gaps"),
+                 F.sum(F.col("idle_micros").cast("decimal(38,0)")).alias("_total"),
+                 F.max("idle_micros").alias("_longest"),
+                 F.count_if("overlap").alias("overlapping_assignments")))
+    per_hour = F.lit(float(MICROS_PER_HOUR))
+    couriers = w["dim_courier"].select("courier_key", "courier_id")
+    return days.join(couriers, "courier_key").select(
+        "courier_id", "full_date", "idle_gaps",
+        (F.col("_total").cast("double") / per_hour).alias("total_idle_hours"),
+        ((F.col("_total") / F.col("idle_gaps")).cast("double") / per_hour)
+        .alias("avg_idle_hours"),
+        (F.col("_longest") / per_hour).alias("max_idle_hours"),
+        "overlapping_assignments")
