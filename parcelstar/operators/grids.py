@@ -17,7 +17,10 @@ def dense_grid(members: DataFrame, periods: DataFrame, values: DataFrame, member
     Member keys are matched NULL-safely so that a NULL member forms its own row. ``periods`` must
     be bounded (months of a calendar) because it is broadcast to every member partition.
     """
-    grid = members.crossJoin(F.broadcast(periods))
+    # The bounded period list travels to every task as one scalar value and is exploded there.
+    period_list = periods.select(F.collect_list(F.struct(*periods.columns))).scalar()
+    grid = members.select("*", F.explode(period_list).alias("_period")).select(
+        *members.columns, *[F.col(f"_period.{c}").alias(c) for c in periods.columns])
     v = values.select(*[F.col(c).alias(f"_v_{c}") for c in member_cols + period_cols],
                       F.col(value_col).alias("_v_value"))
     cond = None
@@ -40,10 +43,10 @@ def pivot_matrix(long: DataFrame, index: str, column: str, value: str,
 
 def matrix_density(long: DataFrame, member: str, period_cols: list[str], value: str) -> DataFrame:
     """Members, periods, cells, cells with value above 0 and their percentage, in one row."""
-    members = long.agg(F.count_distinct(member).alias("clients"))
-    periods = long.select(*period_cols).distinct().agg(F.count(F.lit(1)).alias("months"))
-    active = long.agg(F.count_if(F.col(value) > 0).alias("active_cells"))
-    row = members.crossJoin(periods).crossJoin(active)
+    periods = long.select(*period_cols).distinct().agg(F.count(F.lit(1)))
+    active = long.agg(F.count_if(F.col(value) > 0))
+    row = (long.agg(F.count_distinct(member).alias("clients"))
+           .withColumn("months", periods.scalar()).withColumn("active_cells", active.scalar()))
     cells = F.col("clients") * F.col("months")
     return row.select("clients", "months", cells.alias("cells"), "active_cells",
                       F.when(cells > 0, F.col("active_cells") * 100.0 / cells)
@@ -51,11 +54,9 @@ def matrix_density(long: DataFrame, member: str, period_cols: list[str], value:
 
 
 def share_of_total(df: DataFrame, count_col: str, pct_col: str = "pct") -> DataFrame:
-    """Add ``pct`` = 100 * count / sum of counts (the sum is a one-row broadcast aggregate)."""
-    total = df.agg(F.sum(count_col).alias("_total"))
-    return (df.crossJoin(F.broadcast(total))
-              .withColumn(pct_col, F.col(count_col) * 100.0 / F.col("_total"))
-              .drop("_total"))
+    """Add ``pct`` = 100 * count / sum of counts (the sum is a scalar subquery)."""
+    total = df.agg(F.sum(count_col)).scalar()
+    return df.withColumn(pct_col, F.col(count_col) * 100.0 / total)
 
 
 def cumulative(df: DataFrame, order: list[str], value: str, out: str) -> DataFrame:

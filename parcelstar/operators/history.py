@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 from .keys import sequential_key
 
 
-def _max_key(df: DataFrame, key: str) -> DataFrame:
-    return df.agg(F.coalesce(F.max(key), F.lit(0)).cast("long").alias("_max_key"))
+def _max_key(df: DataFrame, key: str) -> Column:
+    return df.agg(F.coalesce(F.max(key), F.lit(0)).cast("long")).scalar()
 
 
 def _number_new(new: DataFrame, natural_key: str, key: str, stored: DataFrame) -> DataFrame:
     keyed = sequential_key(new.drop(key), natural_key, "_new_key")
-    return (keyed.crossJoin(F.broadcast(_max_key(stored, key)))
-            .withColumn(key, F.col("_new_key") + F.col("_max_key"))
-            .drop("_new_key", "_max_key"))
+    return (keyed.withColumn(key, F.col("_new_key") + _max_key(stored, key))
+            .drop("_new_key"))
 
 
 def upsert_dimension(stored: DataFrame, current: DataFrame, natural_key: str,

@@ -248,8 +248,8 @@ def client_coverage(w: Warehouse) -> DataFrame:
     clients = w["dim_client"].select("client_key")
     used = w["fact_state_change"].select("client_key")
     active = clients.join(used, "client_key", "left_semi")
-    row = clients.agg(F.count(F.lit(1)).alias("clients")).crossJoin(
-        active.agg(F.count(F.lit(1)).alias("with_services")))
+    row = (clients.agg(F.count(F.lit(1)).alias("clients"))
+           .withColumn("with_services", active.agg(F.count(F.lit(1))).scalar()))
     return row.select("clients", "with_services",
                       (F.col("clients") - F.col("with_services")).alias("without_services"))
 
