@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
@@ -64,14 +65,26 @@ def build_warehouse(src: Mapping[str, DataFrame], root: str,
     return _counts(spark, counts, ("table_name", "row_count"))
 
 
+# Readers of published warehouse versions, per (application, root, version). A published version
+# folder is never written again, so its file listing and schemas can be reused by every report.
+_READERS: dict[tuple, dict[str, DataFrame]] = {}
+_READERS_LOCK = threading.Lock()
+
+
 def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The published warehouse under ``root`` as DataFrames."""
     store = TableStore(spark, root)
     version = store.current_version()
     if version is None:
         raise FileNotFoundError(f"no warehouse published under {root}")
-    return {name: spark.read.parquet(store.table_path(name, version))
-            for name in [*wh.DIMENSIONS, "fact_state_change"]}
+    key = (spark.sparkContext.applicationId, root, version)
+    with _READERS_LOCK:
+        tables = _READERS.get(key)
+        if tables is None:
+            tables = {name: spark.read.parquet(store.table_path(name, version))
+                      for name in [*wh.DIMENSIONS, "fact_state_change"]}
+            _READERS[key] = tables
+    return dict(tables)
 
 
 def run_reports(spark: SparkSession, warehouse_root: str, out_root: str) -> DataFrame:
