@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 #: Rows per key bucket is at most 2**16: ids are unique, so a bucket of width 2**16 holds at most
 #: that many rows whatever the id distribution.
 DEFAULT_BUCKET_BITS = 16
+#: Buckets per offset group: a window over bucket counts never holds more than 2**10 rows, and the
+#: one global window holds one row per 2**26 ids.
+GROUP_BITS = 10
 
 
 def sequential_key(df: DataFrame, order_col: str, key_col: str,
@@ -27,12 +30,20 @@ def sequential_key(df: DataFrame, order_col: str, key_col: str,
     # One shuffle by bucket feeds both the bucket counts and the numbering: the two branches share
     # the same exchange, so the input is computed once.
     with_bucket = df.withColumn("_key_bucket", bucket).repartition("_key_bucket")
-    counts = with_bucket.groupBy("_key_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per non-empty bucket: ids are dense within a block, so this is about N / 2**bits
-    # rows, small enough for one ordered window.
-    before = Window.orderBy("_key_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_key_bucket",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    counts = (with_bucket.groupBy("_key_bucket").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_key_group", F.shiftright("_key_bucket", GROUP_BITS)))
+    # Offsets in two levels as well: the bucket counts (about N / 2**bits rows) are summed per
+    # group of 2**GROUP_BITS buckets, only the group totals meet in one ordered window, and each
+    # group ranks its own buckets.
+    totals = counts.groupBy("_key_group").agg(F.sum("_n").alias("_group_n"))
+    earlier = Window.orderBy("_key_group").rowsBetween(Window.unboundedPreceding, -1)
+    group_offsets = totals.select(
+        "_key_group", F.coalesce(F.sum("_group_n").over(earlier), F.lit(0)).alias("_group_offset"))
+    before = (Window.partitionBy("_key_group").orderBy("_key_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.join(group_offsets, "_key_group").select(
+        "_key_bucket",
+        (F.col("_group_offset") + F.coalesce(F.sum("_n").over(before), F.lit(0))).alias("_offset"))
     within = Window.partitionBy("_key_bucket").orderBy(F.col(order_col))
     keyed = with_bucket.join(offsets, "_key_bucket")
     key = (F.col("_offset") + F.row_number().over(within)).cast("long").alias(key_col)
