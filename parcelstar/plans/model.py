@@ -16,18 +16,22 @@ from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import iso_weekday
+from ..session import checkpointed
 from . import reports
 
 CATEGORICAL = ["urgency_category", "client_key", "origin_site_key",
                "destination_geography_key", "courier_key", "request_hour", "request_weekday"]
 #: One service in this many is held out for evaluation.
 HOLDOUT_MODULUS = 5
+#: Regularisation strengths tried; the one with the best validation AUC is used.
+REG_CANDIDATES = (0.01, 0.1, 1.0)
 
 
 def training_rows(w: Mapping[str, DataFrame]) -> DataFrame:
@@ -61,11 +65,31 @@ def fit(train: DataFrame, num_features: int = 1 << 18, reg: float = 0.01) -> Pip
     return Pipeline(stages=[hasher, lr]).fit(train)
 
 
+def held_out_auc(model: PipelineModel, rows: DataFrame) -> float:
+    """Area under the ROC curve of ``model`` on ``rows`` (a distributed evaluation)."""
+    evaluator = BinaryClassificationEvaluator(labelCol="late", rawPredictionCol="rawPrediction",
+                                              metricName="areaUnderROC")
+    return evaluator.evaluate(model.transform(rows))
+
+
+def choose_regularisation(train: DataFrame, candidates=REG_CANDIDATES) -> float:
+    """The candidate strength with the best AUC on a validation slice of the training services
+    (chosen by a second hash of the id, so the held-out services are never looked at)."""
+    slice_ = F.pmod(F.xxhash64(F.col("service_id"), F.lit("validation")),
+                    F.lit(HOLDOUT_MODULUS)) == 0
+    fit_rows, valid_rows = train.where(~slice_), train.where(slice_)
+    scores = {reg: held_out_auc(fit(fit_rows, reg=reg), valid_rows) for reg in candidates}
+    return max(scores, key=lambda reg: (scores[reg], reg))
+
+
 def delivery_delay_model(w: Mapping[str, DataFrame]) -> DataFrame:
     """Scores every delivered service with the model trained on the training split: service_id,
-    split, late (the observed label), prediction and probability_late."""
-    rows = training_rows(w)
-    model = fit(rows.where(F.col("split") == "train"))
+    split, late (the observed label), prediction and probability_late. The regularisation
+    strength is chosen on a validation slice of the training split."""
+    # The rows are scanned once per candidate fit: materialise them once.
+    rows = checkpointed(training_rows(w))
+    train = rows.where(F.col("split") == "train")
+    model = fit(train, reg=choose_regularisation(train))
     scored = model.transform(rows)
     return scored.select("service_id", "split", F.col("late").cast("int").alias("late"),
                          F.col("prediction").cast("int").alias("prediction"),
