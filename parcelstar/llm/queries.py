@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import digest_merge, host_rules, language, personal_data, preference, secrets, spans
-from .tables import read_table
+from . import (byte_pairs, digest_merge, host_rules, language, ngram_join, packing, page_text, personal_data,
+               preference, secrets, spans)
+from .tables import read_table, stored
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +67,30 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
     model = language.learn(docs.filter(~held_out()))
     return language.identify(docs, model, ["doc_id"]).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def vocabulary(folder: str | None = None) -> byte_pairs.Codec:
+    """A codec for the multilingual byte-pair vocabulary in ``folder``, or that of TOKENIZER_DIR."""
+    return byte_pairs.read_codec(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's tokens and of the text that they decode to."""
+    return byte_pairs.round_trip(read_table(spark, folder, "documents"), vocabulary(), ["doc_id"])
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    found = page_text.extract(read_table(spark, folder, "pages"), ["page_id", "url"])
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share at least 90 percent of their three-word shingles."""
+    return ngram_join.near_duplicates(read_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def packed(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches of documents of similar length in tokens."""
+    lengths = byte_pairs.token_counts(read_table(spark, folder, "documents"), vocabulary(), ["doc_id"])
+    return packing.pack(stored(lengths, "token_counts"), "n_tokens")
