@@ -70,4 +70,4 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """The documents that stay, all columns unchanged."""
     dropped = equal_texts(docs, id_col, text_col, keep).filter(~F.col("kept")).select(
         F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    return docs.join(dropped.hint("merge"), docs[id_col] == dropped["_dropped"], "left_anti")

@@ -162,7 +162,8 @@ def links(docs: DataFrame, sets: DataFrame, id_col: str, text_col: str, words: i
     bodies = docs.select(F.col(id_col).alias("_doc"), F.coalesce(F.col(text_col), F.lit("")).alias("_body"))
 
     def texts(rows):
-        return rows.join(bodies, rows["_id"].eqNullSafe(bodies["_doc"])).drop("_doc", "_id")
+        # Both sides grow with the corpus, so this is a shuffle at any size.
+        return rows.hint("merge").join(bodies, rows["_id"].eqNullSafe(bodies["_doc"])).drop("_doc", "_id")
 
     first = dealt.withColumn("_chunk", F.explode(
         F.when(F.col("_is_anchor"), F.col("_all")).otherwise(F.array("_own")))).withColumn("_known", F.lit(None).cast("long"))
@@ -201,4 +202,4 @@ def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """One document of each component, all columns unchanged."""
     dropped = near_duplicates(docs, id_col, text_col, words, percent).filter(
         F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_dropped"))
-    return docs.join(dropped, docs[id_col] == dropped["_dropped"], "left_anti")
+    return docs.join(dropped.hint("merge"), docs[id_col] == dropped["_dropped"], "left_anti")
