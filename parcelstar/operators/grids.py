@@ -57,9 +57,3 @@ def share_of_total(df: DataFrame, count_col: str, pct_col: str = "pct") -> DataF
     """Add ``pct`` = 100 * count / sum of counts (the sum is a scalar subquery)."""
     total = df.agg(F.sum(count_col)).scalar()
     return df.withColumn(pct_col, F.col(count_col) * 100.0 / total)
-
-
-def cumulative(df: DataFrame, order: list[str], value: str, out: str) -> DataFrame:
-    """Running sum of ``value`` in ``order`` over a small (already aggregated) table."""
-    w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(out, F.sum(value).over(w))

@@ -25,11 +25,11 @@ def sequential_key(df: DataFrame, order_col: str, key_col: str,
     """Prepend ``key_col`` = 1..N in ascending order of the unique integral ``order_col``.
 
     NULL order values are not allowed (they would have no position); filter them beforehand.
+    ``df`` is read for the counts (its order column only) and for the numbering; hand over a stored
+    table where its rows are costly to compute.
     """
     bucket = F.shiftright(F.col(order_col), bucket_bits)
-    # One shuffle by bucket feeds both the bucket counts and the numbering: the two branches share
-    # the same exchange, so the input is computed once.
-    with_bucket = df.withColumn("_key_bucket", bucket).repartition("_key_bucket")
+    with_bucket = df.withColumn("_key_bucket", bucket)
     counts = (with_bucket.groupBy("_key_bucket").agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("_key_group", F.shiftright("_key_bucket", GROUP_BITS)))
     # Offsets in two levels as well: the bucket counts (about N / 2**bits rows) are summed per

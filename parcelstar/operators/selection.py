@@ -46,8 +46,3 @@ def most_frequent_per_key(df: DataFrame, key: str, value: str, count_col: str =
     counts = (df.where(F.col(key).isNotNull() & F.col(value).isNotNull())
               .groupBy(key, value).agg(F.count(F.lit(1)).alias(count_col)))
     return best_per_key(counts, [key], [F.col(count_col), -F.col(value)], [value, count_col])
-
-
-def latest_per_key(df: DataFrame, key: str, order: list[Column], payload: list[str]) -> DataFrame:
-    """Alias of :func:`best_per_key` for time orders."""
-    return best_per_key(df, [key], order, payload)

@@ -51,13 +51,14 @@ def previous_in_sequence(df: DataFrame, group: list[str], buckets: list[Column],
 
 
 def running_max_in_sequence(df: DataFrame, group: list[str], buckets: list[Column],
-                            order: list[Column], value: Column, out: str) -> DataFrame:
-    """Add ``out`` = the greatest non-NULL ``value`` over this row and all rows before it in
-    sequence order (a carry-forward of the latest marker)."""
+                            order: list[Column], value: Column, out: str,
+                            with_own: bool = True) -> DataFrame:
+    """Add ``out`` = the greatest non-NULL ``value`` over all rows before this one in sequence order,
+    and this row too unless ``with_own`` is false (a carry-forward of the latest marker)."""
     x, bnames = _with_buckets(df.withColumn("_seq_v", value), buckets)
     part = [*group, *bnames]
-    upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding,
-                                                                 Window.currentRow)
+    upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if with_own else -1)
     x = x.withColumn("_seq_within", F.max("_seq_v").over(upto))
     summary = x.groupBy(*part).agg(F.max("_seq_v").alias("_seq_bmax"))
     earlier = Window.partitionBy(*group).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.keys import sequential_key
+from ..operators.lookups import lookup_key
+from ..session import stored
 from ..sources.store import TableStore, read_text, write_text
 from . import reports
 from . import warehouse as wh
@@ -56,8 +58,8 @@ def build_warehouse(src: Mapping[str, DataFrame], root: str,
     with ThreadPoolExecutor(max_workers=len(dims)) as pool:
         futures = {name: pool.submit(store.write, version, name, df) for name, df in dims.items()}
         counts = [(name, future.result()) for name, future in futures.items()]
-    stored = {name: spark.read.parquet(store.table_path(name, version)) for name in wh.DIMENSIONS}
-    fact = wh.fact_state_change(src, stored, exact_time=exact_time)
+    written = {name: spark.read.parquet(store.table_path(name, version)) for name in wh.DIMENSIONS}
+    fact = wh.fact_state_change(src, written, exact_time=exact_time)
     counts.append(("fact_state_change",
                    store.write(version, "fact_state_change", fact,
                                sort_within=["service_id", "state_ts"])))
@@ -95,7 +97,7 @@ def run_reports(spark: SparkSession, warehouse_root: str, out_root: str) -> Data
     for name, report in REPORTS.items():
         store = TableStore(spark, os.path.join(out_root, name))
         version = store.new_version()
-        counts.append((name, store.write(version, "result", report(w).coalesce(1))))
+        counts.append((name, store.write(version, "result", report(w))))
         store.publish(version)
     return _counts(spark, counts, ("report", "row_count"))
 
@@ -109,19 +111,19 @@ def write_fact_by_period(fact: DataFrame, dim_date: DataFrame, path: str,
     """Store the fact partitioned by (year, month) of its date key, stamped with ``load_ts``.
 
     Rows without a date key go to the partition with NULL year and month. Dynamic partition
-    overwrite replaces only the partitions present in this run. Returns one row per written
-    partition with its row count.
+    overwrite replaces only the partitions present in this run. Adaptive execution splits a month
+    that is larger than a task should write. Returns one row per written partition with its row count.
     """
     load_ts = load_ts or dt.datetime.now().replace(microsecond=0)
     periods = F.broadcast(dim_date.select("date_key", "year", "month"))
     rows = (fact.join(periods, "date_key", "left")
             .withColumn("load_ts", F.lit(load_ts).cast("timestamp_ntz")))
-    (rows.repartition("year", "month").sortWithinPartitions("service_id", "state_ts")
+    (rows.hint("rebalance", "year", "month").sortWithinPartitions("service_id", "state_ts")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(path))
-    stored = fact.sparkSession.read.parquet(path).where(
+    written = fact.sparkSession.read.parquet(path).where(
         F.col("load_ts") == F.lit(load_ts).cast("timestamp_ntz"))
-    return (stored.groupBy("year", "month").agg(F.count(F.lit(1)).alias("row_count"))
+    return (written.groupBy("year", "month").agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.col("year").cast("int"), F.col("month").cast("int"), "row_count"))
 
 
@@ -132,62 +134,61 @@ def read_fact_by_period(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental fact load
 
 MARK = "_HIGH_EVENT_ID"
+EVENT_COLUMNS = ["event_id", "service_id", "state_id", "event_date", "event_time"]
+SERVICE_KEYS = ["client_key", "origin_site_key", "destination_geography_key", "courier_key", "urgency_key",
+                "incident_key", "destination_address"]
 
 
 def incremental_fact_load(src: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Bring the stored fact under ``root`` up to date with the sources as they are now.
 
-    * events with ``event_id`` above the stored high-water mark are appended, each once (repeated
-      deliveries of an already stored event_id are skipped);
-    * their keys continue the stored numbering in event-id order;
-    * stored rows whose service has a newer latest incident get the new incident key, and all keys
-      are resolved against the current dimensions.
+    * Only events above the stored high-water mark are read and joined. Repeated deliveries of an event
+      that is already stored are skipped.
+    * Events of services that aren't there yet wait in a table of their own and are tried again on each
+      run; when one gets in behind later events, all rows are numbered anew.
+    * All keys of stored rows, a service's latest incident included, are resolved against the current
+      dimensions.
 
-    Each run writes a complete new version and publishes it together with its high-water mark, so
-    a run stopped midway leaves the previous version in force and the next run redoes its work:
-    nothing is lost or stored twice. Returns the fact as stored after the run.
+    Each run writes a complete new version and publishes it together with its high-water mark, so a run
+    stopped midway leaves the previous version in force and the next run redoes its work: nothing is
+    lost or stored twice. Returns the fact as stored after the run.
     """
     spark = src["codes"].sparkSession
     store = TableStore(spark, root)
-    previous = store.current_version()
+    previous, version = store.current_version(), store.new_version()
     dims = wh.build_dimensions(src)
-    keyed_services = wh.keyed_services(src, dims)
-    if previous is None:
-        mark, stored, max_key = None, None, 0
-    else:
-        mark = int(read_text(spark, os.path.join(store.version_path(previous), MARK)))
-        stored = store.read("fact_state_change")
-        max_key = stored.agg(F.max("state_change_key")).first()[0] or 0
+    services = stored(wh.keyed_services(src, dims), "keyed_services")
 
-    fresh = wh.fact_state_change(src, dims, with_event_id=True)
-    if mark is None:
-        appended = fresh
-    else:
-        # Only events above the mark; their keys continue the stored numbering in id order.
-        new_rows = fresh.where(F.col("event_id") > F.lit(mark)).drop("state_change_key")
-        appended = sequential_key(new_rows, "event_id", "state_change_key").withColumn(
-            "state_change_key", F.col("state_change_key") + F.lit(max_key))
-    new_mark = fresh.agg(F.max("event_id")).first()[0]
-
-    columns = [*wh.FACT_COLUMNS, "event_id"]
-    if stored is None:
-        table = appended.select(*columns)
+    arrived = src["state_events"].select(*EVENT_COLUMNS)
+    if previous is not None:
+        mark = int(read_text(spark, os.path.join(store.version_path(previous), MARK)))
+        arrived = arrived.where(F.col("event_id") > mark)
+    fresh = arrived.dropDuplicates(["event_id"])
+    if previous is not None:
+        fresh = fresh.unionByName(store.read("waiting_events"))
+    fresh = stored(fresh, "new_events")
+    store.write(version, "waiting_events", fresh.join(services, "service_id", "left_anti").select(*EVENT_COLUMNS))
+    rows = stored(wh.event_keys(fresh.join(services, "service_id"), dims["dim_state"], keep=("state_id",)), "new_rows")
+
+    columns = [*wh.FACT_COLUMNS, "event_id", "state_id"]
+    if previous is None:
+        table = sequential_key(rows, "event_id", "state_change_key")
     else:
-        # Stored rows take the service-level keys of the current dimensions, which also carries
-        # a newer latest incident to the earlier events of its service.
-        service_cols = ["client_key", "origin_site_key", "destination_geography_key",
-                        "courier_key", "urgency_key", "incident_key", "destination_address"]
-        current = keyed_services.select("service_id", *[F.col(c).alias(f"_cur_{c}")
-                                                        for c in service_cols])
-        refreshed = stored.join(current, "service_id", "left")
-        for c in service_cols:
-            refreshed = refreshed.withColumn(c, F.col(f"_cur_{c}"))
-        table = refreshed.select(*columns).unionByName(appended.select(*columns))
-
-    version = store.new_version()
-    store.write(version, "fact_state_change", table, sort_within=["event_id"])
-    high = new_mark if new_mark is not None else mark
-    write_text(spark, os.path.join(store.version_path(version), MARK),
-               str(high if high is not None else -(2 ** 63)))
+        old = store.read("fact_state_change")
+        current = old.drop("state_key", *SERVICE_KEYS).join(services.select("service_id", *SERVICE_KEYS), "service_id", "left")
+        current = lookup_key(current, dims["dim_state"], "state_id", "state_order", "state_key", broadcast=True)
+        last_key, last_id = old.agg(F.max("state_change_key"), F.max("event_id")).first()
+        if last_id is None or rows.where(F.col("event_id") < last_id).isEmpty():
+            added = sequential_key(rows, "event_id", "state_change_key").withColumn(
+                "state_change_key", F.col("state_change_key") + (last_key or 0))
+            table = current.select(*columns).unionByName(added.select(*columns))
+        else:
+            both = current.drop("state_change_key").unionByName(rows)
+            table = sequential_key(stored(both, "renumbered"), "event_id", "state_change_key")
+
+    store.write(version, "fact_state_change", table.select(*columns), sort_within=["event_id"])
+    high = fresh.agg(F.max("event_id")).first()[0]
+    marks = [m for m in (high, mark if previous is not None else None) if m is not None]
+    write_text(spark, os.path.join(store.version_path(version), MARK), str(max(marks, default=-(2 ** 63))))
     store.publish(version)
     return store.read("fact_state_change").select(*wh.FACT_COLUMNS)

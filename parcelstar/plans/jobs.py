@@ -5,6 +5,8 @@ calls; the logic lives in the builder and report modules.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_sources
@@ -37,14 +39,6 @@ def fact_state_change_exact_time(spark: SparkSession, source_dir: str) -> DataFr
     return _warehouse(spark, source_dir, exact_time=True)[2]
 
 
-def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return wh.dim_date(spark)
-
-
-def dim_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return wh.dim_time(spark)
-
-
 def dim_client(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.dim_client(read_sources(spark, source_dir))
 
@@ -264,9 +258,10 @@ def run_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_fact_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    started = dt.datetime.now().replace(microsecond=0)
     w = warehouse_for(spark, source_dir)
     return etl.write_fact_by_period(w["fact_state_change"], w["dim_date"],
-                                    new_work_dir(spark, "fact_by_period"))
+                                    new_work_dir(spark, "fact_by_period"), started)
 
 
 def incremental_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -294,6 +289,13 @@ def warehouse_sql(spark: SparkSession, source_dir: str,
 # ---------------------------------------------------------------- feed validation and quality
 
 def stage_state_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the cleaned events and the quarantined ones; returns the cleaned table."""
+    folder = new_work_dir(spark, "staging")
+    return staging.stage_state_events(read_sources(spark, source_dir), f"{folder}/state_events",
+                                      f"{folder}/quarantine")[0]
+
+
+def _staged(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.staged_events(staging.classify_events(read_sources(spark, source_dir)))
 
 
@@ -302,12 +304,12 @@ def quarantined_state_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_arrivals_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.late_arrivals_by_day(stage_state_events(spark, source_dir))
+    return staging.late_arrivals_by_day(_staged(spark, source_dir))
 
 
 def service_status_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     src = read_sources(spark, source_dir)
-    return staging.service_status_as_of(stage_state_events(spark, source_dir), src["codes"])
+    return staging.service_status_as_of(_staged(spark, source_dir), src["codes"])
 
 
 def check_constraints(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -629,30 +629,30 @@ def destination_city_delivery_time(w: Warehouse) -> DataFrame:
 
 
 def courier_idle_gaps(w: Warehouse) -> DataFrame:
-    """Idle time of couriers within a working day: for each courier's services in order of
-    assignment, the time from the completion of one service to the assignment of the next, kept
-    when both fall on the same calendar day.
+    """Idle time of couriers within a working day: at each assignment, the time since the courier was
+    through with all services assigned before, kept when both fall on the same calendar day.
 
     Per courier and day: the number of idle gaps, their total, mean and longest hours, and the
-    number of assignments taken before the previous service was completed (overlaps, not idle).
-    A service's assignment and completion are the first times it entered those states. Services
-    are paired inside (courier, hour) buckets stitched in order, so a courier with a large share
+    number of assignments taken while an earlier service was still going on (overlaps, not idle).
+    A service's assignment and completion are the first times it entered those states; one that is
+    never completed keeps its courier busy to the end of the day of its last state change. Services
+    are ordered inside (courier, hour) buckets stitched in order, so a courier with a large share
     of all services is spread over many tasks.
     """
     rows = fact_states(w, ["service_id", "courier_key", "state_ts"])
+    done = F.min(F.when(F.col("state_name") == TERMINAL_STATE, F.col("state_ts")))
+    day_end = (F.date_add(F.to_date(F.max("state_ts")), 1)).cast("timestamp_ntz")
     per_service = (rows.where(F.col("courier_key").isNotNull() & (F.col("courier_key") > 0))
                    .groupBy("courier_key", "service_id")
                    .agg(F.min(F.when(F.col("state_order") == 2, F.col("state_ts")))
                         .alias("assigned_ts"),
-                        F.min(F.when(F.col("state_name") == TERMINAL_STATE, F.col("state_ts")))
-                        .alias("completed_ts"))
+                        F.coalesce(done, day_end).alias("busy_until"))
                    .where(F.col("assigned_ts").isNotNull()))
-    order = [F.col("assigned_ts"), F.col("service_id")]
-    paired = previous_in_sequence(per_service, ["courier_key"], [epoch_hour(F.col("assigned_ts"))],
-                                  order, order, carry=["completed_ts"])
-    gap = micros_between(F.col("prev_completed_ts"), F.col("assigned_ts"))
-    same_day = (F.col("has_prev") & F.col("prev_completed_ts").isNotNull()
-                & (F.to_date("prev_completed_ts") == F.to_date("assigned_ts")))
+    paired = running_max_in_sequence(per_service, ["courier_key"], [epoch_hour(F.col("assigned_ts"))],
+                                     [F.col("assigned_ts"), F.col("service_id")], F.col("busy_until"),
+                                     "free_ts", with_own=False)
+    gap = micros_between(F.col("free_ts"), F.col("assigned_ts"))
+    same_day = (gap < 0) | (F.to_date("free_ts") == F.to_date("assigned_ts"))
     days = (paired.where(same_day)
             .select("courier_key", F.to_date("assigned_ts").alias("full_date"),
                     F.when(gap >= 0, gap).alias("idle_micros"),

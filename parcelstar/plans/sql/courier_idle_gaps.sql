@@ -1,20 +1,22 @@
--- Per courier and day: gaps between completing one service and being assigned the next (in
--- assignment order, both on the same day), and assignments taken before the previous completion.
+-- Per courier and day: gaps between being through with all services assigned before and the next
+-- assignment (both on the same day), and assignments taken while one of them was going on.
 WITH s AS (
   SELECT f.courier_key, f.service_id,
          min(f.state_ts) FILTER (WHERE st.state_order = 2) AS assigned_ts,
-         min(f.state_ts) FILTER (WHERE st.state_name = 'Terminado completo') AS completed_ts
+         coalesce(min(f.state_ts) FILTER (WHERE st.state_name = 'Terminado completo'),
+                  CAST(CAST(max(f.state_ts) AS DATE) + 1 AS TIMESTAMP)) AS completed_ts
   FROM fact_state_change f JOIN dim_state st ON f.state_key = st.state_key
   WHERE f.courier_key > 0
   GROUP BY f.courier_key, f.service_id
 ), p AS (
-  SELECT *, lag(completed_ts) OVER (PARTITION BY courier_key ORDER BY assigned_ts, service_id) AS prev_completed_ts
+  SELECT *, max(completed_ts) OVER (PARTITION BY courier_key ORDER BY assigned_ts, service_id
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_completed_ts
   FROM s WHERE assigned_ts IS NOT NULL
 ), g AS (
   SELECT courier_key, CAST(assigned_ts AS DATE) AS full_date,
          date_diff('microsecond', prev_completed_ts, assigned_ts) AS gap
   FROM p
-  WHERE prev_completed_ts IS NOT NULL AND CAST(prev_completed_ts AS DATE) = CAST(assigned_ts AS DATE)
+  WHERE prev_completed_ts > assigned_ts OR CAST(prev_completed_ts AS DATE) = CAST(assigned_ts AS DATE)
 )
 SELECT c.courier_id, g.full_date,
        count(*) FILTER (WHERE gap >= 0) AS idle_gaps,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timeparse import combine_date_time, is_valid_time, micros_between
 from ..operators.selection import best_per_key
+from ..session import stored
 
 # Checks in the order they are applied; the first failing one is the quarantine reason.
 CHECKS = ["unknown_service", "missing_date", "invalid_time", "unknown_state"]
@@ -51,6 +52,8 @@ def stage_state_events(src: Mapping[str, DataFrame], staged_path: str | None = N
                        quarantine_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The cleaned and the quarantined events; written to the given folders when provided."""
     classified = classify_events(src)
+    if staged_path:
+        classified = stored(classified, "classified_events")
     staged, quarantined = staged_events(classified), quarantined_events(classified)
     if staged_path:
         quarantined.write.mode("overwrite").parquet(quarantine_path)

@@ -26,6 +26,7 @@ from ..functions.timeparse import combine_date_time, minute_of_day_key
 from ..operators.keys import ordered_key, sequential_key
 from ..operators.lookups import add_special_member, lookup_key
 from ..operators.selection import best_per_key, most_frequent_per_key
+from ..session import stored
 
 Tables = Mapping[str, DataFrame]
 
@@ -247,14 +248,17 @@ def fact_state_change(src: Tables, dims: Mapping[str, DataFrame] | None = None,
                                        "event_time")
     rows = event_keys(events.join(keyed_services(src, dims), "service_id"), dims["dim_state"],
                       exact_time=exact_time)
-    keyed = sequential_key(rows, "event_id", "state_change_key")
+    # Stored first: the events are deduplicated and joined once, not again for counting.
+    keyed = sequential_key(stored(rows, "fact_rows"), "event_id", "state_change_key")
     cols = FACT_COLUMNS + (["event_id"] if with_event_id else [])
     return keyed.select(*cols)
 
 
-def event_keys(rows: DataFrame, states: DataFrame, exact_time: bool = False) -> DataFrame:
+def event_keys(rows: DataFrame, states: DataFrame, exact_time: bool = False,
+               keep: tuple[str, ...] = ()) -> DataFrame:
     """Event-level keys of events already joined to their keyed service: date, time and state
-    keys, the state timestamp and the counter (used by the batch and the streaming fact)."""
+    keys, the state timestamp and the counter (used by the batch and the streaming fact). The
+    columns ``keep`` come along."""
     rows = lookup_key(rows, states, "state_id", "state_order", "state_key", broadcast=True)
     return rows.select(
         "event_id",
@@ -263,7 +267,7 @@ def event_keys(rows: DataFrame, states: DataFrame, exact_time: bool = False) ->
         "client_key", "origin_site_key", "destination_geography_key", "courier_key", "state_key",
         "urgency_key", "incident_key", "service_id", "destination_address",
         combine_date_time(F.col("event_date"), F.col("event_time")).alias("state_ts"),
-        F.lit(1).alias("state_count"))
+        F.lit(1).alias("state_count"), *keep)
 
 
 def build_warehouse_tables(src: Tables, exact_time: bool = False) -> dict[str, DataFrame]:

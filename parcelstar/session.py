@@ -53,10 +53,9 @@ def sizing_conf(input_bytes: int, executor_cores: int, partition_bytes: int = 25
     File splits of ``partition_bytes`` keep scan tasks at a few hundred MB; the initial shuffle
     partition count is high enough that each reducer receives about ``shuffle_bytes`` even before
     adaptive coalescing (which then merges small partitions), and never below three tasks per
-    core (at most 200,000). Hot keys are split by adaptive skew-join handling, enabled in :data:`DEFAULT_CONF`.
+    core. Hot keys are split by adaptive skew-join handling, enabled in :data:`DEFAULT_CONF`.
     """
-    # Capped so that the map-by-reduce block count stays manageable for the shuffle service.
-    shuffles = max(3 * executor_cores, min(-(-input_bytes // shuffle_bytes), 200_000))
+    shuffles = max(3 * executor_cores, -(-input_bytes // shuffle_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(shuffles),
@@ -91,6 +90,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), "parcelstar", name, uuid.uuid4().hex)
 
 
+def stored(df, name: str):
+    """Write ``df`` to a fresh folder of the shared work area and read it back: its work is done once
+    however often it is used, and losing an executor doesn't repeat it."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage (reliable, so it
     survives the loss of an executor)."""

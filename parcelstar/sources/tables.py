@@ -1,7 +1,7 @@
 """Readers for the operational tables.
 
-Tables are read with their declared schemas, never inferred, so a drifting file fails loudly
-instead of silently changing types. Parquet reads are lazy: Catalyst prunes the columns and pushes
+Tables are read with their declared schemas. A file that lacks a column or holds it in another type
+is refused, as Spark would otherwise read nulls. Parquet reads are lazy: Catalyst prunes the columns and pushes
 filters into the scan of each consumer.
 """
 
@@ -42,8 +42,14 @@ class Sources(Mapping):
 
 
 def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one source table with its declared schema."""
-    return spark.read.schema(SOURCE_SCHEMAS[name]).format(fmt).load(path)
+    """Read one source table with its declared schema, after a look at the schema of the files."""
+    declared = SOURCE_SCHEMAS[name]
+    found = {f.name: f.dataType for f in spark.read.format(fmt).load(path).schema.fields}
+    wrong = [f"{f.name}: {found[f.name].simpleString() if f.name in found else 'missing'}, expected {f.dataType.simpleString()}"
+             for f in declared.fields if found.get(f.name) != f.dataType]
+    if wrong:
+        raise ValueError(f"{path} does not have the columns of {name}: " + "; ".join(wrong))
+    return spark.read.schema(declared).format(fmt).load(path)
 
 
 def read_sources(spark: SparkSession, source_dir: str) -> Sources:

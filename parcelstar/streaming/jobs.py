@@ -9,11 +9,11 @@ progress: only newly arrived files are processed and nothing is counted twice.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import new_work_dir
-from ..sources.store import _fs
 from ..sources.tables import read_sources
 from . import streams as st
 
@@ -24,14 +24,10 @@ def _paths(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, s
 
 
 def _static(spark: SparkSession, source_dir: str, work: str) -> dict[str, DataFrame]:
-    folder = os.path.join(work, "static")
-    fs, jpath = _fs(spark, os.path.join(folder, "_DONE"))
-    if fs.exists(jpath):
-        return {name: spark.read.parquet(os.path.join(folder, name))
-                for name in ("keyed_services", "dim_state")}
-    tables = st.static_tables(read_sources(spark, source_dir), folder)
-    fs.create(jpath, True).close()
-    return tables
+    """The static side of the joins, written anew for each run: services created since the last run
+    are there, and a run that stopped while writing leaves nothing in the way."""
+    folder = os.path.join(work, "static", uuid.uuid4().hex)
+    return st.static_tables(read_sources(spark, source_dir), folder)
 
 
 def stream_fact_state_change(spark: SparkSession, source_dir: str, work_dir: str | None = None,

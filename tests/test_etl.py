@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from parcelstar.plans import etl, reports
+from parcelstar.plans import etl, reports, staging
 from parcelstar.plans import warehouse as wh
 from parcelstar.sources.store import TableStore
 from parcelstar.sources.tables import read_sources
@@ -88,3 +88,49 @@ def test_run_reports_stores_each_answer(spark, src):
     assert counts["services_by_month"] == reports.services_by_month(w).count()
     stored = etl.read_report(spark, out, "top_couriers")
     assert norm_rows(stored.collect()) == norm_rows(reports.top_couriers(w).collect())
+
+
+def test_incremental_load_catches_up_with_late_services_and_states(spark, src):
+    root = tempfile.mkdtemp(prefix="inc-")
+    now = dict(src)
+    now["services"] = src["services"].where("service_id % 5 <> 0")
+    now["codes"] = src["codes"].where("catalog <> 'state' OR code <> 2")
+    now["state_events"] = src["state_events"].where(F.col("recorded_at") <= F.lit(dt.datetime(2024, 9, 1)).cast("timestamp_ntz"))
+    etl.incremental_fact_load(now, root)
+    final = etl.incremental_fact_load(src, root)
+    assert norm_rows(final.collect()) == norm_rows(wh.fact_state_change(src).collect())
+    again = etl.incremental_fact_load(src, root)
+    assert norm_rows(again.collect()) == norm_rows(final.collect())
+
+
+def test_a_large_month_is_written_by_several_tasks(spark, src):
+    dims = wh.build_dimensions(src)
+    fact = wh.fact_state_change(src, dims).where("date_key BETWEEN 400 AND 420")
+    wide = fact.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(400)))).drop("copy").repartition(6)
+    path = os.path.join(tempfile.mkdtemp(prefix="period-"), "fact")
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4KB")
+    try:
+        etl.write_fact_by_period(wide, dims["dim_date"], path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    months = [d for _, _, files in os.walk(path) if (d := [f for f in files if f.endswith(".parquet")])]
+    assert max(map(len, months)) > 1
+
+
+def test_changed_files_are_refused(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="drift-")
+    companies = spark.read.parquet(os.path.join(data_root, "sf0.001", "companies.parquet"))
+    companies.drop("name").write.parquet(f"{folder}/companies.parquet")
+    companies.select(F.col("company_id").alias("department_id"), F.lit(1).alias("name")).write.parquet(f"{folder}/departments.parquet")
+    for table, fault in (("companies", "name: missing"), ("departments", "name: int, expected string")):
+        with pytest.raises(ValueError, match=fault):
+            read_sources(spark, folder)[table]
+
+
+def test_every_event_is_staged_or_quarantined(spark, src):
+    folder = tempfile.mkdtemp(prefix="staging-")
+    staging.stage_state_events(src, f"{folder}/good", f"{folder}/bad")
+    good, bad = (spark.read.parquet(f"{folder}/{x}").select("event_id") for x in ("good", "bad"))
+    assert good.intersect(bad).count() == 0 and bad.count() > 0
+    assert sorted(r[0] for r in good.union(bad).collect()) == sorted(r[0] for r in src["state_events"].select("event_id").distinct().collect())

@@ -25,6 +25,10 @@ def test_idle_gaps_by_courier_and_day(spark):
         (16, 2, 2, _ts(3, 9)), (16, 2, 5, _ts(3, 9, 45)),
         (17, 2, 1, _ts(3, 10)),                # never assigned: ignored
         (18, 2, 2, _ts(3, 11)), (18, 2, 2, None),
+        # Courier 3: a long job from 8 to 12 covers a short one; the next one starts at 13.
+        (21, 3, 2, _ts(3, 8)), (21, 3, 5, _ts(3, 12)),
+        (22, 3, 2, _ts(3, 8, 30)), (22, 3, 5, _ts(3, 9)),
+        (23, 3, 2, _ts(3, 10)), (23, 3, 5, _ts(3, 11)), (24, 3, 2, _ts(3, 13)),
     ]
     fact = spark.createDataFrame(
         [(i + 1, s, c, k, t) for i, (s, c, k, t) in enumerate(events)],
@@ -33,10 +37,12 @@ def test_idle_gaps_by_courier_and_day(spark):
     w = {"fact_state_change": fact,
          "dim_state": spark.createDataFrame(STATES, "state_key long, state_order int, "
                                                     "state_name string"),
-         "dim_courier": spark.createDataFrame([(1, 700), (2, 701)],
+         "dim_courier": spark.createDataFrame([(1, 700), (2, 701), (3, 702)],
                                               "courier_key long, courier_id long")}
     got = {(r["courier_id"], r["full_date"]): r for r in reports.courier_idle_gaps(w).collect()}
-    assert set(got) == {(700, dt.date(2025, 3, 3)), (701, dt.date(2025, 3, 3))}
+    assert set(got) == {(c, dt.date(2025, 3, 3)) for c in (700, 701, 702)}
+    c3 = got[(702, dt.date(2025, 3, 3))]
+    assert (c3["idle_gaps"], c3["overlapping_assignments"], c3["total_idle_hours"]) == (1, 2, 1.0)
     c1 = got[(700, dt.date(2025, 3, 3))]
     # 11 -> 12: assigned 08:30 before 11 completed at 09:00 (overlap); 12 -> 13: 10:00 to 12:00.
     assert (c1["idle_gaps"], c1["overlapping_assignments"]) == (1, 1)

@@ -3,7 +3,6 @@
 import math
 import random
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from parcelstar.operators.grids import dense_grid
@@ -166,12 +165,12 @@ def test_scd2_merge_versions(spark):
     assert [r["is_current"] for r in h3 if r["id"] == 1] == [False]
 
 
-def test_window_free_of_single_partition_on_fact(spark):
-    df = spark.range(1000).withColumnRenamed("id", "event_id")
+def test_keys_are_numbered_without_gathering_rows(spark):
+    df = spark.range(1000).withColumnRenamed("id", "event_id").withColumn("wide", F.lit("x"))
     plan = sequential_key(df, "event_id", "k")._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" in plan  # only the bucket-offset table is ordered in one task
-    assert plan.count("Exchange") >= 2
-    assert Window is not None
+    # Only group totals meet in one task, never a row with its other columns.
+    gathered = [line for line in plan.splitlines() if "SinglePartition" in line]
+    assert gathered and "wide" not in plan[plan.index("SinglePartition"):].split("Range")[0]
 
 
 def test_theta_estimates_are_exact_for_small_groups(spark):

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from parcelstar.plans import jobs, sqltext
+from parcelstar.plans import jobs, sqltext, warehouse
 
 from .conftest import duck_views, norm_rows
 
@@ -26,3 +26,9 @@ def test_matches_statement(spark, data_root, cons, table_set, name):
     rel = cons[table_set].sql(sqltext.statement(name))
     assert df.columns == rel.columns
     assert got == norm_rows(rel.fetchall())
+
+
+@pytest.mark.parametrize("name", ["dim_date", "dim_time"])
+def test_generated_dimension_matches_statement(spark, cons, name):
+    rel = cons["sf0.001"].sql(sqltext.statement(name))
+    assert norm_rows(getattr(warehouse, name)(spark).collect()) == norm_rows(rel.fetchall())
