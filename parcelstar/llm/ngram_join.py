@@ -20,7 +20,6 @@ Other columns are ignored.
 from __future__ import annotations
 
 from bisect import bisect_right
-from math import exp
 
 import numpy as np
 import pyarrow as pa
@@ -51,20 +50,17 @@ class Parts:
             low, percent = self.bounds[-1], self.percent
             most = low * 100 // percent
             d = (100 - percent) * (most + most * 100 // percent) // (100 + percent)
-            k = d + 1
-            # Leave room for the parts with one item or none, which say little.
-            while d and k < 4 * d and k - d < (few := k * exp(-low / k) * (1 + low / k)) + 2 * few ** 0.5 + 1:
-                k += 1
             self.bounds.append(most + 1)
             self.differ.append(d)
-            self.parts.append(k)
+            self.parts.append(d + d // 10 + 3)  # similar sets share the surplus, so one part is no sign yet
 
-    def __call__(self, items: np.ndarray) -> np.ndarray:
-        """Hashes of the parts of a set, as a member of its own class and of the one below."""
+    def __call__(self, items: np.ndarray) -> tuple[np.ndarray, int]:
+        """Hashes of the parts of a set, as a member of its own class and of the one below, and how many
+        of them at least a similar set must share."""
         self.grow(len(items))
         own = bisect_right(self.bounds, len(items)) - 1
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(items, 1), dtype=np.uint64)])
-        found = [np.zeros(0, np.uint64)]
+        found, least = [np.zeros(0, np.uint64)], len(items)
         for c in (own, own - 1):
             if c < 0 or not self.differ[c]:
                 continue
@@ -73,56 +69,76 @@ class Parts:
             counts = np.bincount(part, minlength=k)
             ends = np.cumsum(counts)
             keys = mixed(sums[ends] - sums[ends - counts] + mixed(np.arange(k, dtype=np.uint64), c + 2))
-            few = counts < 2
-            # Of the equal parts of a similar pair, one has more items unless this many have few.
-            found.append(keys if few.sum() >= k - self.differ[c] else keys[~few])
-        return np.concatenate(found).astype(np.int64)
+            empty = counts == 0
+            shared = k - self.differ[c] - int(empty.sum())
+            # Parts without items say nothing; they count only for sets that may share no others.
+            found.append(keys[~empty] if shared > 0 else keys)
+            least = min(least, max(shared, 1))
+        return np.concatenate(found).astype(np.int64), least
 
 
 def described(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
-    """Per document: id, ``n_shingles``, ``node`` (a hash of the set, null if empty) and ``parts``."""
+    """Per document: id, ``n_shingles``, ``node`` (a hash of the set, null if empty), ``parts`` and
+    ``least``, the number of parts that it shares with any similar one."""
     def setup():
         shingler, cut = Shingler(words), Parts(percent)
 
         def describe(texts):
-            sizes, nodes, parts = [], [], []
+            sizes, nodes, parts, least = [], [], [], []
             for items in map(shingler, texts):
                 sizes.append(len(items))
                 nodes.append(int(mixed(items, 7).sum(dtype=np.uint64).astype(np.int64)) if len(items) else None)
-                parts.append(cut(items) if len(items) else items.astype(np.int64))
-            return [sizes, pa.array(nodes, pa.int64()), parts]
+                own, n = cut(items) if len(items) else (items.astype(np.int64), 0)
+                parts.append(own)
+                least.append(n)
+            return [sizes, pa.array(nodes, pa.int64()), parts, pa.array(least, pa.int32())]
 
         return describe
 
-    return map_texts(docs, [id_col], text_col, "n_shingles long, node long, parts array<long>", setup)
+    return map_texts(docs, [id_col], text_col, "n_shingles long, node long, parts array<long>, least int", setup)
 
 
 def meeting(batches):
     """Pairs of nodes that share a part, from rows (part, node) in order: each node with the first one
-    of its part. A part that may go on in another partition is a node itself, linked to that first one."""
+    of its part, the first one with itself, and ``n``, how many parts the pair comes from. A part that
+    may go on in another partition is a node itself, linked to that first one."""
     part = first = None
     for batch in batches:
         parts, nodes = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
         if not len(parts):
             continue
         new = np.concatenate([[parts[0] != part], parts[1:] != parts[:-1]])
+        run = np.cumsum(new)
         starts = np.flatnonzero(new)
-        leaders = np.concatenate([[first if first is not None else nodes[0]], nodes[starts]])[np.cumsum(new)]
-        pairs = np.stack([nodes, leaders], 1)[nodes != leaders]
+        leaders = np.concatenate([[nodes[0] if first is None else first], nodes[starts]])[run]
+        others = np.bincount(run, nodes != leaders) > 0
+        # Whether the first and last part here have more nodes elsewhere isn't known: count them.
+        others[[0, run[0], run[-1]]] = True
+        pairs = np.stack([nodes, leaders], 1)[others[run]]
         if part is None:
             pairs = np.concatenate([pairs, [[parts[0], nodes[0]]]])
-        pairs = np.unique(pairs, axis=0)
+        pairs, n = np.unique(pairs, axis=0, return_counts=True)
         part, first = parts[-1], leaders[-1]
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(n)], ["a", "b", "n"])
     if part is not None:
-        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([first])], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([first]), pa.array([1])], ["a", "b", "n"])
 
 
-def candidates(sets: DataFrame) -> DataFrame:
-    """``node`` and ``root`` for the nodes that share a part with another one, directly or not."""
+def sharing(sets: DataFrame) -> DataFrame:
+    """What :func:`meeting` finds among the parts of ``sets``."""
     rows = sets.select(F.explode("parts").alias("part"), "node")
     ordered = rows.repartitionByRange("part", "node").sortWithinPartitions("part", "node")
-    return connected(ordered.mapInArrow(meeting, "a long, b long"))
+    return ordered.mapInArrow(meeting, "a long, b long, n long")
+
+
+def candidates(sets: DataFrame) -> DataFrame:
+    """``node`` and ``root`` for the nodes that may have a similar one, by connected candidates.
+
+    Documents that only have a passage in common share few parts, so nodes that share fewer than any
+    similar pair does are left out before candidates are connected."""
+    shared = sharing(sets).groupBy("a").agg(F.sum("n").alias("_n"))
+    near = sets.join(shared, sets["node"] == shared["a"]).filter("_n >= least").select("node", "parts")
+    return connected(sharing(stored(near, "near_parts")).select("a", "b"))
 
 
 def joined(texts: DataFrame, by: list[str], words: int, percent: int) -> DataFrame:
