@@ -5,12 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.history import scd2_merge, upsert_dimension
+from ..operators.keys import sequential_key
+from ..session import stored
 from ..sources.store import TableStore
 
+#: Room for the versions of one site in an order over all versions.
+VERSION_BITS = 20
+
 #: Type-2 tracked attributes of each changing dimension.
 TRACKED = {
     "dim_client": ("client_id", "client_key", ["client_name", "industry"]),
@@ -38,6 +43,31 @@ def upsert_clients(spark: SparkSession, root: str, companies: DataFrame) -> Data
     return store.read("dim_client")
 
 
+def site_versions(sites: DataFrame, site_history: DataFrame) -> DataFrame:
+    """Every version of a site's name, address, company and city with the period in which it was valid.
+
+    ``site_history`` holds the values that applied until ``replaced_at``, ``sites`` the present ones.
+    Neighbouring rows with equal values are one version; of rows replaced at the same instant the one
+    with the lowest ``change_id`` counts."""
+    tracked = ["name", "address", "company_id", "city_id"]
+    values = F.struct(*tracked)
+    past = site_history.groupBy("site_id", F.col("replaced_at").alias("until")).agg(
+        F.min_by(values, "change_id").alias("v"))
+    now = sites.select("site_id", F.lit(None).cast("timestamp_ntz").alias("until"), values.alias("v"))
+    by_site = Window.partitionBy("site_id").orderBy(F.col("until").asc_nulls_last())
+    every = by_site.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = past.unionByName(now).select(
+        "*", F.lag("until").over(by_site).alias("valid_from"), F.last("until").over(every).alias("_end"),
+        F.row_number().over(by_site).alias("_n"), F.lag("v").over(by_site).alias("_before"))
+    starts = rows.where((F.col("_n") == 1) | ~F.col("v").eqNullSafe(F.col("_before")))
+    next_start = F.lead("valid_from").over(Window.partitionBy("site_id").orderBy("_n"))
+    versions = starts.select("site_id", F.col("v.name").alias("site_name"), "v.address", "v.company_id", "v.city_id",
+                             "valid_from", F.coalesce(next_start, "_end").alias("valid_to"),
+                             (F.shiftleft("site_id", VERSION_BITS) + F.col("_n")).alias("_order"))
+    keyed = sequential_key(stored(versions, "site_versions"), "_order", "site_key", bucket_bits=VERSION_BITS + 6)
+    return keyed.withColumn("is_current", F.col("valid_to").isNull()).drop("_order")
+
+
 def apply_snapshot(spark: SparkSession, root: str, name: str, snapshot: DataFrame,
                    as_of: dt.datetime) -> DataFrame:
     """Apply a snapshot of dimension ``name`` to its type-2 history under ``root/name`` and store

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.tables import read_sources
 from . import reports
 from . import warehouse as wh
-from . import etl, incidents, model, quality, staging
+from . import etl, history, incidents, model, quality, staging
 from ..streaming import jobs as stream_jobs
-from ..session import new_work_dir
+from ..session import new_work_dir, stored
 from .materialize import exact_time_fact_for, warehouse_for, warehouse_root_for
 
 
@@ -329,6 +329,13 @@ def incident_rate_by_courier(spark: SparkSession, source_dir: str) -> DataFrame:
     return incidents.incident_rate_by_courier(read_sources(spark, source_dir))
 
 
+def site_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All versions of the sites, stored."""
+    sites = read_sources(spark, source_dir)["sites"]
+    past = spark.read.parquet(f"{source_dir.rstrip('/')}/site_history.parquet")
+    return stored(history.site_versions(sites, past), "site_history")
+
+
 # ---------------------------------------------------------------- streams
 
 stream_fact_state_change = stream_jobs.stream_fact_state_change

@@ -1,0 +1,23 @@
+"""Versions of sites on rows written out by hand."""
+
+import datetime as dt
+
+from parcelstar.plans import history
+
+SITE = "site_id long, company_id long, city_id long, name string, address string"
+
+
+def test_versions_of_sites(spark):
+    t = [dt.datetime(2024, m, 1) for m in range(1, 7)]
+    now = spark.createDataFrame([(1, 5, 7, "New", "a"), (2, 5, None, "Same", "b")], SITE)
+    past = spark.createDataFrame([
+        (10, 1, 5, 7, "Old", "a", t[0]), (11, 1, 5, 7, "Old", "a", t[1]),   # one version: nothing changed at t[0]
+        (12, 1, 5, 7, "Mid", "a", t[2]), (13, 1, 5, 7, "Ignored", "a", t[2]),  # the lowest change counts
+        (14, 2, 5, None, "Same", "b", t[3]),                                   # equal to the present row
+        (15, 3, 6, 8, "Gone", "c", t[4]),                                      # no longer among the sites
+    ], "change_id long, " + SITE + ", replaced_at timestamp_ntz")
+    got = [tuple(r) for r in history.site_versions(now, past).orderBy("site_key").collect()]
+    assert got == [
+        (1, 1, "Old", "a", 5, 7, None, t[1], False), (2, 1, "Mid", "a", 5, 7, t[1], t[2], False),
+        (3, 1, "New", "a", 5, 7, t[2], None, True), (4, 2, "Same", "b", 5, None, None, None, True),
+        (5, 3, "Gone", "c", 6, 8, None, t[4], False)]
