@@ -217,8 +217,9 @@ class Codec:
             self.known.update(zip(short, self.merge([piece.encode("utf-8", "surrogatepass") for piece in short])))
         self.known.update((piece, self.merge_long(piece.encode("utf-8", "surrogatepass"))) for piece in long)
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[np.ndarray]]:
-        """Token ids of each text, and the offset (in characters) of each of its pieces."""
+    def merged_pieces(self, texts: list[str]) -> tuple[list[tuple[int, ...]], np.ndarray, list[int], np.ndarray]:
+        """The ids of all pieces, where pieces begin in the texts laid end to end, the first piece of each
+        text (and the number of all), and where texts begin."""
         text = "".join(texts)
         sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         ends = np.cumsum(sizes)
@@ -231,10 +232,18 @@ class Codec:
         if None in found:
             self.learn({piece for piece, ids in zip(pieces, found) if ids is None})
             found = [*map(self.known.__getitem__, pieces)]
-        bounds = np.searchsorted(cuts, np.concatenate([[0], ends])).tolist()
+        return found, cuts, np.searchsorted(cuts, np.concatenate([[0], ends])).tolist(), ends - sizes
+
+    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[np.ndarray]]:
+        """Token ids of each text, and the offset (in characters) of each of its pieces."""
+        found, cuts, bounds, starts = self.merged_pieces(texts)
         ids = [[*chain.from_iterable(found[a:b])] for a, b in zip(bounds, bounds[1:])]
-        offsets = [cuts[a:b] - start for a, b, start in zip(bounds, bounds[1:], (ends - sizes).tolist())]
-        return ids, offsets
+        return ids, [cuts[a:b] - start for a, b, start in zip(bounds, bounds[1:], starts.tolist())]
+
+    def count(self, texts: list[str]) -> list[int]:
+        """The number of tokens of each text."""
+        found, _, bounds, _ = self.merged_pieces(texts)
+        return [sum(map(len, found[a:b])) for a, b in zip(bounds, bounds[1:])]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -254,7 +263,7 @@ def encode(docs: DataFrame, codec: Codec, carry: list[str], text_col: str = "tex
 def token_counts(docs: DataFrame, codec: Codec, carry: list[str], text_col: str = "text") -> DataFrame:
     """The columns ``carry`` with ``n_tokens``."""
     return map_texts(docs, carry, text_col, "n_tokens long",
-                     lambda: lambda texts: [[*map(len, codec.encode(texts)[0])]])
+                     lambda: lambda texts: [codec.count(texts)])
 
 
 def round_trip(docs: DataFrame, codec: Codec, carry: list[str], text_col: str = "text") -> DataFrame:
