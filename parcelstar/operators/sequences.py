@@ -68,6 +68,21 @@ def running_max_in_sequence(df: DataFrame, group: list[str], buckets: list[Colum
             .drop("_seq_v", "_seq_within", "_seq_in", *bnames))
 
 
+def running_sum_in_sequence(df: DataFrame, group: list[str], buckets: list[Column], order: list[Column],
+                            value: str, out: str) -> DataFrame:
+    """Add ``out`` = the sum of ``value`` over all rows up to and with this one in sequence order."""
+    x, bnames = _with_buckets(df, buckets)
+    part = [*group, *bnames]
+    upto = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = x.withColumn("_seq_within", F.sum(value).over(upto))
+    summary = x.groupBy(*part).agg(F.sum(value).alias("_seq_sum"))
+    earlier = Window.partitionBy(*group).orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
+    carry_in = summary.select(*part, F.sum("_seq_sum").over(earlier).alias("_seq_in"))
+    x = x.join(carry_in, part, "left")
+    return (x.withColumn(out, F.col("_seq_within") + F.coalesce("_seq_in", F.lit(0)))
+            .drop("_seq_within", "_seq_in", *bnames))
+
+
 def lifecycle_bounds(df: DataFrame, entity: str, ts: str, is_terminal: Column) -> DataFrame:
     """Per entity: ``start_ts`` (earliest non-NULL time of any row) and ``end_ts`` (latest time of a
     terminal row). One map-side-combined aggregate."""

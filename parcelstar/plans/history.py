@@ -8,21 +8,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import concat_label
 from ..operators.history import scd2_merge, upsert_dimension
 from ..operators.keys import sequential_key
+from ..operators.sequences import previous_in_sequence, running_max_in_sequence, running_sum_in_sequence
 from ..session import stored
 from ..sources.store import TableStore
+from .warehouse import NO_VEHICLE
 
-#: Room for the versions of one site in an order over all versions.
+#: Room for the versions of one member in an order over all versions.
 VERSION_BITS = 20
 
-#: Type-2 tracked attributes of each changing dimension.
+#: Type-2 tracked attributes of each changing dimension. Other tables are referred to by their own ids:
+#: surrogate keys may change in a full refresh.
 TRACKED = {
     "dim_client": ("client_id", "client_key", ["client_name", "industry"]),
-    "dim_site": ("site_id", "site_key", ["site_name", "client_key", "address", "geography_key"]),
+    "dim_site": ("site_id", "site_key", ["site_name", "address", "company_id", "city_id"]),
     "dim_courier": ("courier_id", "courier_key", ["courier_name", "vehicle_type"]),
 }
 
+MERGED_COLUMNS = {"name": "string", "industry": "string", "address": "string", "company_id": "long", "city_id": "long",
+                  "vehicle_type": "string"}
+
 
 def client_rows(companies: DataFrame) -> DataFrame:
     return companies.select(F.col("company_id").alias("client_id"),
@@ -43,31 +50,121 @@ def upsert_clients(spark: SparkSession, root: str, companies: DataFrame) -> Data
     return store.read("dim_client")
 
 
-def site_versions(sites: DataFrame, site_history: DataFrame) -> DataFrame:
-    """Every version of a site's name, address, company and city with the period in which it was valid.
+def value_periods(now: DataFrame, past: DataFrame, entity: str, tracked: list[str]) -> DataFrame:
+    """``entity``, ``v`` (a struct of the tracked values), ``valid_from`` and ``valid_to`` for every period in
+    which an entity's values stayed the same.
 
-    ``site_history`` holds the values that applied until ``replaced_at``, ``sites`` the present ones.
-    Neighbouring rows with equal values are one version; of rows replaced at the same instant the one
-    with the lowest ``change_id`` counts."""
-    tracked = ["name", "address", "company_id", "city_id"]
+    ``past`` holds the values that applied until ``replaced_at``, ``now`` the present ones. Neighbouring
+    rows with equal values are one period; of rows replaced at the same instant the one with the lowest
+    ``change_id`` counts."""
     values = F.struct(*tracked)
-    past = site_history.groupBy("site_id", F.col("replaced_at").alias("until")).agg(
-        F.min_by(values, "change_id").alias("v"))
-    now = sites.select("site_id", F.lit(None).cast("timestamp_ntz").alias("until"), values.alias("v"))
-    by_site = Window.partitionBy("site_id").orderBy(F.col("until").asc_nulls_last())
-    every = by_site.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = past.unionByName(now).select(
-        "*", F.lag("until").over(by_site).alias("valid_from"), F.last("until").over(every).alias("_end"),
-        F.row_number().over(by_site).alias("_n"), F.lag("v").over(by_site).alias("_before"))
+    old = past.groupBy(entity, F.col("replaced_at").alias("until")).agg(F.min_by(values, "change_id").alias("v"))
+    current = now.select(entity, F.lit(None).cast("timestamp_ntz").alias("until"), values.alias("v"))
+    ordered = Window.partitionBy(entity).orderBy(F.col("until").asc_nulls_last())
+    every = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = old.unionByName(current).select(
+        "*", F.lag("until").over(ordered).alias("valid_from"), F.last("until").over(every).alias("_end"),
+        F.row_number().over(ordered).alias("_n"), F.lag("v").over(ordered).alias("_before"))
     starts = rows.where((F.col("_n") == 1) | ~F.col("v").eqNullSafe(F.col("_before")))
-    next_start = F.lead("valid_from").over(Window.partitionBy("site_id").orderBy("_n"))
-    versions = starts.select("site_id", F.col("v.name").alias("site_name"), "v.address", "v.company_id", "v.city_id",
-                             "valid_from", F.coalesce(next_start, "_end").alias("valid_to"),
-                             (F.shiftleft("site_id", VERSION_BITS) + F.col("_n")).alias("_order"))
-    keyed = sequential_key(stored(versions, "site_versions"), "_order", "site_key", bucket_bits=VERSION_BITS + 6)
+    next_start = F.lead("valid_from").over(Window.partitionBy(entity).orderBy("_n"))
+    return starts.select(entity, "v", "valid_from", F.coalesce(next_start, "_end").alias("valid_to"))
+
+
+def _numbered(versions: DataFrame, entity: str, key: str) -> DataFrame:
+    """Versions with ``key`` = 1..N by entity, then time, and ``is_current``."""
+    at = F.row_number().over(Window.partitionBy(entity).orderBy("valid_from"))
+    ordered = versions.withColumn("_order", F.shiftleft(entity, VERSION_BITS) + at)
+    keyed = sequential_key(stored(ordered, "versions"), "_order", key, bucket_bits=VERSION_BITS + 6)
     return keyed.withColumn("is_current", F.col("valid_to").isNull()).drop("_order")
 
 
+def site_versions(sites: DataFrame, site_history: DataFrame) -> DataFrame:
+    """Every version of a site's name, address, company and city with the period in which it was valid."""
+    periods = value_periods(sites, site_history, "site_id", ["name", "address", "company_id", "city_id"])
+    return _numbered(periods.select("site_id", F.col("v.name").alias("site_name"), "v.address", "v.company_id",
+                                    "v.city_id", "valid_from", "valid_to"), "site_id", "site_key")
+
+
+def usual_vehicle_changes(services: DataFrame) -> DataFrame:
+    """``courier_id``, ``at`` and ``vehicle_type_id`` whenever the vehicle type used by most of a courier's
+    services so far changes (ties to the lowest id). Undated services count from the start, ``at`` null.
+
+    Running counts only grow, so the leader at any time is the greatest (count, vehicle) seen until then."""
+    day = F.coalesce(F.unix_date(F.to_date("at")), F.lit(-(1 << 31)))
+    used = (services.where("courier_id is not null and vehicle_type_id is not null")
+            .groupBy("courier_id", "vehicle_type_id", F.col("requested_at").alias("at")).agg(F.count("*").alias("_used")))
+    counted = running_sum_in_sequence(used, ["courier_id", "vehicle_type_id"], [day], [F.col("at")], "_used", "_n")
+    best = counted.groupBy("courier_id", "at").agg(
+        F.max(F.struct("_n", (-F.col("vehicle_type_id")).alias("_v"))).alias("_top"))
+    led = running_max_in_sequence(best, ["courier_id"], [day], [F.col("at")], F.col("_top"), "_lead").select(
+        "courier_id", "at", (-F.col("_lead._v")).alias("vehicle_type_id"))
+    before = previous_in_sequence(led, ["courier_id"], [day], [F.col("at")], [F.col("at")], ["vehicle_type_id"])
+    return before.where(~F.col("has_prev") | (F.col("vehicle_type_id") != F.col("prev_vehicle_type_id"))).select(
+        "courier_id", "at", "vehicle_type_id")
+
+
+def courier_versions(couriers: DataFrame, accounts: DataFrame, account_history: DataFrame, services: DataFrame,
+                     vehicle_names: DataFrame) -> DataFrame:
+    """Every version of a courier's name and usual vehicle with the period in which it was valid.
+
+    The name is that of the courier's account at the time; while there is no account there is no version.
+    ``vehicle_names`` is the catalogue of vehicle types (``vehicle_type_id``, ``vehicle_name``)."""
+    periods = value_periods(accounts, account_history, "account_id", ["first_name", "last_name"])
+    named = couriers.select("courier_id", "account_id").join(periods, "account_id")
+    label = F.struct(F.lit(True).alias("known"), concat_label(F.col("v.first_name"), " ", F.col("v.last_name")).alias("name"))
+    gone = F.struct(F.lit(False).alias("known"), F.lit(None).cast("string").alias("name"))
+    starts = named.select("courier_id", F.col("valid_from").alias("at"), label.alias("who"))
+    # Periods of an account follow each other, so only the last one can end without a next.
+    ends = named.groupBy("courier_id").agg(F.max("valid_to").alias("at"), F.bool_or(F.col("valid_to").isNull()).alias("_open"))
+    names = starts.unionByName(ends.where("not _open").select("courier_id", "at", gone.alias("who")))
+    vehicles = usual_vehicle_changes(services).join(F.broadcast(vehicle_names), "vehicle_type_id", "left").select(
+        "courier_id", "at", F.coalesce("vehicle_name", F.lit(NO_VEHICLE)).alias("vehicle"))
+    moments = names.unionByName(vehicles, allowMissingColumns=True).groupBy("courier_id", "at").agg(
+        F.max("who").alias("who"), F.max("vehicle").alias("vehicle"))
+    by_time = Window.partitionBy("courier_id").orderBy("at")
+    state = moments.select(
+        "courier_id", "at", F.last("who", ignorenulls=True).over(by_time).alias("who"),
+        F.coalesce(F.last("vehicle", ignorenulls=True).over(by_time), F.lit(NO_VEHICLE)).alias("vehicle"))
+    values = F.when(F.col("who.known"), F.struct("who.name", "vehicle"))
+    changed = state.withColumn("v", values).withColumns({
+        "_before": F.lag("v").over(by_time), "_n": F.row_number().over(by_time)}).where(
+        (F.col("_n") == 1) | ~F.col("v").eqNullSafe(F.col("_before")))
+    versions = changed.withColumn("valid_to", F.lead("at").over(by_time)).where("v is not null").select(
+        "courier_id", F.col("v.name").alias("courier_name"), F.col("v.vehicle").alias("vehicle_type"),
+        F.col("at").alias("valid_from"), "valid_to")
+    return _numbered(versions, "courier_id", "courier_key")
+
+
+def valid_at(versions: DataFrame, instant: dt.datetime) -> DataFrame:
+    """The versions whose period holds ``instant``."""
+    t = F.lit(instant).cast("timestamp_ntz")
+    return versions.where((F.col("valid_from").isNull() | (F.col("valid_from") <= t))
+                          & (F.col("valid_to").isNull() | (F.col("valid_to") > t)))
+
+
+def clients_at(companies: DataFrame, company_history: DataFrame, instant: dt.datetime) -> DataFrame:
+    """The companies not created after ``instant``, with their name and industry of that time. A company that
+    only the change log still has is seen until its last change."""
+    periods = valid_at(value_periods(companies, company_history, "company_id", ["name", "sector"]), instant)
+    later = companies.where(F.col("created_at") > F.lit(instant).cast("timestamp_ntz")).select("company_id")
+    return client_rows(periods.join(later, "company_id", "left_anti").select("company_id", "v.name", "v.sector"))
+
+
+def merged_history(histories: dict[str, DataFrame]) -> DataFrame:
+    """The stored histories of all changing dimensions in one table, one row per version."""
+    labels = {"dim_client": "client", "dim_site": "site", "dim_courier": "courier"}
+    out = None
+    for name, versions in histories.items():
+        natural, _, tracked = TRACKED[name]
+        has = {c.replace("client_name", "name").replace("site_name", "name").replace("courier_name", "name"): c for c in tracked}
+        rows = versions.select(
+            F.lit(labels[name]).alias("dimension"), F.col(natural).alias("natural_id"),
+            *(F.col(has[c]).alias(c) if c in has else F.lit(None).cast(kind).alias(c) for c, kind in MERGED_COLUMNS.items()),
+            "valid_from", "valid_to", "is_current")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def apply_snapshot(spark: SparkSession, root: str, name: str, snapshot: DataFrame,
                    as_of: dt.datetime) -> DataFrame:
     """Apply a snapshot of dimension ``name`` to its type-2 history under ``root/name`` and store

@@ -17,6 +17,9 @@ from ..streaming import jobs as stream_jobs
 from ..session import new_work_dir, stored
 from .materialize import exact_time_fact_for, warehouse_for, warehouse_root_for
 
+#: When the dimension history is loaded by default.
+YEARLY_LOADS = tuple(dt.datetime(year, 1, 1) for year in range(2023, 2027))
+
 
 def _warehouse(spark: SparkSession, source_dir: str, exact_time: bool = False):
     src = read_sources(spark, source_dir)
@@ -329,11 +332,40 @@ def incident_rate_by_courier(spark: SparkSession, source_dir: str) -> DataFrame:
     return incidents.incident_rate_by_courier(read_sources(spark, source_dir))
 
 
-def site_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All versions of the sites, stored."""
+def _change_log(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+
+
+def courier_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All versions of the couriers, stored."""
+    src = read_sources(spark, source_dir)
+    return stored(history.courier_versions(src["couriers"], src["accounts"], _change_log(spark, source_dir, "account_history"),
+                                           src["services"], wh.vehicle_names(src["codes"])), "courier_history")
+
+
+def site_and_courier_history(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """All versions of the sites and of the couriers, both stored."""
     sites = read_sources(spark, source_dir)["sites"]
-    past = spark.read.parquet(f"{source_dir.rstrip('/')}/site_history.parquet")
-    return stored(history.site_versions(sites, past), "site_history")
+    versions = history.site_versions(sites, _change_log(spark, source_dir, "site_history"))
+    return stored(versions, "site_history"), courier_history(spark, source_dir)
+
+
+def site_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All versions of the sites; those of the couriers are stored beside them."""
+    return site_and_courier_history(spark, source_dir)[0]
+
+
+def dimension_history(spark: SparkSession, source_dir: str, loads: tuple[dt.datetime, ...] = YEARLY_LOADS) -> DataFrame:
+    """History of the client, site and courier dimensions as a series of loads sees them: each load is
+    merged into the stored history, which keeps the versions that it replaces."""
+    companies, past = read_sources(spark, source_dir)["companies"], _change_log(spark, source_dir, "company_history")
+    sites, couriers = site_and_courier_history(spark, source_dir)
+    root, found = new_work_dir(spark, "dimension_history"), {}
+    for instant in loads:
+        seen = {"dim_client": history.clients_at(companies, past, instant), "dim_site": history.valid_at(sites, instant),
+                "dim_courier": history.valid_at(couriers, instant)}
+        found = {name: history.apply_snapshot(spark, root, name, rows, instant) for name, rows in seen.items()}
+    return history.merged_history(found)
 
 
 # ---------------------------------------------------------------- streams

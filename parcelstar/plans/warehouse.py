@@ -111,13 +111,16 @@ def dim_site(src: Tables, client: DataFrame, geography: DataFrame) -> DataFrame:
     return keyed
 
 
+def vehicle_names(codes: DataFrame) -> DataFrame:
+    return _catalog(codes, "vehicle_type").select(
+        F.col("code").alias("vehicle_type_id"), F.col("name").alias("vehicle_name"))
+
+
 def courier_usual_vehicle(src: Tables) -> DataFrame:
     """Per courier the vehicle type used by most of its services (ties to the lowest id), with its
     service count and name."""
     usual = most_frequent_per_key(src["services"], "courier_id", "vehicle_type_id", "services")
-    names = _catalog(src["codes"], "vehicle_type").select(
-        F.col("code").alias("vehicle_type_id"), F.col("name").alias("vehicle_name"))
-    return (usual.join(F.broadcast(names), "vehicle_type_id", "left")
+    return (usual.join(F.broadcast(vehicle_names(src["codes"])), "vehicle_type_id", "left")
             .select("courier_id", "vehicle_type_id", "services", "vehicle_name"))
 
 
