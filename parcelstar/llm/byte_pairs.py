@@ -17,6 +17,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 from base64 import b64decode
+from functools import cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -38,6 +39,8 @@ START, ONE_LEFT, TWO_LEFT, ENDED = range(5, 9)
 BLOCK = 64
 NEVER = 1 << 30  # above the ids of any vocabulary
 LONG_PIECE = 50
+#: Token counts of pieces are kept in 2 to this power places, each for the last piece that hashed there.
+COUNT_BITS = 21
 
 
 def after(state: int, kind: int) -> int:
@@ -134,9 +137,11 @@ class Splitter:
 class Codec:
     """Encodes and decodes with the ranks of a vocabulary file: lines of a base64 token and its id.
 
-    It is made once and sent along with tasks; its size is that of the vocabulary."""
+    It is made once and sent along with tasks; its size is that of the vocabulary. Tasks that run one
+    after another in a process share one codec, with what it has learned about pieces."""
 
     def __init__(self, ranks: bytes, keep: int = 500_000):
+        self.digest = sha256(ranks).digest()
         pairs = [line.split() for line in ranks.splitlines() if line]
         self.ids = {b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ids.items()}
@@ -147,15 +152,19 @@ class Codec:
         self.pairs = np.array(sorted(halves))
         self.merged = np.array([halves[pair] for pair in self.pairs.tolist()])
 
+    def __reduce__(self):
+        return shared_codec, (self.digest, {**self.__dict__, "known": {}})
+
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id that each pair of tokens merges to, NEVER for none."""
         pair = (left << 32) | right
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.merged[at], NEVER)
 
-    def merge(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
+    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Merge within each piece the neighbouring pair of lowest rank, the leftmost of equals, until
-        none is left. Each round does one merge in every piece that has one."""
+        none is left. Each round does one merge in every piece that has one. Returns the ids of each
+        piece in order, with the pieces that they belong to, which come in any order."""
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
         parts = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
         owner = np.repeat(np.arange(len(pieces)), sizes)
@@ -183,9 +192,7 @@ class Codec:
             more = at[(at > 0) & ~last[at - 1]] - 1
             rank[more] = self.ranks(parts[more], parts[more + 1])
         owner, parts = (np.concatenate(x) for x in zip(*done))
-        parts = parts[np.argsort(owner, kind="stable")].tolist()
-        ends = np.cumsum(np.bincount(owner, minlength=len(pieces))).tolist()
-        return [tuple(parts[a:b]) for a, b in zip([0, *ends], ends)]
+        return owner, parts
 
     def merge_long(self, piece: bytes) -> tuple[int, ...]:
         """The same for one very long piece, with a heap of pairs and linked parts."""
@@ -214,7 +221,10 @@ class Codec:
         for piece in pieces:
             (short if len(piece) <= LONG_PIECE else long).append(piece)
         if short:
-            self.known.update(zip(short, self.merge([piece.encode("utf-8", "surrogatepass") for piece in short])))
+            owner, parts = self.merge([piece.encode("utf-8", "surrogatepass") for piece in short])
+            parts = parts[np.argsort(owner, kind="stable")].tolist()
+            ends = np.cumsum(np.bincount(owner, minlength=len(short))).tolist()
+            self.known.update((piece, tuple(parts[a:b])) for piece, a, b in zip(short, [0, *ends], ends))
         self.known.update((piece, self.merge_long(piece.encode("utf-8", "surrogatepass"))) for piece in long)
 
     def merged_pieces(self, texts: list[str]) -> tuple[list[tuple[int, ...]], np.ndarray, list[int], np.ndarray]:
@@ -240,15 +250,94 @@ class Codec:
         ids = [[*chain.from_iterable(found[a:b])] for a, b in zip(bounds, bounds[1:])]
         return ids, [cuts[a:b] - start for a, b, start in zip(bounds, bounds[1:], starts.tolist())]
 
-    def count(self, texts: list[str]) -> list[int]:
-        """The number of tokens of each text."""
-        found, _, bounds, _ = self.merged_pieces(texts)
-        return [sum(map(len, found[a:b])) for a, b in zip(bounds, bounds[1:])]
-
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+#: Codecs that came with tasks to this process, by the digest of their vocabulary.
+SHARED: dict[bytes, Codec] = {}
+
+
+def shared_codec(digest: bytes, state: dict) -> Codec:
+    """The codec of that vocabulary in this process, made from ``state`` if there is none."""
+    if digest not in SHARED:
+        SHARED[digest] = codec = Codec.__new__(Codec)
+        codec.__dict__.update(state)
+    return SHARED[digest]
+
+
+class Counter:
+    """Counts tokens without making a string of every piece.
+
+    Pieces are told apart by 64-bit hashes, so that among a million different ones the chance that any
+    two are confused is about one in 30 million."""
+
+    def __init__(self, codec: Codec):
+        self.codec = codec
+        random = np.random.default_rng(1)
+        self.values = random.integers(1, 1 << 63, sys.maxunicode + 1, dtype=np.uint64)
+        self.factor = int(random.integers(1, 1 << 62)) * 2 + 1
+        self.powers = self.inverses = np.ones(1, np.uint64)
+        self.keys = np.zeros(1 << COUNT_BITS, np.uint64)
+        self.sizes = np.zeros(1 << COUNT_BITS, np.int64)
+
+    def hashes(self, text: str, cuts: np.ndarray) -> np.ndarray:
+        """A hash of each piece: the sum of its characters' values times powers of an odd factor, which
+        count from the start of the text and are then divided by the power at the start of the piece."""
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        if len(codes) > len(self.powers):
+            def powers(of):
+                steps = np.full(len(codes), of, np.uint64)
+                steps[0] = 1
+                return np.cumprod(steps, dtype=np.uint64)
+
+            self.powers, self.inverses = powers(self.factor), powers(pow(self.factor, -1, 1 << 64))
+        return np.add.reduceat(self.values[codes] * self.powers[:len(codes)], cuts) * self.inverses[cuts]
+
+    def new_sizes(self, pieces: list[str]) -> np.ndarray:
+        """The number of tokens of each piece, by merging."""
+        raw = [piece.encode("utf-8", "surrogatepass") for piece in pieces]
+        long = np.fromiter((len(piece) > LONG_PIECE for piece in pieces), bool, len(pieces))
+        sizes = np.zeros(len(pieces), np.int64)
+        if not long.all():
+            owner, _ = self.codec.merge([piece for piece, is_long in zip(raw, long) if not is_long])
+            sizes[~long] = np.bincount(owner)
+        for i in np.flatnonzero(long):
+            sizes[i] = len(self.codec.merge_long(raw[i]))
+        return sizes
+
+    def __call__(self, texts: list[str]) -> np.ndarray:
+        """The number of tokens of each text."""
+        text = "".join(texts)
+        if not text:
+            return np.zeros(len(texts), np.int64)
+        lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+        ends = np.cumsum(lengths)
+        cuts = self.codec.splitter.cuts(text, (ends - lengths)[lengths > 0])
+        keys = self.hashes(text, cuts)
+        places = (keys >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+        sizes = self.sizes[places]
+        new = np.flatnonzero((self.keys[places] != keys) | (sizes == 0))
+        if len(new):
+            _, first, which = np.unique(keys[new], return_index=True, return_inverse=True)
+            first = new[first]
+            stops = np.append(cuts, len(text))[first + 1]
+            found = self.new_sizes([text[a:b] for a, b in zip(cuts[first].tolist(), stops.tolist())])
+            sizes[new] = found[which]
+            # Of several pieces with one place, the last stays, key and size alike.
+            _, last = np.unique(places[first][::-1], return_index=True)
+            kept = len(first) - 1 - last
+            self.keys[places[first[kept]]], self.sizes[places[first[kept]]] = keys[first[kept]], found[kept]
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        return np.diff(before[np.searchsorted(cuts, np.concatenate([[0], ends]))])
+
+
+@cache
+def counter(codec: Codec) -> Counter:
+    """The counter of this codec, kept for later tasks in the process."""
+    return Counter(codec)
+
+
 def read_codec(path: str) -> Codec:
     with open(path, "rb") as file:
         return Codec(file.read())
@@ -262,8 +351,11 @@ def encode(docs: DataFrame, codec: Codec, carry: list[str], text_col: str = "tex
 
 def token_counts(docs: DataFrame, codec: Codec, carry: list[str], text_col: str = "text") -> DataFrame:
     """The columns ``carry`` with ``n_tokens``."""
-    return map_texts(docs, carry, text_col, "n_tokens long",
-                     lambda: lambda texts: [codec.count(texts)])
+    def setup():
+        count = counter(codec)
+        return lambda texts: [count(texts)]
+
+    return map_texts(docs, carry, text_col, "n_tokens long", setup)
 
 
 def round_trip(docs: DataFrame, codec: Codec, carry: list[str], text_col: str = "text") -> DataFrame:

@@ -29,7 +29,7 @@ def test_tokens_equal_those_of_the_public_library(codec):
     ids, _ = codec.encode(texts)
     assert ids == [library.encode_ordinary(t) for t in texts]
     assert [codec.decode(x).decode() for x in ids] == texts
-    assert codec.count(texts) == [len(x) for x in ids]
+    assert byte_pairs.Counter(codec)(texts).tolist() == [len(x) for x in ids]
 
 
 def test_encoding_reports_where_pieces_start(spark, codec):
