@@ -49,8 +49,9 @@ def in_rows(sizes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(first, sizes) * width + at, np.repeat(np.arange(len(sizes)), rows)
 
 
-def forward_backward(scores: np.ndarray, real: np.ndarray, transitions: np.ndarray):
-    """Marginals of shape (rows, width, labels), and the expected transitions between neighbours.
+def forward_backward(scores: np.ndarray, real: np.ndarray, transitions: np.ndarray, count_moves: bool = True):
+    """Marginals of shape (rows, width, labels), and the expected transitions between neighbours, which
+    only training needs (zeros without ``count_moves``).
     Filling at the end of a row changes nothing."""
     n, width, k = scores.shape
     local = np.exp(scores - scores.max(2, keepdims=True))
@@ -67,7 +68,7 @@ def forward_backward(scores: np.ndarray, real: np.ndarray, transitions: np.ndarr
     marginals = ahead * back
     marginals /= marginals.sum(2, keepdims=True)
     expected = np.zeros((k, k))
-    for t in range(1, width):
+    for t in range(1, width) if count_moves else ():
         pair = ahead[:, t - 1, :, None] * move * (local[:, t] * back[:, t])[:, None, :]
         pair /= pair.sum((1, 2), keepdims=True)
         expected += pair[real[:, t]].sum(0)

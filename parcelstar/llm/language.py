@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .crf import Chain, Features, forward_backward, in_rows, train
+from .tables import stored
 from .texts import map_texts
 
 WIDTH = 64
@@ -30,7 +31,7 @@ SLOT_BITS = 15
 UNKNOWN = "und"
 NOTHING = -(1 << 40)
 #: Words kept in memory with their scores, in each task.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 500_000
 
 
 def letters(token: str) -> str:
@@ -116,12 +117,16 @@ def learn_from(texts: list[tuple[str, str]], n_rows: int = 1200) -> tuple[Chain,
 def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
           per_language: int = 250, max_training: int = 5000):
     """A model of the languages in ``label_col``; None without a labelled text with a letter."""
-    named = docs.filter(F.col(label_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
-        F.col(label_col).alias("_label"), F.col(id_col).alias("_id"), F.col(text_col).alias("_body"))
-    sizes = named.groupBy("_label").count().withColumn("_share", F.lit(1.5 * per_language) / F.col("count"))
+    named = docs.select(F.col(label_col).alias("_label"), F.col(id_col).alias("_id"), F.col(text_col).alias("_body"))
+    # Texts are picked by id first, so that only those picked leave the scan.
+    labelled = stored(named.filter(F.col("_label").isNotNull() & F.col("_body").rlike(r"\p{L}")).select(
+        "_label", "_id"), "labelled")
+    sizes = labelled.groupBy("_label").count().withColumn("_share", F.lit(1.5 * per_language) / F.col("count"))
     draw = F.pmod(F.xxhash64("_id"), F.lit(1_000_003)) / 1_000_003
-    picked = named.join(sizes, "_label").filter(draw < F.col("_share")).orderBy(draw, "_id").limit(max_training)
-    rows = picked.select("_label", "_body").collect()
+    picked = labelled.join(sizes, "_label").filter(draw < F.col("_share")).orderBy(draw, "_id").limit(max_training)
+    ids = picked.select("_id").distinct()  # at most max_training rows
+    rows = named.filter(F.col("_label").isNotNull() & F.col("_body").rlike(r"\p{L}")).join(
+        F.broadcast(ids), "_id", "left_semi").limit(max_training).select("_label", "_body").collect()
     return learn_from(sorted((r["_label"], r["_body"]) for r in rows))
 
 
@@ -155,7 +160,7 @@ def labeller(model: Chain, lists: dict[str, frozenset]):
             items = np.full(len(owner) * WIDTH, -1)
             items[at] = np.concatenate([np.asarray(w, np.int64) for w in words])
             items = items.reshape(-1, WIDTH)
-            marginals, _ = forward_backward(table[items], items >= 0, model.transitions)
+            marginals, _ = forward_backward(table[items], items >= 0, model.transitions, count_moves=False)
             marginals[items < 0] = 0
             np.add.at(total, owner, marginals.sum(1))
         share = total / np.maximum(sizes, 1)[:, None]
