@@ -37,7 +37,7 @@ def stream_fact_state_change(spark: SparkSession, source_dir: str, work_dir: str
     static = _static(spark, source_dir, work)
     events = st.stream_table(spark, feed_dir or source_dir, "state_events", max_files_per_trigger)
     st.run_until_caught_up(st.fact_stream(events, static["keyed_services"], static["dim_state"]),
-                           out, cp, "append")
+                           out, cp, st.new_events)
     return st.fact_result(spark, out)
 
 
@@ -48,7 +48,7 @@ def stream_hourly_state_counts(spark: SparkSession, source_dir: str,
     src = read_sources(spark, source_dir)
     events = st.stream_table(spark, feed_dir or source_dir, "state_events", max_files_per_trigger)
     st.run_until_caught_up(st.hourly_state_counts_stream(events, src["services"], src["codes"]),
-                           out, cp, "update")
+                           out, cp, st.new_events)
     return st.hourly_counts_result(spark, out)
 
 
@@ -58,7 +58,8 @@ def stream_services_by_month(spark: SparkSession, source_dir: str, work_dir: str
     work, out, cp = _paths(spark, "stream_services_by_month", work_dir)
     src = read_sources(spark, source_dir)
     events = st.stream_table(spark, feed_dir or source_dir, "state_events", max_files_per_trigger)
-    st.run_until_caught_up(st.services_by_month_stream(events, src["services"]), out, cp, "update")
+    st.run_until_caught_up(st.services_by_month_stream(events, src["services"]), out, cp,
+                           st.distinct_rows)
     return st.services_by_month_result(spark, out)
 
 
@@ -70,7 +71,7 @@ def stream_open_services(spark: SparkSession, source_dir: str, work_dir: str | N
     src = read_sources(spark, source_dir)
     events = st.stream_table(spark, feed_dir or source_dir, "state_events", max_files_per_trigger)
     st.run_until_caught_up(st.open_services_stream(events, src["services"], static["dim_state"]),
-                           out, cp, "update")
+                           out, cp, st.last_states)
     return st.open_services_result(spark, out)
 
 
@@ -81,5 +82,5 @@ def stream_incident_alerts(spark: SparkSession, source_dir: str, work_dir: str |
     src = read_sources(spark, source_dir)
     incidents = st.stream_table(spark, feed_dir or source_dir, "incidents", max_files_per_trigger)
     st.run_until_caught_up(st.incident_alerts_stream(incidents, src["services"]), out, cp,
-                           "update")
+                           st.distinct_rows)
     return st.incident_alerts_result(spark, out)

@@ -1,22 +1,20 @@
 """Streaming jobs over the state-event and incident feeds.
 
 Feeds are read with their declared schemas from a landing folder (or a path pattern), in file
-arrival order. Results go to **batch-keyed sinks**: each micro-batch writes its rows to
-``<out>/batch_id=<n>`` with overwrite, so a batch retried after a failure replaces its own
-output and the sink is exactly-once together with the checkpoint. Append jobs read the union of
-the batches; update-mode aggregations read the newest row per key.
-
-Deduplication of the event feed keys on (event_id, arrival time) under a 21-day watermark on
-arrival: a repeated delivery is an exact copy, so within the watermark the state catches it and
-beyond it the copy is older than the watermark and dropped. Aggregations over event time keep no
-watermark on event time: their state is bounded by the calendar (hours or months times states),
-and late rows, however late, still update their own hour or month.
+arrival order. Results go to **batch-keyed sinks**: each micro-batch reduces its rows and writes them
+to ``<out>/batch_id=<n>`` with overwrite, so a batch retried after a failure replaces its own output
+and the sink is exactly-once together with the checkpoint. Readers merge what the batches wrote.
+
+No job keeps state in memory and none has a watermark, so a row counts however late it arrives. A
+repeated delivery of an event is an exact copy, arrival time included: a batch leaves out the events
+that earlier batches stored under the same arrival dates. Distinct counts and last states need no such
+check, because distinct rows and maxima of batches merge into those of the whole feed.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +26,6 @@ from ..plans.reports import TERMINAL_STATE
 from ..sources.schemas import SOURCE_SCHEMAS
 from ..sources.store import _fs
 
-DEDUP_WINDOW = "21 days"
-
 
 def stream_table(spark: SparkSession, source_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -45,55 +41,63 @@ def stream_table(spark: SparkSession, source_dir: str, name: str,
     return reader.parquet(path)
 
 
-def batch_sink(out: str):
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
-    return write
-
+def run_until_caught_up(df: DataFrame, out: str, checkpoint: str,
+                        reduce: Callable[[DataFrame, DataFrame | None], DataFrame]) -> None:
+    """Process everything available now (resuming from ``checkpoint``) and stop. ``reduce`` makes
+    what a batch stores from its rows and from what earlier batches stored (None before the first)."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        fs, jpath = _fs(spark, out)
+        earlier = None
+        if batch_id and fs.exists(jpath):
+            earlier = spark.read.parquet(out).where(F.col("batch_id") < batch_id).drop("batch_id")
+        reduce(batch, earlier).write.mode("overwrite").parquet(
+            os.path.join(out, f"batch_id={batch_id}"))
 
-def run_until_caught_up(df: DataFrame, out: str, checkpoint: str, mode: str = "append"):
-    """Process everything available now (resuming from ``checkpoint``) and stop."""
-    query = (df.writeStream.outputMode(mode).foreachBatch(batch_sink(out))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
+    (df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def read_appended(spark: SparkSession, out: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """What all batches stored, in the columns of ``schema``."""
     fs, jpath = _fs(spark, out)
     if not fs.exists(jpath):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(out).drop("batch_id")
+    return spark.read.schema(schema).parquet(out).drop("batch_id")
 
 
-def read_latest(spark: SparkSession, out: str, key: list[str], schema: str) -> DataFrame:
-    """Newest row per key over all batches of an update-mode sink."""
-    fs, jpath = _fs(spark, out)
-    if not fs.exists(jpath):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(out)
-    value_cols = [c for c in rows.columns if c not in key and c != "batch_id"]
-    newest = rows.groupBy(*key).agg(F.max(F.struct("batch_id", *value_cols)).alias("_row"))
-    return newest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in value_cols])
+def new_events(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """Events that neither this batch nor an earlier one has already. Only files with the batch's own
+    arrival dates are read again."""
+    rows = batch.dropDuplicates(["event_id"])
+    if earlier is None:
+        return rows
+    # Bounded by the calendar, and one or two days for a feed that keeps up.
+    dates = [r[0] for r in batch.select("arrival_date").distinct().collect()]
+    seen = earlier.where(F.col("arrival_date").isin(dates)).select("event_id")
+    return rows.join(seen, "event_id", "left_anti")
+
+
+def distinct_rows(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    return batch.distinct()
 
 
-def unique_arrivals(events: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of an event (exact copies) with bounded state."""
-    arrival = F.col("recorded_at").cast("timestamp")  # session zone is UTC: same instant
-    return (events.withColumn("_arrival", arrival).withWatermark("_arrival", DEDUP_WINDOW)
-            .dropDuplicates(["event_id", "_arrival"]).drop("_arrival"))
+def last_states(rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Per service the last state and whether any state finished it."""
+    return rows.groupBy("service_id").agg(F.max("last").alias("last"),
+                                          F.max("finished").alias("finished"))
 
 
 # ---------------------------------------------------------------- the streaming jobs
 
 def fact_stream(events: DataFrame, keyed_services: DataFrame, states: DataFrame) -> DataFrame:
-    """State events appended to the fact once each, resolved against static dimensions."""
-    rows = unique_arrivals(events).select("event_id", "service_id", "state_id", "event_date",
-                                          "event_time")
-    keyed = wh.event_keys(rows.join(keyed_services, "service_id"), states)
+    """State events as rows of the fact, resolved against static dimensions."""
+    rows = events.select("event_id", "service_id", "state_id", "event_date", "event_time",
+                         F.to_date("recorded_at").alias("arrival_date"))
+    keyed = wh.event_keys(rows.join(keyed_services, "service_id"), states, keep=("arrival_date",))
     return keyed.select("event_id", "date_key", "time_key", "client_key", "origin_site_key",
                         "destination_geography_key", "courier_key", "state_key", "urgency_key",
-                        "service_id", "state_ts")
+                        "service_id", "state_ts", "arrival_date")
 
 
 def _valid_events(events: DataFrame, services: DataFrame, codes: DataFrame) -> DataFrame:
@@ -107,42 +111,37 @@ def _valid_events(events: DataFrame, services: DataFrame, codes: DataFrame) -> D
 
 def hourly_state_counts_stream(events: DataFrame, services: DataFrame,
                                codes: DataFrame) -> DataFrame:
-    rows = _valid_events(unique_arrivals(events), services, codes)
-    return (rows.groupBy(truncate_to_hour(F.col("state_ts")).alias("hour_start"), "state_name")
-            .agg(F.count(F.lit(1)).alias("events")))
+    """Valid state changes with their hour."""
+    return _valid_events(events, services, codes).select(
+        "event_id", truncate_to_hour(F.col("state_ts")).alias("hour_start"), "state_name",
+        F.to_date("recorded_at").alias("arrival_date"))
 
 
 def services_by_month_stream(events: DataFrame, services: DataFrame) -> DataFrame:
-    """Distinct services per calendar month; a (service, month) pair counts once however many of
-    its events, late or repeated, arrive."""
+    """Services with the calendar months of their events."""
     date = F.col("event_date")
-    rows = (events.join(services.select("service_id"), "service_id")
+    return (events.join(services.select("service_id"), "service_id")
             .where(wh.date_key_of(date).isNotNull())
-            .select("service_id", F.year(date).alias("year"), F.month(date).alias("month"))
-            .dropDuplicates(["service_id", "year", "month"]))
-    return rows.groupBy("year", "month").agg(F.count(F.lit(1)).alias("total_services"))
+            .select("service_id", F.year(date).alias("year"), F.month(date).alias("month")))
 
 
 def open_services_stream(events: DataFrame, services: DataFrame, states: DataFrame) -> DataFrame:
-    """Per service the last state so far in (rank, time with NULL first, event) order and whether
-    it has finished; repeated rows change nothing because both aggregates are maxima."""
+    """Each state change of a service as a struct that sorts by rank, time (NULL first) and event, and
+    whether it finishes the service."""
     st = states.select(F.col("state_order").alias("state_id"), "state_order", "state_name")
     rows = (events.join(services.select("service_id"), "service_id").join(F.broadcast(st),
                                                                           "state_id")
             .withColumn("state_ts", combine_date_time(F.col("event_date"), F.col("event_time"))))
-    last = F.struct("state_order", "state_ts", "event_id", "state_name")
-    return rows.groupBy("service_id").agg(
-        F.max(last).alias("_last"), F.max(F.col("state_name") == TERMINAL_STATE).alias("finished"))
+    return rows.select(
+        "service_id", F.struct("state_order", "state_ts", "event_id", "state_name").alias("last"),
+        (F.col("state_name") == TERMINAL_STATE).alias("finished"))
 
 
 def incident_alerts_stream(incidents: DataFrame, services: DataFrame) -> DataFrame:
-    """Distinct incidents per courier and day (alerts are the days with three or more)."""
+    """Incidents with their courier and day."""
     owners = services.where(F.col("courier_id").isNotNull()).select("service_id", "courier_id")
-    rows = (incidents.where(F.col("reported_at").isNotNull())
-            .dropDuplicates(["incident_id"])
-            .join(owners, "service_id"))
-    return (rows.groupBy("courier_id", F.to_date("reported_at").alias("alert_date"))
-            .agg(F.count(F.lit(1)).alias("incidents")))
+    return (incidents.where(F.col("reported_at").isNotNull()).join(owners, "service_id")
+            .select("incident_id", "courier_id", F.to_date("reported_at").alias("alert_date")))
 
 
 # ---------------------------------------------------------------- results of a run
@@ -153,17 +152,17 @@ FACT_SCHEMA = ("event_id bigint, date_key bigint, time_key bigint, client_key bi
 
 
 def fact_result(spark: SparkSession, out: str) -> DataFrame:
-    return read_appended(spark, out, FACT_SCHEMA)
+    return read_batches(spark, out, FACT_SCHEMA)
 
 
 def hourly_counts_result(spark: SparkSession, out: str) -> DataFrame:
-    return read_latest(spark, out, ["hour_start", "state_name"],
-                       "hour_start timestamp_ntz, state_name string, events bigint")
+    rows = read_batches(spark, out, "hour_start timestamp_ntz, state_name string")
+    return rows.groupBy("hour_start", "state_name").agg(F.count(F.lit(1)).alias("events"))
 
 
 def services_by_month_result(spark: SparkSession, out: str) -> DataFrame:
-    counts = read_latest(spark, out, ["year", "month"],
-                         "year int, month int, total_services bigint")
+    rows = read_batches(spark, out, "service_id bigint, year int, month int").distinct()
+    counts = rows.groupBy("year", "month").agg(F.count(F.lit(1)).alias("total_services"))
     named = counts.withColumn("month_name", month_name(F.col("month")))
     return named.select("year", "month", "month_name",
                         month_label(F.col("month_name"), F.col("year")).alias("label"),
@@ -171,19 +170,19 @@ def services_by_month_result(spark: SparkSession, out: str) -> DataFrame:
 
 
 def open_services_result(spark: SparkSession, out: str) -> DataFrame:
-    latest = read_latest(spark, out, ["service_id"],
-                         "service_id bigint, _last struct<state_order:bigint,"
-                         "state_ts:timestamp_ntz,event_id:bigint,state_name:string>, "
-                         "finished boolean")
+    latest = last_states(read_batches(
+        spark, out, "service_id bigint, last struct<state_order:bigint,state_ts:timestamp_ntz,"
+                    "event_id:bigint,state_name:string>, finished boolean"))
     return (latest.where(~F.col("finished"))
-            .select("service_id", F.col("_last.state_name").alias("state_name"),
-                    F.col("_last.state_ts").alias("state_ts")))
+            .select("service_id", F.col("last.state_name").alias("state_name"),
+                    F.col("last.state_ts").alias("state_ts")))
 
 
 def incident_alerts_result(spark: SparkSession, out: str, threshold: int = 3) -> DataFrame:
-    latest = read_latest(spark, out, ["courier_id", "alert_date"],
-                         "courier_id bigint, alert_date date, incidents bigint")
-    return latest.where(F.col("incidents") >= threshold)
+    rows = read_batches(spark, out, "incident_id bigint, courier_id bigint, alert_date date")
+    counts = rows.distinct().groupBy("courier_id", "alert_date").agg(
+        F.count(F.lit(1)).alias("incidents"))
+    return counts.where(F.col("incidents") >= threshold)
 
 
 def static_tables(src: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -62,3 +62,18 @@ def test_stream_resumes_to_the_whole_answer(spark, data_root, name, table):
     expected = duck_views(folder).sql(sqltext.statement(name))
     assert result.columns == expected.columns
     assert norm_rows(result.collect()) == norm_rows(expected.fetchall())
+
+
+@pytest.mark.parametrize("name", ["stream_fact_state_change", "stream_hourly_state_counts"])
+def test_events_months_behind_the_newest_still_count(spark, data_root, name):
+    """The oldest files land last, as in a backfill, one of them twice."""
+    folder = os.path.join(data_root, "sf0.001")
+    _, files = _landing(folder, "state_events")
+    feed = tempfile.mkdtemp(prefix="feed-")
+    landing = os.path.join(feed, "state_events.parquet")
+    os.makedirs(landing)
+    _deliver(files[::-1], landing, len(files))
+    result = getattr(sj, name)(spark, folder, work_dir=tempfile.mkdtemp(prefix="stream-work-"),
+                               feed_dir=feed, max_files_per_trigger=1)
+    expected = duck_views(folder).sql(sqltext.statement(name))
+    assert norm_rows(result.collect()) == norm_rows(expected.fetchall())
