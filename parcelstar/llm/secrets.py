@@ -1,10 +1,11 @@
 """Secrets in texts, with multipart credentials linked by position.
 
 Reported on their own: assignments to names such as ``password`` or ``api_key``, cloud access
-identifiers and long hexadecimal strings. Other parts are too weak alone: a bare 40-character key, an
+identifiers and long hexadecimal strings. Other parts are too weak alone: a bare key of mixed characters, an
 upper-case key identifier or a service address appears in much harmless text. Each opens a scope of
 ``SCOPE_CHARS`` around itself, and a weak secret or identifier is reported only where the scope of a
-complementary part (secret with identifier or address) overlaps its own.
+complementary part (secret with identifier or address) overlaps its own. The host and path of an address
+are no secrets; a password or parameter in it may be one.
 
 Only SQL functions are used. Odd input: a null text has no spans; empty and very long texts are
 searched whole; extra columns pass through untouched.
@@ -22,9 +23,13 @@ ASSIGN = (r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*+[:=]\x20*+[\"'
 ASSIGNED = r"^(?i:password|passwd|secret|token|api_?key)[\"']?\x20*+[:=]\x20*+[\"']?[A-Za-z0-9+/_.=-]{6}"
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
-WEAK_SECRET = r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z0-9+/]{0,39}[0-9])(?=[A-Za-z0-9+/]{0,39}[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])"
+# 20 to 256 characters, padding aside; short ones without a lower-case letter are identifiers.
+WEAK_SECRET = (r"(?<![A-Za-z0-9+/_-])(?!AKIA[A-Z0-9]{16})(?=[A-Za-z+/]*+[0-9])(?=[a-z0-9+/]*+[A-Z])"
+               r"(?=[A-Z0-9+/]*+[a-z]|[A-Z0-9+/]{25})[A-Za-z0-9+/]{20,256}+={0,2}+(?![A-Za-z0-9+/=_-])")
 WEAK_ID = r"(?<![A-Za-z0-9])(?!AKIA)(?=[A-Z]{0,19}[0-9])[A-Z][A-Z0-9]{15,23}(?![A-Za-z0-9])"
 ENDPOINT = r"(?:https?|s3|postgres|postgresql|mysql|mongodb|redis|amqp)://[^\s\"'<>]++"
+#: The beginning of an address up to a place in its host or path, where names stand, not secrets.
+IN_PATH = r"://(?:[^/]*@)?[^:=@]*$"
 
 KINDS = ["assign", "access", "hex", "linked_secret", "linked_id"]
 SCOPE_CHARS = 200
@@ -36,6 +41,17 @@ def near(part: Column, others: Column) -> Column:
                     & (o["end"] >= part["start"] - SCOPE_CHARS))
 
 
+def apart(part: Column, others: Column) -> Column:
+    """Those of ``others`` that share no character with ``part``."""
+    return F.filter(others, lambda o: (o["start"] >= part["end"]) | (o["end"] <= part["start"]))
+
+
+def in_path(part: Column, endpoints: Column) -> Column:
+    """Whether ``part`` begins in the host or path of an address."""
+    return F.exists(endpoints, lambda e: (e["start"] < part["start"]) & (part["start"] < e["end"])
+                    & e["value"].substr(F.lit(1), part["start"] - e["start"]).rlike(IN_PATH))
+
+
 def with_spans(docs: DataFrame, text_col: str = "text", out: str = "secrets") -> DataFrame:
     """``docs`` with a column ``out`` of spans (start, rank, end, kind, value), in text order."""
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -51,8 +67,9 @@ def with_spans(docs: DataFrame, text_col: str = "text", out: str = "secrets") ->
     found = docs.withColumns({f"_part_{k}": v for k, v in parts.items()})
     p = {k: F.col(f"_part_{k}") for k in parts}
     ids = F.concat(p["access"], p["weak_id"])
-    secret = F.filter(p["weak_secret"], lambda s: near(s, ids) | near(s, p["endpoint"]))
-    ident = F.filter(p["weak_id"], lambda s: near(s, p["weak_secret"]))
+    secrets = F.filter(p["weak_secret"], lambda s: ~in_path(s, p["endpoint"]))
+    secret = F.filter(secrets, lambda s: near(s, apart(s, ids)) | near(s, p["endpoint"]))
+    ident = F.filter(p["weak_id"], lambda s: near(s, apart(s, secrets)))
     kinds = [p["assign"], p["access"], p["hex"], secret, ident]
     spans = F.array_sort(F.concat(*(sp.labelled(x, k, i) for i, (k, x) in enumerate(zip(KINDS, kinds)))))
     return found.withColumn(out, spans).drop(*(f"_part_{k}" for k in parts))

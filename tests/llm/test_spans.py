@@ -32,6 +32,13 @@ def test_personal_data(spark, text, expected):
     ("deadbeef" * 3, [("hex", "deadbeef" * 3)]),
     ("key aB3" + "x" * 37, []),
     ("https://store.example.com aB3" + "x" * 37, [("linked_secret", "aB3" + "x" * 37)]),
+    ("AWS_ACCESS_KEY_ID=AKIA" + "Z" * 16 + "\nAWS_SECRET_ACCESS_KEY=aB3/" + "x" * 36,
+     [("access", "AKIA" + "Z" * 16), ("linked_secret", "aB3/" + "x" * 36)]),
+    ("ID=QX7" + "Z" * 17 + " KEY=aB3" + "x" * 27, [("linked_id", "QX7" + "Z" * 17), ("linked_secret", "aB3" + "x" * 27)]),
+    ("https://store.example.com KEY=\"aB3" + "x" * 83 + "==\"", [("linked_secret", "aB3" + "x" * 83 + "==")]),
+    ("postgres://me:aB3" + "x" * 37 + "@db.example.com/x", [("linked_secret", "aB3" + "x" * 37)]),
+    ("https://example.com/docs/Release2019/notes https://example.com/b", []),
+    ("see docs/QX7" + "Z" * 17 + "/page", []),
 ])
 def test_secrets(spark, text, expected):
     assert found(spark, secrets, text, "secrets") == expected
