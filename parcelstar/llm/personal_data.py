@@ -22,6 +22,13 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])"
+IBAN_START = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=(?:\x20?[A-Z0-9]){11})"
+#: Characters in an account number, by country.
+IBAN_SIZES = (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+    "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 "
+    "LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 "
+    "PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30")
 LOCAL_PHONE = r"(?<![0-9+().-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])"
 
 SMALL_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
@@ -52,6 +59,28 @@ def mod97_valid(value: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(turned, F.lit("."), F.lit(0)), F.lit(0), step) == 1
 
 
+def account_numbers(text: Column) -> Column:
+    """Account numbers that pass the check, without the words or numbers after them.
+
+    Every possible beginning is read on its own, up to the end of a word: where the country's size says,
+    or for countries without a known size, at the last end that passes."""
+    def valid(value):
+        country, size = value.substr(1, 2), F.length(F.replace(value, F.lit(" "), F.lit("")))
+        sizes = F.lit(IBAN_SIZES)
+        fits = F.contains(sizes, F.concat(country, size.cast("string"))) | ~F.contains(sizes, country)
+        return (size >= 15) & fits & mod97_valid(value)
+
+    def read(s):
+        # At most 34 characters, a blank before each but the first, and the one that follows.
+        words = F.split(F.regexp_extract(text.substr(s["start"] + 1, F.lit(68)), f"^{IBAN}", 0), " ")
+        ends = F.transform(F.sequence(F.size(words), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(words, 1, n), " "))
+        value = F.get(F.filter(ends, valid), F.lit(0))
+        return F.struct(s["start"].alias("start"), (s["start"] + F.length(value)).alias("end"), value.alias("value"))
+
+    found = F.transform(sp.find(text, IBAN_START, text.rlike(IBAN)), read)
+    return F.filter(found, lambda s: s["value"].isNotNull())
+
+
 def scored(text: Column, found: Column, kind: str, checksum=None) -> Column:
     """The weak candidates that reach ``MIN_SCORE``."""
     def enough(s):
@@ -75,7 +104,7 @@ def with_spans(docs: DataFrame, text_col: str = "text", out: str = "pii") -> Dat
     card = F.filter(sp.find(text, CARD, text.rlike(r"[0-9](?:[\x20-]?[0-9]){11}")),
                     lambda s: n_digits(s).between(12, 19) & F.call_function("luhn_check", digits(s["value"])))
     phone = F.filter(sp.find(text, PHONE, digit & F.contains(text, F.lit("+"))), lambda s: n_digits(s).between(9, 15))
-    iban = scored(text, sp.find(text, IBAN, text.rlike(IBAN)), "iban", mod97_valid)
+    iban = scored(text, account_numbers(text), "iban", mod97_valid)
     local = scored(text, sp.find(text, LOCAL_PHONE, text.rlike(LOCAL_PHONE)), "local_phone")
     found = docs.withColumns({f"_sure_{out}": F.concat(*(
         sp.labelled(x, KINDS[i], i) for i, x in enumerate([email, ip, card, phone])))})

@@ -18,6 +18,10 @@ def found(spark, module, text, out):
     ("é🙂 +1 (555) 010-9999.", [("phone", "+1 (555) 010-9999")]),
     ("IBAN GB82 WEST 1234 5698 7654 32", [("iban", "GB82 WEST 1234 5698 7654 32")]),
     ("IBAN GB83 WEST 1234 5698 7654 32", []),
+    ("DE89 3704 0044 0532 0130 00 BIC COBADEFF", [("iban", "DE89 3704 0044 0532 0130 00")]),
+    ("DE89 3704 0044 0532 0130 00 500 EUR", [("iban", "DE89 3704 0044 0532 0130 00")]),
+    ("REF ES12 DE89370400440532013000 GB82 WEST 1234 5698 7654 32 A", [
+        ("iban", "DE89370400440532013000"), ("iban", "GB82 WEST 1234 5698 7654 32")]),
     ("call 555-010-9999", [("local_phone", "555-010-9999")]), ("part 555-010-9999", []),
 ])
 def test_personal_data(spark, text, expected):
