@@ -5,9 +5,10 @@ membership in small learned word lists speak for a language, learned transitions
 together, and forward-backward gives each word's probabilities. A text's language is the one with the
 largest mean probability over its words, which is also its score.
 
-Training texts carry one label each. They are bounded: about ``per_language`` texts of each language
-and ``max_training`` in all, picked by a hash of the id, from which stretches of words are spliced into
-sequences that switch language, so that transitions can be learned.
+Training texts carry one label each. They are bounded: about ``per_language`` texts of each language, or
+an equal share of ``max_training`` where there are many languages, but at least one. They are picked by a
+hash of the id, and stretches of their words are spliced into sequences that switch language, so that
+transitions can be learned.
 
 Odd input: a null text, or one without a letter, is ``und`` with score 0, as is every text when there
 is nothing to learn from. Texts with a null label are not learned from. Long texts are read whole, in
@@ -19,7 +20,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .crf import Chain, Features, forward_backward, in_rows, train
@@ -122,11 +123,17 @@ def learn(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label
     labelled = stored(named.filter(F.col("_label").isNotNull() & F.col("_body").rlike(r"\p{L}")).select(
         "_label", "_id"), "labelled")
     sizes = labelled.groupBy("_label").count().withColumn("_share", F.lit(1.5 * per_language) / F.col("count"))
+    quota = max(1, max_training // max(1, sizes.count()))
     draw = F.pmod(F.xxhash64("_id"), F.lit(1_000_003)) / 1_000_003
-    picked = labelled.join(sizes, "_label").filter(draw < F.col("_share")).orderBy(draw, "_id").limit(max_training)
-    ids = picked.select("_id").distinct()  # at most max_training rows
+    drawn = labelled.join(sizes, "_label").filter(draw < F.col("_share")).select("_label", "_id").distinct()
+
+    def shared_out(rows, *order):
+        rank = F.row_number().over(Window.partitionBy("_label").orderBy(draw, *order))
+        return rows.withColumn("_rank", rank).filter(F.col("_rank") <= quota).drop("_rank")
+
     rows = named.filter(F.col("_label").isNotNull() & F.col("_body").rlike(r"\p{L}")).join(
-        F.broadcast(ids), "_id", "left_semi").limit(max_training).select("_label", "_body").collect()
+        F.broadcast(shared_out(drawn, "_id")), ["_label", "_id"], "left_semi")
+    rows = shared_out(rows, "_id", "_body").select("_label", "_body").collect()  # an id may have several texts
     return learn_from(sorted((r["_label"], r["_body"]) for r in rows))
 
 

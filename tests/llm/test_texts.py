@@ -79,6 +79,17 @@ def test_words_are_labelled_in_mixed_texts(spark):
     assert got[101]["lang_pred"] == got[102]["lang_pred"] == "und" != got[103]["lang_pred"]
 
 
+def test_rare_languages_are_learned_beside_many_frequent_ones(spark):
+    names = [f"l{i}" for i in range(8)]
+    rows = [(n, f"{n[0] * 3}{chr(97 + i) * 4} {chr(97 + i) * 6} {chr(97 + i) * 5}") for i, n in enumerate(names)]
+    docs = [(k, text, n) for n, text in rows for k in range(400 if n != "l7" else 4)]
+    docs = spark.createDataFrame([(i, text, n) for i, (_, text, n) in enumerate(docs)], "doc_id int, text string, lang string")
+    model = language.learn(docs, per_language=20, max_training=40)
+    assert model[0].labels == names
+    got = language.identify(docs, model, ["doc_id", "lang"])
+    assert got.filter("lang_pred <> lang").count() == 0
+
+
 def test_no_labels_no_language(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id int, text string, lang string")
     assert language.identify(docs, language.learn(docs), ["doc_id"]).first()["lang_pred"] == "und"
