@@ -67,7 +67,19 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    keep: str = "smallest") -> DataFrame:
-    """The documents that stay, all columns unchanged."""
-    dropped = equal_texts(docs, id_col, text_col, keep).filter(~F.col("kept")).select(
-        F.col(id_col).alias("_dropped"))
-    return docs.join(dropped.hint("merge"), docs[id_col] == dropped["_dropped"], "left_anti")
+    """The documents that stay, all columns unchanged; a document in several rows stays in one of them."""
+    pair = equal_texts(docs, id_col, text_col, keep).filter("group_size > 1").groupBy(
+        F.col(id_col).alias("_copy_id"), F.col("text_sha256").alias("_copy_digest"))
+    copies = stored(pair.agg(F.max("kept").alias("_stays"), F.count("*").alias("_rows")).filter(
+        "not _stays or _rows > 1"), "copies")
+    keyed = docs.withColumn("_digest_of_text", F.sha2(normalised(F.col(text_col)), 256))
+
+    def matched(pairs, how):
+        return keyed.join(pairs.hint("merge"), keyed[id_col].eqNullSafe(pairs["_copy_id"])
+                          & (keyed["_digest_of_text"] == pairs["_copy_digest"]), how)
+
+    single = matched(copies, "left_anti").select(*docs.columns)
+    repeated = copies.filter("_stays")
+    if repeated.isEmpty():
+        return single
+    return single.union(matched(repeated, "left_semi").dropDuplicates([id_col, "_digest_of_text"]).select(*docs.columns))

@@ -32,6 +32,12 @@ def test_without_copies_keeps_columns_and_handles_no_rows(spark):
     assert digest_merge.without_copies(frame(spark, [(1, "a")]).filter("doc_id > 5")).count() == 0
 
 
+def test_copies_are_told_by_id_and_text(spark):
+    rows = [(1, "a"), (None, "A"), (2, "b"), (2, "b"), (3, "b"), (3, "c"), (None, "d"), (None, "d"), (None, "e")]
+    kept = digest_merge.without_copies(frame(spark, rows)).collect()
+    assert sorted((r["text"].lower(), r["doc_id"]) for r in kept) == [("a", 1), ("b", 2), ("c", 3), ("d", None), ("e", None)]
+
+
 def plain_components(rows, words, percent):
     sets = []
     for _, text in rows:
