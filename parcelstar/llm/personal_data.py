@@ -4,7 +4,8 @@ Kinds that a pattern and a validator settle on their own are always reported: e-
 addresses (parts up to 255), payment cards (12 to 19 digits, Luhn) and international phone numbers
 (9 to 15 digits). Weaker kinds start from a score of their own, gain from a passed checksum and from
 words such as "account" or "call" nearby, and are reported from ``MIN_SCORE``: bank account numbers
-(IBAN, mod 97) and national phone numbers. A weak kind never overlaps a sure one.
+(IBAN, mod 97) and national phone numbers. A national phone number never overlaps a sure kind; an account
+number may, as its digits can look like a card's.
 
 Only SQL functions are used. Odd input: a null text has no spans; empty and very long texts are
 searched whole; extra columns pass through untouched.
@@ -109,9 +110,9 @@ def with_spans(docs: DataFrame, text_col: str = "text", out: str = "pii") -> Dat
     found = docs.withColumns({f"_sure_{out}": F.concat(*(
         sp.labelled(x, KINDS[i], i) for i, x in enumerate([email, ip, card, phone])))})
     sure = F.col(f"_sure_{out}")
-    weak = F.filter(F.concat(sp.labelled(iban, "iban", 4), sp.labelled(local, "local_phone", 5)), lambda s: ~F.exists(
+    local = F.filter(sp.labelled(local, "local_phone", 5), lambda s: ~F.exists(
         sure, lambda o: (o["start"] < s["end"]) & (s["start"] < o["end"])))
-    return found.withColumn(out, F.array_sort(F.concat(sure, weak))).drop(f"_sure_{out}")
+    return found.withColumn(out, F.array_sort(F.concat(sure, sp.labelled(iban, "iban", 4), local))).drop(f"_sure_{out}")
 
 
 def redacted(docs: DataFrame, text_col: str = "text") -> DataFrame:

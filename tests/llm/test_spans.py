@@ -20,6 +20,7 @@ def found(spark, module, text, out):
     ("IBAN GB83 WEST 1234 5698 7654 32", []),
     ("DE89 3704 0044 0532 0130 00 BIC COBADEFF", [("iban", "DE89 3704 0044 0532 0130 00")]),
     ("DE89 3704 0044 0532 0130 00 500 EUR", [("iban", "DE89 3704 0044 0532 0130 00")]),
+    ("GB39 WEST 12345698765430", [("iban", "GB39 WEST 12345698765430"), ("card", "12345698765430")]),
     ("REF ES12 DE89370400440532013000 GB82 WEST 1234 5698 7654 32 A", [
         ("iban", "DE89370400440532013000"), ("iban", "GB82 WEST 1234 5698 7654 32")]),
     ("call 555-010-9999", [("local_phone", "555-010-9999")]), ("part 555-010-9999", []),
@@ -62,6 +63,11 @@ def test_redaction_joins_overlapping_spans_and_keeps_columns(spark):
     assert [r["text"] for r in got.orderBy("doc_id").collect()] == ["mail <EMAIL> or +1 <IP> 55 now", None]
 
 
+def test_redaction_covers_account_numbers_that_look_like_cards(spark):
+    docs = spark.createDataFrame([("to GB39 WEST 12345698765430 now",)], "text string")
+    assert personal_data.redacted(docs).first()["text"] == "to <IBAN> now"
+
+
 def test_spans_are_written_in_order(spark):
     docs = personal_data.with_spans(spark.createDataFrame([("1.2.3.4 a@b.c",)], "text string"))
     assert docs.select(spans.written(docs["pii"])).first()[0] == "ip:0:7,email:8:13"
