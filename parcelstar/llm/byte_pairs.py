@@ -17,7 +17,6 @@ from __future__ import annotations
 import sys
 import unicodedata
 from base64 import b64decode
-from functools import cache
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -137,11 +136,10 @@ class Splitter:
 class Codec:
     """Encodes and decodes with the ranks of a vocabulary file: lines of a base64 token and its id.
 
-    It is made once and sent along with tasks; its size is that of the vocabulary. Tasks that run one
-    after another in a process share one codec, with what it has learned about pieces."""
+    It is made once and sent along with tasks; its size is that of the vocabulary. What it learns about
+    pieces stays within a task and goes when the task ends."""
 
     def __init__(self, ranks: bytes, keep: int = 500_000):
-        self.digest = sha256(ranks).digest()
         pairs = [line.split() for line in ranks.splitlines() if line]
         self.ids = {b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ids.items()}
@@ -152,8 +150,8 @@ class Codec:
         self.pairs = np.array(sorted(halves))
         self.merged = np.array([halves[pair] for pair in self.pairs.tolist()])
 
-    def __reduce__(self):
-        return shared_codec, (self.digest, {**self.__dict__, "known": {}})
+    def __getstate__(self):
+        return {**self.__dict__, "known": {}}
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id that each pair of tokens merges to, NEVER for none."""
@@ -254,18 +252,6 @@ class Codec:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-#: Codecs that came with tasks to this process, by the digest of their vocabulary.
-SHARED: dict[bytes, Codec] = {}
-
-
-def shared_codec(digest: bytes, state: dict) -> Codec:
-    """The codec of that vocabulary in this process, made from ``state`` if there is none."""
-    if digest not in SHARED:
-        SHARED[digest] = codec = Codec.__new__(Codec)
-        codec.__dict__.update(state)
-    return SHARED[digest]
-
-
 class Counter:
     """Counts tokens without making a string of every piece.
 
@@ -332,12 +318,6 @@ class Counter:
         return np.diff(before[np.searchsorted(cuts, np.concatenate([[0], ends]))])
 
 
-@cache
-def counter(codec: Codec) -> Counter:
-    """The counter of this codec, kept for later tasks in the process."""
-    return Counter(codec)
-
-
 def read_codec(path: str) -> Codec:
     with open(path, "rb") as file:
         return Codec(file.read())
@@ -352,7 +332,7 @@ def encode(docs: DataFrame, codec: Codec, carry: list[str], text_col: str = "tex
 def token_counts(docs: DataFrame, codec: Codec, carry: list[str], text_col: str = "text") -> DataFrame:
     """The columns ``carry`` with ``n_tokens``."""
     def setup():
-        count = counter(codec)
+        count = Counter(codec)
         return lambda texts: [count(texts)]
 
     return map_texts(docs, carry, text_col, "n_tokens long", setup)
