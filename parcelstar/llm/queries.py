@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (byte_pairs, digest_merge, host_rules, language, ngram_join, packing, page_text, personal_data,
-               preference, secrets, spans)
+               preference, repeated_lines, resampling, secrets, source_terms, spans)
 from .tables import read_table, stored
 
 
@@ -94,3 +94,19 @@ def packed(spark: SparkSession, folder: str) -> DataFrame:
     """Batches of documents of similar length in tokens."""
     lengths = byte_pairs.token_counts(read_table(spark, folder, "documents"), vocabulary(), ["doc_id"])
     return packing.pack(stored(lengths, "token_counts"), "n_tokens")
+
+
+def drawn_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Five percent of the documents, drawn to resemble the benchmark texts."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def fewer_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the lines that ten or more documents share."""
+    found = repeated_lines.without_shared_lines(read_table(spark, folder, "documents"), ["doc_id"])
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sources of a language differ most, and by which terms each stands out."""
+    return source_terms.divergence(read_table(spark, folder, "documents"))

@@ -46,3 +46,25 @@ def map_texts(docs: DataFrame, carry: list[str], text_col: str, made: str,
 
     ddl = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), made])
     return rows.mapInArrow(run, ddl)
+
+
+def flat_map_texts(docs: DataFrame, columns: list[str], text_col: str, made: str,
+                   setup: Callable[[], Callable[[Iterator[list[list]]], Iterator[list]]]) -> DataFrame:
+    """Rows of the schema ``made``, any number for any number of texts. ``setup`` runs once per task and
+    returns a function from the task's groups of texts to groups of rows. A group of texts has a list of
+    values for each of ``columns`` and then the texts (empty for null), a group of rows a sequence of
+    values for each column of ``made``."""
+    names = [x.split()[0] for x in made.split(", ")]
+    rows = docs.select(*columns, F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list]]:
+        for batch in batches:
+            for start, end in grouped(batch.column(batch.num_columns - 1)):
+                yield [c.slice(start, end - start).to_pylist() for c in batch.columns]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in setup()(groups(batches)):
+            if len(found[0]):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], names)
+
+    return rows.mapInArrow(run, made)
