@@ -1,10 +1,13 @@
 """How the vocabulary of each source differs from that of its language and of the other sources.
 
 Documents are taken in blocks of some megabytes. A task counts the chunks between white space in each document
-of a block and numbers the block's distinct chunks. Every chunk that occurs anywhere is cut into terms once. The
-terms then return to the blocks that hold the chunk, one row per block and not per document, and each block adds up
-occurrences and documents per language, source and term. A word in all documents is a few rows per
-block, so that no task gets all of it.
+of a block and numbers the block's distinct chunks. The distinct chunks of all blocks are dealt out by a checksum,
+so that each one that occurs anywhere is cut into terms once. The terms then return to the blocks that hold the
+chunk, where occurrences and documents are counted per language, source and term. These counts are dealt out by
+term and added up. A word in all documents is one entry per block on each of these ways, so that no task gets all of it.
+
+Chunks and terms hold no blanks and travel as long strings joined by them, numbers as compressed arrays; a row per
+word would cost several times as much.
 
 Shares are whole billionths, smoothed by two occurrences a term, and the divergence of two shares is their squared
 difference over their sum. All of it is computed in whole numbers.
@@ -17,90 +20,196 @@ Other columns are ignored.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from itertools import count
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .digest_merge import normalised
 from .tables import stored
 from .texts import flat_map_texts
 
-#: ASCII letters (lower-cased before) and all characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: What lies between terms once A-Z are lower-cased: all of ASCII but letters.
+BETWEEN = r"[\x00-\x60\x7B-\x7F]+"
 UNIT = 1_000_000_000
+#: Text in a block. The larger blocks are, the fewer times a chunk travels to and fro.
+BLOCK_BYTES = 32 << 20
+CHUNKS_A_PART = 250_000
 CELLS_A_GROUP = 2_000_000
 TERMS_AT_ONCE = 4096
 
-BLOCK = ("langs array<string>, sources array<string>, chunks array<string>, docs array<int>, numbers array<int>, "
-         "times array<int>")
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers below 2^31 as their compressed differences."""
+    return pa.compress(np.diff(numbers, prepend=0).astype(np.int32).tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    return np.cumsum(np.frombuffer(pa.decompress(data, 4 * n, "zstd"), np.int32), dtype=np.int64)
+
+
+class Block:
+    """Documents whose chunks are counted together."""
+
+    def __init__(self):
+        self.names, self.found, self.n_bytes = [], [], 0
+        self.chunks = defaultdict(count().__next__)
+
+    def add(self, lang: str, source: str, text: str) -> None:
+        words = text.encode("utf-8", "surrogatepass").split()
+        numbers = np.fromiter(map(self.chunks.__getitem__, words), np.int32, len(words))
+        self.names.append((lang, source))
+        self.found.append(np.unique(numbers, return_counts=True))
+        self.n_bytes += len(text)
+
+    def row(self) -> list:
+        langs, sources = zip(*self.names)
+        numbers, times = map(np.concatenate, zip(*self.found))
+        sizes = [len(x) for x, _ in self.found]
+        chunks = b" ".join(self.chunks).decode("utf-8", "surrogatepass")
+        return [[x] for x in (langs, sources, sizes, packed(numbers), packed(times), chunks, len(self.chunks))]
 
 
 def chunk_blocks(docs: DataFrame, lang_col: str, source_col: str, text_col: str) -> DataFrame:
-    """One row per block: languages and sources of its documents, its distinct chunks, and how many
-    ``times`` the chunk with a number is in a document, for all pairs that occur."""
+    """One row per block: languages and sources of its documents, how many distinct chunks (``sizes``) each
+    holds, which (``numbers``), and how many ``times``; then all ``n_chunks`` distinct chunks of the block."""
     def setup():
         def blocks(groups):
+            block = Block()
             for langs, sources, texts in groups:
-                numbers = defaultdict(count().__next__)
-                words = [text.encode("utf-8", "surrogatepass").split() for text in texts]
-                found = np.fromiter((numbers[w] for ws in words for w in ws), np.int64)
-                doc = np.repeat(np.arange(len(words)), [*map(len, words)])
-                pairs, times = np.unique(doc * len(numbers) + found, return_counts=True)
-                doc, found = np.divmod(pairs, max(len(numbers), 1))
-                chunks = [chunk.decode("utf-8", "surrogatepass") for chunk in numbers]
-                yield [[langs], [sources], pa.array([chunks], pa.list_(pa.string())),
-                       *([x.astype(np.int32)] for x in (doc, found, times))]
+                for row in zip(langs, sources, texts):
+                    block.add(*row)
+                if block.n_bytes >= BLOCK_BYTES:
+                    yield block.row()
+                    block = Block()
+            if block.names:
+                yield block.row()
 
         return blocks
 
     named = docs.select(F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
                         F.coalesce(F.col(source_col), F.lit("")).alias("source"), F.col(text_col).alias("body"))
-    return flat_map_texts(named, ["lang", "source"], "body", BLOCK, setup)
+    return flat_map_texts(named, ["lang", "source"], "body", (
+        "langs array<string>, sources array<string>, sizes array<long>, numbers binary, times binary, chunks string, "
+        "n_chunks long"), setup)
+
+
+def dealt(words: list[str], n_parts: int) -> Iterator[tuple[int, np.ndarray, str]]:
+    """Each part's number, the places of its words, and these words, joined by blanks."""
+    part = np.fromiter((crc32(word.encode("utf-8", "surrogatepass")) % n_parts for word in words), np.int64, len(words))
+    order = np.argsort(part, kind="stable")
+    starts = np.flatnonzero(np.diff(part[order], prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(words)]):
+        here = order[start:end]
+        yield int(part[here[0]]), here, " ".join([words[i] for i in here.tolist()])
 
 
-def block_counts(block: pa.Table, chunk_terms: pa.Table) -> pa.Table:
-    """Occurrences and documents per language, source and term in one block."""
-    def values(name):
-        return block[name].combine_chunks().flatten()
+def dealt_chunks(blocks: DataFrame, n_parts: int) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for home, chunks in zip(*(column.to_pylist() for column in batch.columns)):
+                rows = [(home, part, packed(at), len(at), words) for part, at, words in dealt(chunks.split(" "), n_parts)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["home", "part", "numbers", "n", "words"])
 
-    number = chunk_terms["number"].to_numpy()
+    return blocks.filter("n_chunks > 0").select("block", "chunks").mapInArrow(
+        run, "home long, part long, numbers binary, n long, words string")
+
+
+def cut(pieces: pa.Table) -> pa.Table:
+    """The same pieces with the terms of each chunk, joined by blanks, on a line of its own."""
+    chunks = pa.array([chunk for words in pieces["words"].to_pylist() for chunk in words.split(" ")]).dictionary_encode()
+    terms = pc.utf8_trim(pc.replace_substring_regex(pc.ascii_lower(chunks.dictionary), BETWEEN, " "), " ")
+    found = terms.take(chunks.indices).to_pylist()
+    ends = np.cumsum(pieces["n"].to_numpy()).tolist()
+    lines = ["\n".join(found[a:b]) for a, b in zip([0, *ends], ends)]
+    return pieces.select(["home", "numbers", "n"]).append_column("terms", pa.array(lines, pa.string()))
+
+
+def block_counts(block: pa.Table, pieces: pa.Table, n_parts: int) -> pa.Table:
+    """Occurrences and documents per language, source and term in one block, dealt out by term."""
+    block = {name: block[name][0].as_py() for name in block.column_names}
+    numbers = [unpacked(data, n) for data, n in zip(pieces["numbers"].to_pylist(), pieces["n"].to_pylist())]
+    lists = pc.split_pattern(pa.array([x for lines in pieces["terms"].to_pylist() for x in lines.split("\n")], pa.string()), " ")
+    number = np.repeat(np.concatenate([*numbers, np.zeros(0, np.int64)]), pc.list_value_length(lists).to_numpy())
+    terms = lists.flatten().dictionary_encode()
     order = np.argsort(number, kind="stable")
-    terms = chunk_terms["term"].combine_chunks().dictionary_encode()
     number, term = number[order], terms.indices.to_numpy()[order].astype(np.int64)
-    doc, chunk, times = (values(name).to_numpy() for name in ("docs", "numbers", "times"))
+    doc = np.repeat(np.arange(len(block["sizes"])), block["sizes"])
+    chunk, times = (unpacked(block[name], len(doc)) for name in ("numbers", "times"))
     # A chunk holds any number of terms: repeat each pair of document and chunk for each of them.
     first = np.searchsorted(number, chunk)
     size = np.searchsorted(number, chunk, side="right") - first
     pair = np.repeat(np.arange(len(chunk)), size)
     term = term[np.arange(len(pair)) + np.repeat(first - np.cumsum(size) + size, size)]
-    named = list(zip(values("langs").to_pylist(), values("sources").to_pylist()))
+    named = list(zip(block["langs"], block["sources"]))
     groups = {name: i for i, name in enumerate(dict.fromkeys(named))}
     group = np.array([groups[name] for name in named], np.int64)[doc[pair]]
-    n = max(len(terms.dictionary), 1)
-    cells, cell = np.unique(group * n + term, return_inverse=True)
-    _, once = np.unique(doc[pair] * np.int64(n) + term, return_index=True)
-    names = list(groups)
-    at = (cells // n).tolist()
+    # Cells are in order of terms, so that each term is written once with its number of cells.
+    cells, cell = np.unique(term * len(groups) + group, return_inverse=True)
+    _, once = np.unique(doc[pair] * len(terms.dictionary) + term, return_index=True)
+    n = np.bincount(cell, times[pair], len(cells)).astype(np.int64)
+    n_docs = np.bincount(cell[once], minlength=len(cells))
+    term, group = np.divmod(cells, len(groups))
+    ends = np.searchsorted(term, np.arange(len(terms.dictionary) + 1))
+    rows = []
+    for part, at, words in dealt(terms.dictionary.to_pylist(), n_parts):
+        sizes = ends[at + 1] - ends[at]
+        here = np.arange(sizes.sum()) + np.repeat(ends[at] - np.cumsum(sizes) + sizes, sizes)
+        rows.append((part, *map(list, zip(*groups)), words, packed(sizes), len(at), len(here), *(packed(x[here]) for x in (group, n, n_docs))))
+    return pa.table([pa.array(x, kind) for x, kind in zip(zip(*rows) if rows else [[]] * len(COUNTS), COUNTS.values())], [*COUNTS])
+
+
+TEXTS = pa.list_(pa.string())
+COUNTS = {"part": pa.int64(), "langs": TEXTS, "sources": TEXTS, "terms": pa.string(), "sizes": pa.binary(), "n_terms": pa.int64(),
+          "n_cells": pa.int64(), "groups": pa.binary(), "n": pa.binary(), "n_docs": pa.binary()}
+
+
+def added_up(rows: pa.Table, min_docs: int) -> pa.Table:
+    """Occurrences per language, source and term over all blocks, for terms in enough documents of the language."""
+    groups, langs = defaultdict(count().__next__), defaultdict(count().__next__)
+    words, group, n, n_docs, sizes = [], [], [], [], []
+    for row in rows.to_pylist():
+        words += row["terms"].split(" ")
+        sizes.append(unpacked(row["sizes"], row["n_terms"]))
+        known = np.array([groups[name] for name in zip(row["langs"], row["sources"])])
+        group.append(known[unpacked(row["groups"], row["n_cells"])])
+        n.append(unpacked(row["n"], row["n_cells"]))
+        n_docs.append(unpacked(row["n_docs"], row["n_cells"]))
+    group, n, n_docs, sizes = map(np.concatenate, (group, n, n_docs, sizes))
+    terms = pa.array(words, pa.string()).dictionary_encode()
+    term = np.repeat(terms.indices.to_numpy().astype(np.int64), sizes)
+    lang = np.array([langs[name] for name, _ in groups])
+    cells, cell = np.unique(term * len(groups) + group, return_inverse=True)
+    n = np.bincount(cell, n).astype(np.int64)
+    n_docs = np.bincount(cell, n_docs).astype(np.int64)
+    term, group = np.divmod(cells, len(groups))
+    _, first, in_lang = np.unique(term * len(langs) + lang[group], return_index=True, return_inverse=True)
+    kept = np.flatnonzero((np.bincount(in_lang, n_docs) >= min_docs)[in_lang] & (terms.dictionary.take(pa.array(term)).to_numpy(False) != ""))
+    heads = np.zeros(len(cells), np.int64)
+    heads[first] = 1
+    names = [*groups]
+    at = group[kept].tolist()
     return pa.table({
-        "lang": pa.array([names[i][0] for i in at], pa.string()),
-        "source": pa.array([names[i][1] for i in at], pa.string()),
-        "term": terms.dictionary.take(pa.array(cells % n)),
-        "n": np.bincount(cell, times[pair], len(cells)).astype(np.int64),
-        "n_docs": np.bincount(cell[once], minlength=len(cells))})
-
-
-def term_counts(blocks: DataFrame) -> DataFrame:
-    """Occurrences ``n`` and documents ``n_docs`` per language, source and term, of stored blocks."""
-    held = blocks.select(F.col("block").alias("home"), F.posexplode("chunks").alias("number", "chunk"))
-    terms = F.regexp_extract_all(normalised(F.col("chunk")), F.lit(TERM), F.lit(0))
-    cut = held.select("chunk").distinct().select("chunk", terms.alias("terms")).filter(F.size("terms") > 0)
-    returned = held.join(cut, "chunk").select("home", "number", F.explode("terms").alias("term"))
+        "lang": pa.array([names[i][0] for i in at], pa.string()), "source": pa.array([names[i][1] for i in at], pa.string()),
+        "term": terms.dictionary.take(pa.array(term[kept])), "n": n[kept],
+        "lang_n": np.bincount(in_lang, n).astype(np.int64)[in_lang[kept]], "head": heads[kept]})
+
+
+def kept_terms(blocks: DataFrame, min_docs: int) -> DataFrame:
+    """Per language, source and term: occurrences ``n`` there and ``lang_n`` in the language. ``head`` is 1 in one row of each
+    language and term. ``blocks`` must be stored."""
+    n_parts = -(-(blocks.agg(F.sum("n_chunks")).first()[0] or 0) // CHUNKS_A_PART) or 1
+    returned = dealt_chunks(blocks, n_parts).groupBy("part").applyInArrow(cut, "home long, numbers binary, n long, terms string")
     counted = blocks.drop("chunks").groupBy("block").cogroup(returned.groupBy("home")).applyInArrow(
-        block_counts, "lang string, source string, term string, n long, n_docs long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
+        lambda block, pieces: block_counts(block, pieces, n_parts),
+        "part long, langs array<string>, sources array<string>, terms string, sizes binary, n_terms long, n_cells long, "
+        "groups binary, n binary, n_docs binary")
+    return counted.groupBy("part").applyInArrow(
+        lambda rows: added_up(rows, min_docs), "lang string, source string, term string, n long, lang_n long, head long")
 
 
 def share(n: Column, total: Column, vocabulary: Column) -> Column:
@@ -144,12 +253,9 @@ def divergence(docs: DataFrame, min_docs: int = 10, top_terms: int = 10, lang_co
     ``min_docs`` documents of a language don't count."""
     blocks = chunk_blocks(docs, lang_col, source_col, text_col).withColumn("block", F.monotonically_increasing_id())
     blocks = stored(blocks, "chunk_blocks")
-    counts = stored(term_counts(blocks), "term_counts")
-    terms = counts.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("n_docs").alias("lang_docs"))
-    terms = stored(terms.filter(F.col("lang_docs") >= min_docs).drop("lang_docs"), "kept_terms")
-    kept = stored(counts.drop("n_docs").join(terms, ["lang", "term"]), "kept_counts")
+    kept = stored(kept_terms(blocks, min_docs), "kept_terms")
 
-    langs = terms.groupBy("lang").agg(F.count("*").alias("vocabulary"), F.sum("lang_n").alias("lang_total"))
+    langs = kept.groupBy("lang").agg(F.sum("head").alias("vocabulary"), F.sum("n").alias("lang_total"))
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     named = blocks.select(F.explode(F.arrays_zip("langs", "sources")).alias("s")).select("s.langs", "s.sources")
     sources = named.distinct().toDF("lang", "source").join(totals, ["lang", "source"], "left")
