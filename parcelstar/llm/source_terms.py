@@ -39,7 +39,7 @@ UNIT = 1_000_000_000
 #: Text in a block. The larger blocks are, the fewer times a chunk travels to and fro.
 BLOCK_BYTES = 32 << 20
 CHUNKS_A_PART = 250_000
-CELLS_A_GROUP = 2_000_000
+CELLS_A_GROUP = 250_000
 TERMS_AT_ONCE = 4096
 
 
