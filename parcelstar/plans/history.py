@@ -10,14 +10,12 @@ from pyspark.sql import functions as F
 
 from ..functions.text import concat_label
 from ..operators.history import scd2_merge, upsert_dimension
-from ..operators.keys import sequential_key
+from ..operators.keys import DEFAULT_BUCKET_BITS
+from ..operators.periods import valid_at_each
 from ..operators.sequences import previous_in_sequence, running_max_in_sequence, running_sum_in_sequence
 from ..session import stored
 from ..sources.store import TableStore
-from .warehouse import NO_VEHICLE
-
-#: Room for the versions of one member in an order over all versions.
-VERSION_BITS = 20
+from .warehouse import NO_VEHICLE, UNASSIGNED_KEY, Tables
 
 #: Type-2 tracked attributes of each changing dimension. Other tables are referred to by their own ids:
 #: surrogate keys may change in a full refresh.
@@ -72,10 +70,13 @@ def value_periods(now: DataFrame, past: DataFrame, entity: str, tracked: list[st
 
 def _numbered(versions: DataFrame, entity: str, key: str) -> DataFrame:
     """Versions with ``key`` = 1..N by entity, then time, and ``is_current``."""
+    versions = stored(versions, "versions")
+    counts = versions.groupBy(entity).agg(F.count("*").alias("_n"))
+    ends = running_sum_in_sequence(counts, [], [F.shiftright(entity, DEFAULT_BUCKET_BITS)], [F.col(entity)], "_n", "_end")
     at = F.row_number().over(Window.partitionBy(entity).orderBy("valid_from"))
-    ordered = versions.withColumn("_order", F.shiftleft(entity, VERSION_BITS) + at)
-    keyed = sequential_key(stored(ordered, "versions"), "_order", key, bucket_bits=VERSION_BITS + 6)
-    return keyed.withColumn("is_current", F.col("valid_to").isNull()).drop("_order")
+    keyed = versions.withColumn("_at", at).join(ends, entity)
+    return keyed.select((F.col("_end") - F.col("_n") + F.col("_at")).alias(key), *versions.columns,
+                        F.col("valid_to").isNull().alias("is_current"))
 
 
 def site_versions(sites: DataFrame, site_history: DataFrame) -> DataFrame:
@@ -150,6 +151,20 @@ def clients_at(companies: DataFrame, company_history: DataFrame, instant: dt.dat
     return client_rows(periods.join(later, "company_id", "left_anti").select("company_id", "v.name", "v.sector"))
 
 
+def fact_as_of(fact: DataFrame, src: Tables, clients: DataFrame, sites: DataFrame, couriers: DataFrame) -> DataFrame:
+    """One row per state change with what was valid at its time: the client's name and industry, and the keys of the site's and the
+    courier's version. ``clients`` are periods of :func:`value_periods`; all three histories should be stored."""
+    users = src["app_users"].select("user_id", F.col("site_id").alias("origin_site_id"))
+    parties = src["services"].select("service_id", "company_id", "courier_id", "user_id").join(users, "user_id", "left")
+    rows = fact.select("state_change_key", "service_id", "state_ts").join(parties.drop("user_id"), "service_id", "left")
+    rows = valid_at_each(rows, clients, "company_id", "state_ts", {"v": "_client"})
+    rows = valid_at_each(rows, sites, "site_id", "state_ts", {"site_key": "origin_site_key"}, of="origin_site_id")
+    rows = valid_at_each(rows, couriers, "courier_id", "state_ts", {"courier_key": "courier_key"})
+    return rows.select("state_change_key", "service_id", "state_ts", F.col("_client.name").alias("client_name"),
+                       F.col("_client.sector").alias("industry"), "origin_site_key",
+                       F.coalesce("courier_key", F.lit(UNASSIGNED_KEY)).cast("long").alias("courier_key"))
+
+
 def merged_history(histories: dict[str, DataFrame]) -> DataFrame:
     """The stored histories of all changing dimensions in one table, one row per version."""
     labels = {"dim_client": "client", "dim_site": "site", "dim_courier": "courier"}
@@ -168,12 +183,23 @@ def merged_history(histories: dict[str, DataFrame]) -> DataFrame:
 def apply_snapshot(spark: SparkSession, root: str, name: str, snapshot: DataFrame,
                    as_of: dt.datetime) -> DataFrame:
     """Apply a snapshot of dimension ``name`` to its type-2 history under ``root/name`` and store
-    the new history version; returns it."""
+    the new history version; returns it.
+
+    The instants of all loads are stored with the history. A load that is already in it changes nothing, whichever
+    one it is; a new load must be later than all others."""
     natural, key, tracked = TRACKED[name]
     store = TableStore(spark, os.path.join(root, name))
-    history = store.read("history") if store.current_version() else None
+    history, loads = None, []
+    if store.current_version():
+        history = store.read("history")
+        loads = [r["as_of"] for r in store.read("loads").collect()]
+        if as_of in loads:
+            return history
+        if as_of < max(loads):
+            raise ValueError(f"{name} has later loads than {as_of}")
     merged = scd2_merge(history, snapshot, natural, tracked, key, as_of)
     version = store.new_version()
     store.write(version, "history", merged)
+    store.write(version, "loads", spark.createDataFrame([(t,) for t in [*loads, as_of]], "as_of timestamp_ntz"))
     store.publish(version)
     return store.read("history")

@@ -6,13 +6,15 @@ calls; the logic lives in the builder and report modules.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import read_sources
 from . import reports
 from . import warehouse as wh
-from . import etl, history, incidents, model, quality, staging
+from . import etl, history, incidents, model, process, quality, segments, staging
 from ..streaming import jobs as stream_jobs
 from ..session import new_work_dir, stored
 from .materialize import exact_time_fact_for, warehouse_for, warehouse_root_for
@@ -85,160 +87,59 @@ def latest_incident_per_service(spark: SparkSession, source_dir: str) -> DataFra
 
 # ---------------------------------------------------------------- reports
 
-def services_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.services_by_month(warehouse_for(spark, source_dir))
-
-
-def requests_by_weekday(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.requests_by_weekday(warehouse_for(spark, source_dir))
-
-
-def requests_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.requests_by_hour(warehouse_for(spark, source_dir))
-
-
-def services_by_client_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.services_by_client_month(warehouse_for(spark, source_dir))
-
-
-def client_month_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.client_month_matrix(warehouse_for(spark, source_dir))
-
-
-def client_month_density(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.client_month_density(warehouse_for(spark, source_dir))
-
-
-def top_couriers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_couriers(warehouse_for(spark, source_dir))
-
-
-def top_sites(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_sites(warehouse_for(spark, source_dir))
-
-
-def average_delivery_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.average_delivery_time(warehouse_for(spark, source_dir))
-
-
-def phase_delays(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.phase_delays(warehouse_for(spark, source_dir))
-
-
-def incident_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.incident_frequency(warehouse_for(spark, source_dir))
-
-
-def client_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.client_coverage(warehouse_for(spark, source_dir))
-
-
-def top_sites_per_client(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_sites_per_client(warehouse_for(spark, source_dir))
-
-
-def busy_couriers_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.busy_couriers_by_hour(warehouse_for(spark, source_dir))
-
-
-def accumulating_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.accumulating_snapshot(warehouse_for(spark, source_dir))
-
-
-def top_routes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_routes(warehouse_for(spark, source_dir))
-
-
-def requests_by_weekday_hour(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.requests_by_weekday_hour(warehouse_for(spark, source_dir))
-
-
-def requests_by_day_part(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.requests_by_day_part(warehouse_for(spark, source_dir))
-
-
-def top_couriers_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_couriers_per_month(warehouse_for(spark, source_dir))
-
-
-def monthly_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_kpis(warehouse_for(spark, source_dir))
-
-
-def client_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.client_scorecard(warehouse_for(spark, source_dir))
-
-
-def courier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.courier_scorecard(warehouse_for(spark, source_dir))
-
-
-def courier_daily_workload(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.courier_daily_workload(warehouse_for(spark, source_dir))
-
-
-def demand_by_destination_city_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.demand_by_destination_city_month(warehouse_for(spark, source_dir))
-
-
-def site_activity_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.site_activity_by_month(warehouse_for(spark, source_dir))
-
-
-def client_monthly_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.client_monthly_cohorts(warehouse_for(spark, source_dir))
-
-
-def current_service_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.current_service_status(warehouse_for(spark, source_dir))
-
-
-def stuck_services(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.stuck_services(warehouse_for(spark, source_dir))
-
-
-def state_sequence_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.state_sequence_anomalies(warehouse_for(spark, source_dir))
+def over_warehouse(report: Callable[[dict[str, DataFrame]], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that answers ``report`` over the warehouse of a source folder."""
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return report(warehouse_for(spark, source_dir))
+
+    job.__name__, job.__doc__ = report.__name__, report.__doc__
+    return job
+
+
+services_by_month = over_warehouse(reports.services_by_month)
+requests_by_weekday = over_warehouse(reports.requests_by_weekday)
+requests_by_hour = over_warehouse(reports.requests_by_hour)
+services_by_client_month = over_warehouse(reports.services_by_client_month)
+client_month_matrix = over_warehouse(reports.client_month_matrix)
+client_month_density = over_warehouse(reports.client_month_density)
+top_couriers = over_warehouse(reports.top_couriers)
+top_sites = over_warehouse(reports.top_sites)
+average_delivery_time = over_warehouse(reports.average_delivery_time)
+phase_delays = over_warehouse(reports.phase_delays)
+incident_frequency = over_warehouse(reports.incident_frequency)
+client_coverage = over_warehouse(reports.client_coverage)
+top_sites_per_client = over_warehouse(reports.top_sites_per_client)
+busy_couriers_by_hour = over_warehouse(reports.busy_couriers_by_hour)
+accumulating_snapshot = over_warehouse(reports.accumulating_snapshot)
+top_routes = over_warehouse(reports.top_routes)
+requests_by_weekday_hour = over_warehouse(reports.requests_by_weekday_hour)
+requests_by_day_part = over_warehouse(reports.requests_by_day_part)
+top_couriers_per_month = over_warehouse(reports.top_couriers_per_month)
+monthly_kpis = over_warehouse(reports.monthly_kpis)
+client_scorecard = over_warehouse(reports.client_scorecard)
+courier_scorecard = over_warehouse(reports.courier_scorecard)
+courier_daily_workload = over_warehouse(reports.courier_daily_workload)
+demand_by_destination_city_month = over_warehouse(reports.demand_by_destination_city_month)
+site_activity_by_month = over_warehouse(reports.site_activity_by_month)
+client_monthly_cohorts = over_warehouse(reports.client_monthly_cohorts)
+current_service_status = over_warehouse(reports.current_service_status)
+stuck_services = over_warehouse(reports.stuck_services)
+state_sequence_anomalies = over_warehouse(reports.state_sequence_anomalies)
 
 
 def service_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.service_transitions(warehouse_for(spark, source_dir)).drop("urgency_key")
 
 
-def service_lifecycle(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.service_lifecycle(warehouse_for(spark, source_dir))
-
-
-def delivery_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.delivery_time_percentiles(warehouse_for(spark, source_dir))
-
-
-def approx_delivery_time_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.approx_delivery_time_percentiles(warehouse_for(spark, source_dir))
-
-
-def delivery_time_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.delivery_time_by_month(warehouse_for(spark, source_dir))
-
-
-def phase_delays_by_urgency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.phase_delays_by_urgency(warehouse_for(spark, source_dir))
-
-
-def on_time_rate_by_urgency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.on_time_rate_by_urgency(warehouse_for(spark, source_dir))
-
-
-def courier_work_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.courier_work_sessions(warehouse_for(spark, source_dir))
-
-
-def approx_services_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.approx_services_by_month(warehouse_for(spark, source_dir))
-
-
-def approx_services_by_client_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.approx_services_by_client_month(warehouse_for(spark, source_dir))
+service_lifecycle = over_warehouse(reports.service_lifecycle)
+delivery_time_percentiles = over_warehouse(reports.delivery_time_percentiles)
+approx_delivery_time_percentiles = over_warehouse(reports.approx_delivery_time_percentiles)
+delivery_time_by_month = over_warehouse(reports.delivery_time_by_month)
+phase_delays_by_urgency = over_warehouse(reports.phase_delays_by_urgency)
+on_time_rate_by_urgency = over_warehouse(reports.on_time_rate_by_urgency)
+courier_work_sessions = over_warehouse(reports.courier_work_sessions)
+approx_services_by_month = over_warehouse(reports.approx_services_by_month)
+approx_services_by_client_month = over_warehouse(reports.approx_services_by_client_month)
 
 
 def requests_by_hour_exact_time(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -332,6 +233,15 @@ def incident_rate_by_courier(spark: SparkSession, source_dir: str) -> DataFrame:
     return incidents.incident_rate_by_courier(read_sources(spark, source_dir))
 
 
+service_backlog_by_day = over_warehouse(process.service_backlog_by_day)
+service_paths = over_warehouse(process.service_paths)
+client_segment_behaviour = over_warehouse(segments.client_segment_behaviour)
+
+
+def incident_delay_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return segments.incident_delay_impact(warehouse_for(spark, source_dir), read_sources(spark, source_dir)["incidents"])
+
+
 def _change_log(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
@@ -355,17 +265,34 @@ def site_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return site_and_courier_history(spark, source_dir)[0]
 
 
+def fact_state_change_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact with the site and courier versions and the client's name and industry at the time of each change."""
+    src = read_sources(spark, source_dir)
+    sites, couriers = site_and_courier_history(spark, source_dir)
+    clients = history.value_periods(src["companies"], _change_log(spark, source_dir, "company_history"), "company_id",
+                                    ["name", "sector"])
+    return history.fact_as_of(warehouse_for(spark, source_dir)["fact_state_change"], src, stored(clients, "client_periods"),
+                              sites, couriers)
+
+
 def dimension_history(spark: SparkSession, source_dir: str, loads: tuple[dt.datetime, ...] = YEARLY_LOADS) -> DataFrame:
     """History of the client, site and courier dimensions as a series of loads sees them: each load is
     merged into the stored history, which keeps the versions that it replaces."""
     companies, past = read_sources(spark, source_dir)["companies"], _change_log(spark, source_dir, "company_history")
     sites, couriers = site_and_courier_history(spark, source_dir)
-    root, found = new_work_dir(spark, "dimension_history"), {}
-    for instant in loads:
-        seen = {"dim_client": history.clients_at(companies, past, instant), "dim_site": history.valid_at(sites, instant),
-                "dim_courier": history.valid_at(couriers, instant)}
-        found = {name: history.apply_snapshot(spark, root, name, rows, instant) for name, rows in seen.items()}
-    return history.merged_history(found)
+    root = new_work_dir(spark, "dimension_history")
+    seen = {"dim_client": lambda instant: history.clients_at(companies, past, instant),
+            "dim_site": lambda instant: history.valid_at(sites, instant),
+            "dim_courier": lambda instant: history.valid_at(couriers, instant)}
+
+    def merged(name: str) -> DataFrame:
+        for instant in loads:
+            found = history.apply_snapshot(spark, root, name, seen[name](instant), instant)
+        return found
+
+    # The dimensions don't depend on each other.
+    with ThreadPoolExecutor(max_workers=len(seen)) as pool:
+        return history.merged_history(dict(zip(seen, pool.map(merged, seen))))
 
 
 # ---------------------------------------------------------------- streams
@@ -383,13 +310,6 @@ def delivery_delay_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return model.delivery_delay_model(warehouse_for(spark, source_dir))
 
 
-def service_state_durations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.service_state_durations(warehouse_for(spark, source_dir))
-
-
-def destination_city_delivery_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.destination_city_delivery_time(warehouse_for(spark, source_dir))
-
-
-def courier_idle_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.courier_idle_gaps(warehouse_for(spark, source_dir))
+service_state_durations = over_warehouse(reports.service_state_durations)
+destination_city_delivery_time = over_warehouse(reports.destination_city_delivery_time)
+courier_idle_gaps = over_warehouse(reports.courier_idle_gaps)

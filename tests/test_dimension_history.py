@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from parcelstar.plans import history, jobs, warehouse
 from parcelstar.sources.tables import read_sources
 
@@ -60,10 +62,23 @@ def test_loads_are_merged_into_the_history(spark, tmp_path):
                                 "company_id long, name string, sector string, created_at timestamp_ntz")
     log = spark.createDataFrame([(1, 1, "Old", "x", dt.datetime(2023, 6, 1)), (2, 3, "Gone", "y", dt.datetime(2024, 6, 1))],
                                 "change_id long, company_id long, name string, sector string, replaced_at timestamp_ntz")
-    for instant in [*t, t[-1]]:  # the last load runs twice
+    for instant in [*t, *t]:  # running any load again changes nothing
         stored = history.apply_snapshot(spark, str(tmp_path), "dim_client", history.clients_at(now, log, instant), instant)
     got = history.merged_history({"dim_client": stored}).select(
         "dimension", "natural_id", "name", "industry", "city_id", "valid_from", "valid_to", "is_current")
     assert sorted(map(tuple, got.collect()), key=lambda r: (r[1], r[5])) == [
         ("client", 1, "Old", "x", None, t[0], t[1], False), ("client", 1, "New", "x", None, t[1], None, True),
         ("client", 2, "Late", None, None, t[2], None, True), ("client", 3, "Gone", "y", None, t[0], t[2], False)]
+    with pytest.raises(ValueError):
+        history.apply_snapshot(spark, str(tmp_path), "dim_client", history.clients_at(now, log, t[0]), dt.datetime(2023, 5, 1))
+
+
+def test_changes_of_the_data_sets_meet_their_versions(spark, data_root):
+    folder = f"{data_root}/odd"
+    rows = jobs.fact_state_change_as_of(spark, folder)
+    fact = jobs.fact_state_change(spark, folder)
+    assert rows.count() == fact.count() == rows.select("state_change_key").distinct().count()
+    versions = {r["site_key"]: r for r in jobs.site_history(spark, folder).collect()}
+    for r in rows.where("origin_site_key is not null and state_ts is not null").collect():
+        v = versions[r["origin_site_key"]]
+        assert (v["valid_from"] or r["state_ts"]) <= r["state_ts"] and (v["valid_to"] is None or r["state_ts"] < v["valid_to"])
