@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from .tables import stored
 
 KEY = ["digest", "n_bytes"]
+#: Runs merged into one in each round.
+FAN_IN = 8
 
 
 def normalised(text: Column) -> Column:
@@ -37,7 +39,7 @@ def merged(runs: DataFrame, keep: str, key: list[str]) -> DataFrame:
     return runs.groupBy(*key).agg(best.alias("keep_id"), F.sum("group_size").alias("group_size"))
 
 
-def merge_runs(runs: DataFrame, n_runs: int, keep: str = "smallest", fan_in: int = 64) -> DataFrame:
+def merge_runs(runs: DataFrame, n_runs: int, keep: str = "smallest", fan_in: int = FAN_IN) -> DataFrame:
     """Merge runs (``run``, digest, n_bytes, keep_id, group_size) into one row per distinct text."""
     while n_runs > fan_in:
         runs = merged(runs.withColumn("run", F.floor(F.col("run") / fan_in)), keep, ["run", *KEY])
@@ -46,7 +48,7 @@ def merge_runs(runs: DataFrame, n_runs: int, keep: str = "smallest", fan_in: int
 
 
 def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                keep: str = "smallest", fan_in: int = 64) -> DataFrame:
+                keep: str = "smallest", fan_in: int = FAN_IN) -> DataFrame:
     """One row per document: id, ``keep_id`` (the copy that stays), ``group_size``, ``kept`` and
     ``text_sha256`` of the normalised text."""
     text = normalised(F.col(text_col))

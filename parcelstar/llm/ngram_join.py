@@ -12,9 +12,9 @@ documents form components. All links count, and none is a matter of chance:
    remaining length. Candidates with more than ``chunk_items`` items in total are dealt out in chunks,
    each with one common node; what isn't linked to it then meets all other chunks.
 
-Odd input: null texts and texts without words have an empty set and are linked with nothing. Repeated
-rows are copies of each other. Null ids take part; a component's id is its least id that isn't null.
-Other columns are ignored.
+Odd input: null texts and texts without words have an empty set and are linked with nothing. Components
+are named by ids, so ``near_duplicates`` needs ids that are there and differ; ``without_near_copies`` takes
+any. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -215,7 +215,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
                         percent: int = 80) -> DataFrame:
-    """One document of each component, all columns unchanged."""
-    dropped = near_duplicates(docs, id_col, text_col, words, percent).filter(
-        F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_dropped"))
-    return docs.join(dropped.hint("merge"), docs[id_col] == dropped["_dropped"], "left_anti")
+    """One document of each component, all columns unchanged.
+
+    Where ids are missing or repeated, rows get a number of their own, so that they are compared and dropped one by one."""
+    if docs.groupBy(id_col).count().filter(F.col(id_col).isNull() | (F.col("count") > 1)).isEmpty():
+        dropped = near_duplicates(docs, id_col, text_col, words, percent).filter(
+            F.col("component_id") != F.col(id_col)).select(F.col(id_col).alias("_dropped"))
+        return docs.join(dropped.hint("merge"), docs[id_col] == dropped["_dropped"], "left_anti")
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    rows = stored(docs.toDF(*names).withColumn("row", F.monotonically_increasing_id()), "numbered")
+    return without_near_copies(rows, "row", names[docs.columns.index(text_col)], words, percent).select(*names).toDF(*docs.columns)

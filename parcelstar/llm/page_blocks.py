@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, field
 from html import unescape
 
 #: Tags that don't end a block.
@@ -26,19 +27,40 @@ TAG = re.compile(
     r"|<(?P<raw>script|style|noscript|template|title|svg|iframe|object)\b[^>]*(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:\"[^\"]*\"|'[^']*'|[^\"'>])*+|[^>]*)>"
     r"|<[!?][^>]*>", re.S | re.I)
+OPEN_COMMENT = re.compile("<!--")
 NAMED = re.compile(r"\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+@dataclass(frozen=True)
+class Place:
+    """Where a block stands: the names (tags and words of their class, id and role) of all elements around it,
+    and those of the nearest and of the third from the outside. Elements that add no new name share the set of
+    their parent, so that deep nesting costs no more than flat pages."""
+
+    names: frozenset[str] = frozenset()
+    nearest: str = ""
+    third: str = ""
+    depth: int = field(default=0, compare=False)
+
+    def inside(self, name: str) -> Place:
+        tag, *words = name.split()
+        new = {f"<{tag}>", *words} - self.names
+        return Place(self.names | new if new else self.names, name, name if self.depth == 2 else self.third, self.depth + 1)
+
+
 @dataclass
 class Block:
-    """Text of a block, the elements around it from the outside in, and its characters in links."""
+    """Text of a block, its place, and its characters in links."""
 
     text: str
-    around: tuple[str, ...]
+    place: Place
     linked: int
 
 
+OUTSIDE = Place()
+
+
 def described(tag: str, rest: str) -> str:
     """A tag with the words of its class, id and role, in the singular."""
     words = []
@@ -55,35 +77,52 @@ def described(tag: str, rest: str) -> str:
 
 def tokens(html: str):
     """Tags and the text before each, leaving out comments, scripts and the like with their content."""
-    at = 0
-    while True:
-        m = TAG.search(html, at)
-        if not m:
-            yield html[at:], None
-            return
+    # No tag ends after the last bracket. Not looking for any there keeps unfinished tags from being read again and again.
+    at, end = 0, html.rfind(">") + 1
+    while m := TAG.search(html, at, end):
         yield html[at:m.start()], m if m["tag"] else None
         at = m.end()
+        if at == end and unfinished(m):
+            return
+    if comment := OPEN_COMMENT.search(html, at):
+        yield html[at:comment.start()], None
+    else:
+        yield html[at:], None
+
+
+def unfinished(m: re.Match) -> bool:
+    """Whether a comment or script goes on after the match."""
+    if m["raw"]:
+        return not re.search(rf"</{m['raw']}\s*>\Z", m[0], re.I)
+    return m[0].startswith("<!--") and not m[0].endswith("-->")
 
 
 def blocks(html: str) -> list[Block]:
     """The page's blocks that have text, in order."""
     found: list[Block] = []
-    stack: list[tuple[str, str]] = []
+    stack: list[tuple[str, Place]] = []
+    open_tags: Counter[str] = Counter()
     parts: list[str] = []
     linked = 0
 
+    def place() -> Place:
+        return stack[-1][1] if stack else OUTSIDE
+
     def close():
         nonlocal linked
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                found.append(Block(text, tuple(name for tag, name in stack if tag not in INLINE), linked))
+                found.append(Block(text, place(), linked))
             parts.clear()
         linked = 0
 
     def pop(tags, within=frozenset()):
+        if not any(open_tags[tag] for tag in tags):
+            return
         for i in range(len(stack) - 1, -1, -1):
             if stack[i][0] in tags:
+                open_tags.subtract(tag for tag, _ in stack[i:])
                 del stack[i:]
                 return
             if stack[i][0] in within:
@@ -110,6 +149,8 @@ def blocks(html: str) -> list[Block]:
         elif tag in ENDS_PARAGRAPH:
             pop({"p"}, SCOPES)
         if tag not in VOID and not m["rest"].endswith("/"):
-            stack.append((tag, described(tag, m["rest"])))
+            inner = place() if tag in INLINE else place().inside(described(tag, m["rest"]))
+            stack.append((tag, inner))
+            open_tags[tag] += 1
     close()
     return found

@@ -12,6 +12,8 @@ import numpy as np
 MAIN = ["article", "main", "div class=content", "div id=content", "div class=post", "div class=entry-content",
         "div class=article-body", "section class=story", "div class=main-text", "div", "div role=main"]
 TEXT = ["p", "p", "p", "p", "p", "h2", "h3", "blockquote", "li", "pre", "td", "figcaption", "div"]
+#: What stands around list items and table cells of an article.
+WRAPPED = {"li": [("<ul>", "</ul>"), ("<ol>", "</ol>"), ("", "")], "td": [("<table><tr>", "</tr></table>"), ("", "")]}
 LINKS = ["nav", "div class=menu", "ul class=navigation", "div class=breadcrumbs", "div id=navbar", "div class=related",
          "div class=tags", "div class=pagination", "div class=share", "div class=social-links"]
 SHORT = ["div class=ad", "div class=advert", "div class=banner", "aside", "div class=sidebar", "div id=sidebar",
@@ -68,7 +70,10 @@ def page(rng) -> str:
     for _ in range(rng.integers(1, 12)):
         tag = TEXT[rng.integers(len(TEXT))]
         short = tag in ("h2", "h3") or rng.random() < 0.25
-        inner.append(f"<{tag}>{MARK}{filler(rng, 1 if short else 15, 12 if short else 90, tag[0] != 'h' and rng.random() < 0.7)}</{tag}>")
+        before, after = WRAPPED.get(tag, [("", "")])[rng.integers(len(WRAPPED.get(tag, [0])))]
+        items = [f"<{tag}>{MARK}{filler(rng, 1 if short else 15, 12 if short else 90, tag[0] != 'h' and rng.random() < 0.7)}</{tag}>"
+                 for _ in range(rng.integers(1, 6) if before else 1)]
+        inner.append(before + "".join(items) + after)
         if rng.random() < 0.1:
             inner.append(aside())
     if rng.random() < 0.3:

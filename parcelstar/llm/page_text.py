@@ -17,18 +17,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from .crf import Chain, Features, train, viterbi
-from .page_blocks import Block, blocks
+from .page_blocks import Block, Place, blocks
 from .page_layouts import MARK, labelled_pages
 from .texts import map_texts
 
 SLOTS = 1 << 14
 
 
-def ancestor_features(around: tuple[str, ...]) -> list[str]:
+def ancestor_features(place: Place) -> list[str]:
     """The enclosing elements' tags and name words, and the nearest element by itself."""
-    names = {word if i else f"<{word}>" for x in around for i, word in enumerate(x.split())}
-    names -= {"<html>", "<body>"}
-    return [*sorted(names), *(f"in {x}" for x in around[-1:]), *(f"first {x}" for x in around[2:3])]
+    names = sorted(place.names - {"<html>", "<body>"})
+    return [*names, *(f"in {x}" for x in [place.nearest] if x), *(f"first {x}" for x in [place.third] if x)]
 
 
 def text_features(block: Block) -> list[str]:
@@ -39,11 +38,12 @@ def text_features(block: Block) -> list[str]:
 
 def features(pages: list[list[Block]]) -> Features:
     """Features of all blocks of some pages."""
-    known: dict[tuple, list[int]] = {}
+    known: dict[Place, list[int]] = {}
     items, slots, n = [], [], 0
     for block in (b for page in pages for b in page):
-        if (own := known.get(block.around)) is None:
-            own = known[block.around] = [crc32(x.encode("utf-8", "replace")) % SLOTS for x in ancestor_features(block.around)]
+        if (own := known.get(block.place)) is None:
+            own = known[block.place] = [
+                crc32(x.encode("utf-8", "replace")) % SLOTS for x in ancestor_features(block.place)]
         own = own + [crc32(x.encode()) % SLOTS for x in text_features(block)]
         slots += own
         items += [n] * len(own)

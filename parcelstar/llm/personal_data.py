@@ -71,28 +71,30 @@ def account_numbers(text: Column) -> Column:
         fits = F.contains(sizes, F.concat(country, size.cast("string"))) | ~F.contains(sizes, country)
         return (size >= 15) & fits & mod97_valid(value)
 
-    def read(s):
+    def read(s, parts):
         # At most 34 characters, a blank before each but the first, and the one that follows.
-        words = F.split(F.regexp_extract(text.substr(s["start"] + 1, F.lit(68)), f"^{IBAN}", 0), " ")
+        words = F.split(F.regexp_extract(sp.cut(parts, s["start"], F.lit(68)), f"^{IBAN}", 0), " ")
         ends = F.transform(F.sequence(F.size(words), F.lit(1), F.lit(-1)), lambda n: F.array_join(F.slice(words, 1, n), " "))
         value = F.get(F.filter(ends, valid), F.lit(0))
         return F.struct(s["start"].alias("start"), (s["start"] + F.length(value)).alias("end"), value.alias("value"))
 
-    found = F.transform(sp.find(text, IBAN_START, text.rlike(IBAN)), read)
-    return F.filter(found, lambda s: s["value"].isNotNull())
+    starts = sp.find(text, IBAN_START, text.rlike(IBAN))
+    found = F.when(text.rlike(IBAN), sp.let(sp.parts_of(text), lambda parts: F.transform(starts, lambda s: read(s, parts))))
+    return F.filter(F.coalesce(found, F.array().cast(sp.SPAN)), lambda s: s["value"].isNotNull())
 
 
 def scored(text: Column, found: Column, kind: str, checksum=None) -> Column:
     """The weak candidates that reach ``MIN_SCORE``."""
-    def enough(s):
+    def enough(s, parts):
         first = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
-        near = text.substr(first + 1, s["end"] + CONTEXT_CHARS - first).rlike(CONTEXT[kind])
+        near = sp.cut(parts, first, s["end"] + CONTEXT_CHARS - first).rlike(CONTEXT[kind])
         score = F.lit(START_SCORE[kind]) + F.when(near, CONTEXT_GAIN).otherwise(0.0)
         if checksum:
             score += F.when(checksum(s["value"]), CHECKSUM_GAIN).otherwise(-1.0)
         return score >= MIN_SCORE
 
-    return F.filter(found, enough)
+    return F.when(F.size(found) == 0, found).otherwise(
+        sp.let(sp.parts_of(text), lambda parts: F.filter(found, lambda s: enough(s, parts))))
 
 
 def with_spans(docs: DataFrame, text_col: str = "text", out: str = "pii") -> DataFrame:

@@ -128,5 +128,7 @@ def score(docs: DataFrame, model: Ranking, carry: list[str], text_col: str = "te
 
 def accepted(docs: DataFrame, model: Ranking, text_col: str = "text") -> DataFrame:
     """The documents that the model accepts, all columns unchanged."""
-    keep = docs.withColumns({"_body": F.col(text_col)})
-    return score(keep, model, docs.columns, "_body").filter("predicted = 1").select(*docs.columns)
+    # Columns go by number, so that none has the name of one that is made here.
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    judged = score(docs.toDF(*names), model, names, names[docs.columns.index(text_col)])
+    return judged.filter("predicted = 1").select(*names).toDF(*docs.columns)
