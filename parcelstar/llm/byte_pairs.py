@@ -335,7 +335,8 @@ def token_counts(docs: DataFrame, codec: Codec, carry: list[str], text_col: str
         count = Counter(codec)
         return lambda texts: [count(texts)]
 
-    return map_texts(docs, carry, text_col, "n_tokens long", setup)
+    # The counter's arrays take some fifty times the space of the texts.
+    return map_texts(docs, carry, text_col, "n_tokens long", setup, group_bytes=1 << 20)
 
 
 def round_trip(docs: DataFrame, codec: Codec, carry: list[str], text_col: str = "text") -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 GROUP_BYTES = 4 << 20
 
 
-def grouped(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Start and end of consecutive groups of rows with about ``GROUP_BYTES`` of text each."""
+def grouped(texts: pa.Array, group_bytes: int = GROUP_BYTES) -> Iterator[tuple[int, int]]:
+    """Start and end of consecutive groups of rows with about ``group_bytes`` of text each."""
     start = size = 0
     for i, n in enumerate(pc.binary_length(texts).to_pylist()):
         size += n or 0
-        if size >= GROUP_BYTES:
+        if size >= group_bytes:
             yield start, i + 1
             start, size = i + 1, 0
     if start < len(texts):
@@ -27,7 +27,7 @@ def grouped(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def map_texts(docs: DataFrame, carry: list[str], text_col: str, made: str,
-              setup: Callable[[], Callable[[list[str]], list]]) -> DataFrame:
+              setup: Callable[[], Callable[[list[str]], list]], group_bytes: int = GROUP_BYTES) -> DataFrame:
     """The columns ``carry`` of ``docs`` and those of the schema ``made``, which are computed from the
     text. ``setup`` runs once per task and returns a function from texts (empty for null) to one
     sequence per column of ``made``."""
@@ -39,7 +39,7 @@ def map_texts(docs: DataFrame, carry: list[str], text_col: str, made: str,
         work = setup()
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
-            for start, end in grouped(texts):
+            for start, end in grouped(texts, group_bytes):
                 kept = [batch.column(i).slice(start, end - start) for i in range(batch.num_columns - 1)]
                 columns = work(texts.slice(start, end - start).to_pylist())
                 yield pa.RecordBatch.from_arrays([*kept, *(pa.array(c) for c in columns)], [*carry, *names])
