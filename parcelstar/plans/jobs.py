@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.tables import read_sources
 from . import reports
 from . import warehouse as wh
-from . import etl, history, incidents, model, process, quality, segments, staging
+from . import etl, history, incidents, model, process, quality, regions, segments, staging
 from ..streaming import jobs as stream_jobs
 from ..session import new_work_dir, stored
 from .materialize import exact_time_fact_for, warehouse_for, warehouse_root_for
@@ -242,10 +242,27 @@ def incident_delay_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     return segments.incident_delay_impact(warehouse_for(spark, source_dir), read_sources(spark, source_dir)["incidents"])
 
 
+def services_by_period_and_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct services at all levels of the calendar and of geography, from stored services per month and city."""
+    w = warehouse_for(spark, source_dir)
+    active = regions.store_active_services(w, new_work_dir(spark, "active_services"))
+    return regions.services_by_period_and_region(active, w["dim_geography"])
+
+
 def _change_log(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def incident_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return incidents.incident_durations(read_sources(spark, source_dir)["incidents"],
+                                        _change_log(spark, source_dir, "incident_updates"))
+
+
+def courier_incident_handling(spark: SparkSession, source_dir: str) -> DataFrame:
+    return incidents.courier_incident_handling(incident_durations(spark, source_dir),
+                                               _change_log(spark, source_dir, "incident_updates"))
+
+
 def courier_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """All versions of the couriers, stored."""
     src = read_sources(spark, source_dir)

@@ -26,7 +26,7 @@ def data_root():
 
 def duck_views(folder: str):
     con = duckdb.connect()
-    for t in SOURCE_TABLES:
+    for t in [*SOURCE_TABLES, "incident_updates"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 

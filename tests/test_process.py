@@ -6,7 +6,7 @@ import random
 import pytest
 
 from parcelstar.operators.periods import valid_at_each
-from parcelstar.plans import history, process, segments
+from parcelstar.plans import history, incidents, process, regions, segments
 from parcelstar.plans import warehouse as wh
 from parcelstar.sources.schemas import SOURCE_SCHEMAS
 from parcelstar.sources.tables import from_frames
@@ -88,6 +88,46 @@ def test_incident_delays(w, src):
     assert {r["incident_type_id"]: r["extra_hours"] for r in segments.incident_delay_impact(w, every).collect()} == {1: None, 9: None}
 
 
+def test_a_new_month_is_added_to_the_regions(spark, tmp_path):
+    def df(rows, schema):
+        return spark.createDataFrame(rows, schema)
+
+    w = {"dim_date": df([(1, 2024, 1), (2, 2024, 3), (3, 2024, 4)], "date_key long, year int, month int"),
+         "dim_geography": df([(1, 11, "Cali", "Valle", "Colombia"), (2, 12, "Palmira", "Valle", "Colombia")],
+                             "geography_key long, city_id long, city string, department string, country string"),
+         "fact_state_change": df([(1, 1, 1), (2, 1, 1), (2, 2, 2), (2, 2, 2), (1, 3, None), (None, 4, 1)],
+                                 "date_key long, service_id long, destination_geography_key long")}
+    regions.store_active_services(w, str(tmp_path))
+    # Only April is read now: service 1 again, and a new one. The older facts are gone.
+    later = w | {"fact_state_change": df([(3, 1, 1), (3, 5, 2)], w["fact_state_change"].schema)}
+    active = regions.store_active_services(later, str(tmp_path), months=[(2024, 4)])
+    got = {(r["period_level"], r["quarter"], r["month"], r["region_level"], r["city"]): r["total_services"]
+           for r in regions.services_by_period_and_region(active, w["dim_geography"]).collect()}
+    assert got["year", None, None, "country", None] == got["year", None, None, "department", None] == 3
+    assert [got["year", None, None, "city", c] for c in ("Cali", "Palmira")] == [1, 2]
+    assert [got["quarter", q, None, "department", None] for q in (1, 2)] == [2, 2]
+    assert [got["month", q, m, "country", None] for q, m in ((1, 1), (1, 3), (2, 4))] == [1, 2, 2]
+
+
+def test_incidents_that_are_opened_again(spark):
+    t = [TS(2024, 1, 1, hour) for hour in range(12)]
+    had = spark.createDataFrame([(1, 5, t[1]), (2, 5, None), (3, None, None), (4, 6, t[3])],
+                                "incident_id long, incident_type_id long, reported_at timestamp_ntz")
+    steps = [(1, "Resuelta", t[0], 7),                                        # before it was reported
+             (1, "Reabierta", t[2], 7), (1, " RESUELTA", t[3], 7), (1, "resuelta", t[4], 8),   # open already, closed once
+             (1, "Reabierta ", t[6], 8), (1, None, t[7], 9), (1, "Resuelta", t[8], None),
+             (2, "En gestión", t[5], 7), (2, "Resuelta", t[6], 7), (2, "Resuelta", None, 8),
+             (4, "Resuelta", t[4], 7), (4, "Reabierta", t[4], 7), (9, "Resuelta", t[4], 7)]
+    updates = spark.createDataFrame([(i, *s) for i, s in enumerate(steps)],
+                                    "update_id long, incident_id long, status string, updated_at timestamp_ntz, courier_id long")
+    found = incidents.incident_durations(had, updates)
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 5, t[1], t[8], None, 4.0, 1), (2, 5, t[5], t[6], 7, 1.0, 0), (3, None, None, None, None, None, 0),
+        (4, 6, t[3], None, None, None, 1)]
+    assert sorted(map(tuple, incidents.courier_incident_handling(found, updates).collect())) == [
+        (7, 3, 1, 1, 1, 1.0), (8, 2, 0, 2, 0, None), (9, 1, 0, 1, 0, None)]
+
+
 def test_lookup_of_versions_on_their_boundaries(spark):
     change = TS(2024, 3, 1, 10)
     versions = spark.createDataFrame([(1, None, change, "a"), (1, change, None, "b"), (2, TS(2023, 1, 1), change, "c")],
