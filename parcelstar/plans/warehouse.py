@@ -223,7 +223,11 @@ def build_dimensions(src: Tables) -> Dimensions:
 
 def keyed_services(src: Tables, dims: Mapping[str, DataFrame]) -> DataFrame:
     """Services with every service-level surrogate key resolved (one row per service)."""
-    s = service_context(src)
+    return with_service_keys(service_context(src), dims)
+
+
+def with_service_keys(s: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Surrogate keys for the natural ids of services."""
     s = lookup_key(s, dims["dim_client"], "company_id", "client_id", "client_key")
     s = lookup_key(s, dims["dim_site"], "origin_site_id", "site_id", "site_key",
                    out="origin_site_key")
