@@ -35,10 +35,11 @@ def check_constraints(src: Mapping[str, DataFrame], w: Mapping[str, DataFrame])
     fact_counts = fact.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in FACT_NULL_RULES],
                            F.count_if(F.col("courier_key") == wh.UNASSIGNED_KEY).alias("_cour"),
                            F.count_if(F.col("urgency_key") == wh.UNASSIGNED_KEY).alias("_urg"))
-    for c in FACT_NULL_RULES:
-        rules[f"fact_null_{c}"] = fact_counts.select(c)
-    rules["fact_unassigned_courier"] = fact_counts.select("_cour")
-    rules["fact_unknown_urgency"] = fact_counts.select("_urg")
+    fact_rules = {f"fact_null_{c}": c for c in FACT_NULL_RULES} | {
+        "fact_unassigned_courier": "_cour", "fact_unknown_urgency": "_urg"}
+    # One aggregate over the fact, unpacked into a row per rule.
+    listed = ", ".join(f"'{rule}', {c}" for rule, c in fact_rules.items())
+    fact_violations = fact_counts.selectExpr(f"stack({len(fact_rules)}, {listed}) AS (rule, violations)")
     rules["site_unknown_geography"] = count_rows(
         w["dim_site"], F.col("geography_key") == wh.UNASSIGNED_KEY)
     rules["courier_without_account"] = count_rows(
@@ -50,7 +51,7 @@ def check_constraints(src: Mapping[str, DataFrame], w: Mapping[str, DataFrame])
         part = duplicate_keys(w[name], key)
         dup = part if dup is None else dup.unionByName(part)
     rules["dimension_duplicate_natural_key"] = dup.agg(F.sum("n").alias("n"))
-    return rule_counts(rules)
+    return rule_counts(rules).unionByName(fact_violations)
 
 
 def source_profile(src: Mapping[str, DataFrame]) -> DataFrame:

@@ -115,11 +115,16 @@ def _client_month_counts(w: Warehouse) -> DataFrame:
             .agg(F.count_distinct("service_id").alias("total_services")))
 
 
+def _active_months(w: Warehouse) -> DataFrame:
+    """The months that have facts."""
+    return (w["fact_state_change"].select("date_key").where(F.col("date_key").isNotNull())
+            .distinct().join(_b(_months(w)), "date_key")
+            .select("year", "month", "month_name").distinct())
+
+
 def services_by_client_month(w: Warehouse) -> DataFrame:
     """Every client name crossed with every month that has facts, zero-filled."""
-    months = (w["fact_state_change"].select("date_key").where(F.col("date_key").isNotNull())
-              .distinct().join(_b(_months(w)), "date_key")
-              .select("year", "month", "month_name").distinct())
+    months = _active_months(w)
     names = w["dim_client"].select("client_name").distinct()
     grid = dense_grid(names, months, _client_month_counts(w), ["client_name"], ["year", "month"],
                       "total_services", fill=0)
@@ -131,8 +136,7 @@ def client_month_matrix(w: Warehouse) -> DataFrame:
     """The client-by-month grid pivoted wide, one column per month label in time order."""
     long = _with_label(services_by_client_month(w).where(F.col("client_name").isNotNull()))
     # The month list is bounded by the calendar (at most one entry per calendar month).
-    labels = [r["label"] for r in long.select("year", "month", "label").distinct()
-              .orderBy("year", "month").collect()]
+    labels = [r["label"] for r in _with_label(_active_months(w)).orderBy("year", "month").collect()]
     return pivot_matrix(long, "client_name", "label", "total_services", labels, fill=0)
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from parcelstar.plans import reports
+from parcelstar.plans import quality, reports
 from parcelstar.plans import warehouse as wh
 from parcelstar.sources.schemas import SOURCE_SCHEMAS
 from parcelstar.sources.tables import from_frames
@@ -92,3 +92,34 @@ def test_couriers_sites_and_times(w):
 def test_incident_frequency(w):
     assert rows(reports.incident_frequency(w), "incident_description", "occurrences", "pct") == [
         ("Cliente Ausente", 3, 37.5), ("Sin Novedad", 5, 62.5)]
+
+
+def test_clients_sites_and_couriers_at_work(w):
+    assert tuple(reports.client_coverage(w).first()) == (3, 2, 1)
+    assert sorted(map(tuple, reports.top_sites_per_client(w).collect())) == [("A", 1, "North", 2), ("B", 1, "South", 1)]
+    assert sorted(map(tuple, reports.busy_couriers_by_hour(w).collect())) == [(hour, 1, 1) for hour in (2, 5, 8, 9, 23)]
+
+
+def test_snapshot_of_services(w):
+    assert sorted(map(tuple, reports.accumulating_snapshot(w).collect())) == [
+        (100, TS(2024, 1, 31, 22), TS(2024, 1, 31, 23), TS(2024, 2, 1, 2), None, None, 3),
+        (101, TS(2024, 2, 3, 9, 15, 30), None, None, None, None, 1),
+        (102, TS(2024, 2, 5, 8), TS(2024, 2, 5, 8, 30), TS(2024, 2, 26, 5), None, None, 4)]
+
+
+def test_routes(spark):
+    def df(rows, schema):
+        return spark.createDataFrame(rows, schema)
+
+    tables = {"dim_geography": df([(1, "Cali"), (2, "Palmira")], "geography_key long, city string"),
+              "dim_site": df([(10, 1), (11, 2), (12, -1)], "site_key long, geography_key long"),
+              "fact_state_change": df([(10, 2, 1), (10, 2, 1), (10, 2, 2), (11, 2, 3), (12, 2, 4), (10, None, 5)],
+                                      "origin_site_key long, destination_geography_key long, service_id long")}
+    assert list(map(tuple, reports.top_routes(tables).collect())) == [("Cali", "Palmira", 2), ("Palmira", "Palmira", 1)]
+
+
+def test_broken_rules_are_counted(spark, w):
+    found = {r["rule"]: r["violations"] for r in quality.check_constraints(_frames(spark), w).collect()}
+    assert len(found) == 15 and {rule: n for rule, n in found.items() if n} == {
+        "event_repeated_row": 1, "fact_null_destination_geography_key": 8, "fact_unassigned_courier": 1,
+        "fact_unknown_urgency": 8, "site_unknown_geography": 2}
