@@ -81,7 +81,8 @@ def service_paths(w: Warehouse) -> DataFrame:
         F.struct(F.col("state_key").cast("string"), "state_name")))).scalar()
     path = F.array_join(F.transform(F.split("keys", ","), lambda key: F.element_at("_names", key)), " -> ")
     # Different states may share a name.
-    named = paths.withColumn("_names", names).withColumn("path", path).groupBy("path").agg(F.sum("services").alias("services"), F.sum("micros").alias("micros"))
+    named = paths.withColumn("_names", names).withColumn("path", path).groupBy("path").agg(
+        F.sum("services").alias("services"), F.sum("micros").alias("micros"))
     total = named.agg(F.sum("services")).scalar()
     return named.select("path", "services", (100.0 * F.col("services") / total).alias("pct"),
                         ((F.col("micros") / F.col("services")).cast("double") / float(MICROS_PER_HOUR)).alias("avg_hours"))

@@ -51,9 +51,10 @@ def services_by_period_and_region(active: DataFrame, geography: DataFrame) -> Da
     # Which periods of a year are meant by which bits.
     periods = [(period("month", (m + 2) // 3, m), 1 << m) for m in range(1, 13)]
     periods += [(period("quarter", q, None), 0b111 << 3 * q - 2) for q in range(1, 5)] + [(period("year", None, None), -1)]
-    seen = F.filter(F.array(*(F.when(F.col("bits").bitwiseAND(F.lit(mask)) != 0, p) for p, mask in periods)), lambda p: p.isNotNull())
+    seen = F.array_compact(F.array(*(F.when(F.col("bits").bitwiseAND(F.lit(mask)) != 0, p) for p, mask in periods)))
     # Few combinations of months occur, so they are counted before periods come in.
-    counts = months.groupBy("region", "year", "bits").agg(F.count("*").alias("n")).select(
-        "region", "year", "n", F.explode(seen).alias("period")).groupBy("region", "year", "period").agg(F.sum("n").alias("total_services"))
+    combined = months.groupBy("region", "year", "bits").agg(F.count("*").alias("n"))
+    counts = combined.select("region", "year", "n", F.explode(seen).alias("period")).groupBy(
+        "region", "year", "period").agg(F.sum("n").alias("total_services"))
     return counts.select("period.period_level", F.col("year").cast("int"), "period.quarter", "period.month", "region.region_level",
                          "region.country", "region.department", "region.city_id", "region.city", "total_services")

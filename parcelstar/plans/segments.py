@@ -32,7 +32,8 @@ def service_facts(w: Warehouse) -> DataFrame:
     requested = F.col("state_name") == INITIAL_STATE
 
     def bits(column: str) -> Column:
-        return F.coalesce(F.bit_or(F.when(requested, F.call_function("shiftleft", F.lit(1), F.col(column)))), F.lit(0)).alias(column)
+        bit = F.call_function("shiftleft", F.lit(1), F.col(column))
+        return F.coalesce(F.bit_or(F.when(requested, bit)), F.lit(0)).alias(column)
 
     found = rows.groupBy("service_id", "client_key").agg(
         F.max(F.coalesce(F.col("urgency_category") == URGENT, F.lit(False))).cast("long").alias("urgent"),

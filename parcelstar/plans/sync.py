@@ -34,7 +34,8 @@ def row_digests(src: Mapping[str, DataFrame]) -> DataFrame:
         # Nulls don't change a hash, so their places go in as well.
         values = F.xxhash64(F.concat_ws("", *(F.col(c).isNull().cast("int") for c in columns)), *columns)
         service = F.col("service_id") if "service_id" in rows.columns else F.lit(None).cast("long")
-        part = rows.select(F.lit(name).alias("table_name"), F.col(key).alias("id"), service.alias("service_id"), values.alias("digest"))
+        part = rows.select(F.lit(name).alias("table_name"), F.col(key).alias("id"), service.alias("service_id"),
+                           values.alias("digest"))
         if name in COUNTED:
             part = part.groupBy("table_name", "id").agg(F.min("service_id").alias("service_id"), F.min("digest").alias("digest"))
         out = part if out is None else out.unionByName(part)
@@ -104,7 +105,8 @@ def sync_fact(src: Mapping[str, DataFrame], root: str) -> DataFrame:
             wh.state_change_context({**src, **anew}))
     store.write(version, "context", context)
     context = src["services"].sparkSession.read.parquet(store.table_path("context", version))
-    store.write(version, "fact_state_change", fact_of_context(context, wh.build_dimensions(src)), sort_within=["service_id", "state_ts"])
+    fact = fact_of_context(context, wh.build_dimensions(src))
+    store.write(version, "fact_state_change", fact, sort_within=["service_id", "state_ts"])
     store.write(version, "changes", changes.groupBy("table_name", "change").count())
     store.publish(version)
     return store.read("fact_state_change")
