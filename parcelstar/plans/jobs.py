@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.tables import read_sources
 from . import reports
 from . import warehouse as wh
-from . import etl, history, incidents, model, process, quality, regions, segments, staging
+from . import conformance, etl, forecast, history, incidents, model, process, quality, regions, segments, staging
 from ..streaming import jobs as stream_jobs
 from ..session import new_work_dir, stored
 from .materialize import exact_time_fact_for, warehouse_for, warehouse_root_for
@@ -236,6 +236,12 @@ def incident_rate_by_courier(spark: SparkSession, source_dir: str) -> DataFrame:
 service_backlog_by_day = over_warehouse(process.service_backlog_by_day)
 service_paths = over_warehouse(process.service_paths)
 client_segment_behaviour = over_warehouse(segments.client_segment_behaviour)
+process_conformance = over_warehouse(conformance.process_conformance)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly requests per client segment beside their forecast, from stored monthly counts."""
+    return forecast.demand_forecast(stored(forecast.monthly_requests(warehouse_for(spark, source_dir)), "monthly_requests"))
 
 
 def incident_delay_impact(spark: SparkSession, source_dir: str) -> DataFrame:
