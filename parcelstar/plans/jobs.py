@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..sources.tables import read_sources
 from . import reports
 from . import warehouse as wh
-from . import conformance, etl, forecast, history, incidents, model, process, quality, regions, segments, staging
+from . import conformance, delays, etl, forecast, history, incidents, model, process, quality, regions, segments, staging
 from ..streaming import jobs as stream_jobs
 from ..session import new_work_dir, stored
 from .materialize import exact_time_fact_for, warehouse_for, warehouse_root_for
@@ -237,6 +237,7 @@ service_backlog_by_day = over_warehouse(process.service_backlog_by_day)
 service_paths = over_warehouse(process.service_paths)
 client_segment_behaviour = over_warehouse(segments.client_segment_behaviour)
 process_conformance = over_warehouse(conformance.process_conformance)
+delay_sources = over_warehouse(delays.delay_sources)
 
 
 def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
