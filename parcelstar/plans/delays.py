@@ -15,7 +15,8 @@ from .reports import Warehouse, delivered_services
 
 #: Effects count as if this many further services without any effect had been seen.
 CAUTION = 10
-TOLERANCE = 1e-7
+#: Hours that the effects may still be off when the search for them ends.
+TOLERANCE = 1e-5
 
 
 def separate_effects(cells: DataFrame, one: str, other: str, tolerance: float = TOLERANCE) -> dict[str, DataFrame]:
@@ -23,13 +24,14 @@ def separate_effects(cells: DataFrame, one: str, other: str, tolerance: float =
 
     ``cells`` has one row per category and pair, with the number of services and their summed hours. The effects minimise
     the squared differences plus ``CAUTION`` times the squared effects. In turn, those of one side and the bases are
-    solved exactly while the other side's stay, until nothing moves by more than ``tolerance``. Only sums per
-    category, of which there are few, reach the driver."""
+    solved exactly while the other side's stay. Moves shrink at a steady rate, so the last two tell how far all later ones
+    can lead together; the search ends when that is less than ``tolerance``. Only sums per category, of which there are
+    few, reach the driver."""
     categories = [r["category"] for r in cells.select("category").distinct().collect()]
     effects = {side: cells.select(side).distinct().withColumn("effect", F.lit(0.0)) for side in (one, other)}
-    moved = np.inf if categories else 0
+    last, ahead = np.inf, np.inf if categories else 0
     counts = [f"n{i}" for i in range(len(categories))]
-    while moved > tolerance:
+    while ahead > tolerance:
         for side, fixed in ((one, other), (other, one)):
             left = cells.join(effects[fixed], fixed).withColumn("hours", F.col("hours") - F.col("services") * F.col("effect"))
 
@@ -49,6 +51,9 @@ def separate_effects(cells: DataFrame, one: str, other: str, tolerance: float =
             before, effects[side] = effects[side], sums.select(side, ((F.col("hours") - explained) / weight).alias("effect"))
         moved = effects[other].join(before.withColumnRenamed("effect", "before"), other).agg(
             F.max(F.abs(F.col("effect") - F.col("before")))).first()[0]
+        # The first move starts from nothing and says little about the rate.
+        ahead = moved * moved / (last - moved) if moved < last < np.inf else moved and np.inf
+        last = moved
     return effects
 
 
