@@ -328,25 +328,31 @@ def top_couriers_per_month(w: Warehouse, n: int = 5) -> DataFrame:
 
 
 def monthly_kpis(w: Warehouse) -> DataFrame:
+    """Monthly totals. A service has one client and one courier, so its changes of a month are reduced to one row
+    before anything distinct is counted."""
     states = w["dim_state"].select("state_key", "state_name")
     couriers = w["dim_courier"].select("courier_key", F.lit(True).alias("_known_courier"))
-    rows = (w["fact_state_change"]
-            .select("date_key", "state_key", "courier_key", "client_key", "service_id")
-            .where(F.col("date_key").isNotNull())
-            .join(_b(_months(w)), "date_key")
-            .join(_b(states), "state_key", "left")
-            .join(couriers, "courier_key", "left"))
-    sid = F.col("service_id")
-    return rows.groupBy("year", "month").agg(
-        F.count_distinct(sid).alias("services"),
-        F.count_distinct(F.when(F.col("state_name") == INITIAL_STATE, sid))
-        .alias("started_services"),
-        F.count_distinct(F.when(F.col("state_name") == TERMINAL_STATE, sid))
-        .alias("finished_services"),
+
+    def reached(state: str) -> Column:
+        return F.max(F.when(F.col("state_name") == state, 1).otherwise(0))
+
+    services = (w["fact_state_change"]
+                .select("date_key", "state_key", "courier_key", "client_key", "service_id")
+                .where(F.col("date_key").isNotNull())
+                .join(_b(_months(w)), "date_key")
+                .join(_b(states), "state_key", "left")
+                .groupBy("year", "month", "service_id").agg(
+                    reached(INITIAL_STATE).alias("started"), reached(TERMINAL_STATE).alias("finished"),
+                    F.max("courier_key").alias("courier_key"), F.max("client_key").alias("client_key"),
+                    F.count(F.lit(1)).alias("changes")))
+    return services.join(couriers, "courier_key", "left").groupBy("year", "month").agg(
+        F.count("service_id").alias("services"),
+        F.sum("started").alias("started_services"),
+        F.sum("finished").alias("finished_services"),
         F.count_distinct(F.when(F.col("_known_courier"), F.col("courier_key")))
         .alias("active_couriers"),
         F.count_distinct("client_key").alias("active_clients"),
-        F.count(F.lit(1)).alias("state_changes"))
+        F.sum("changes").alias("state_changes"))
 
 
 def _service_rollup(w: Warehouse, key: str) -> DataFrame:
