@@ -137,7 +137,9 @@ def candidates(sets: DataFrame) -> DataFrame:
     Documents that only have a passage in common share few parts, so nodes that share fewer than any
     similar pair does are left out before candidates are connected."""
     shared = sharing(sets).groupBy("a").agg(F.sum("n").alias("_n"))
-    near = sets.join(shared, sets["node"] == shared["a"]).filter("_n >= least").select("node", "parts")
+    enough = sets.select("node", "least").join(shared, sets["node"] == shared["a"]).filter("_n >= least").select("node")
+    # Stored first: the sorted parts are off the disks before whole sets are moved.
+    near = sets.select("node", "parts").join(stored(enough.distinct(), "near_nodes"), "node", "left_semi")
     return connected(sharing(stored(near, "near_parts")).select("a", "b"))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,8 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def session(master: str | None = None, app_name: str = "parcelstar",
             shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -90,11 +93,27 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), "parcelstar", name, uuid.uuid4().hex)
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession):
+    """Queries started here drop their shuffle files when they end. Spark otherwise keeps these until the
+    driver collects its garbage, so that the files of all steps of a job pile up on the executors' disks."""
+    before = spark.conf.get(DROP_SHUFFLES, None)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(DROP_SHUFFLES)
+        else:
+            spark.conf.set(DROP_SHUFFLES, before)
+
+
 def stored(df, name: str):
     """Write ``df`` to a fresh folder of the shared work area and read it back: its work is done once
     however often it is used, and losing an executor doesn't repeat it."""
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with shuffles_dropped(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
