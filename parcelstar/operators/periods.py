@@ -39,5 +39,6 @@ def valid_at_each(rows: DataFrame, versions: DataFrame, entity: str, at: str, va
     quarter = F.when(moment.isNull(), F.lit(-1)).otherwise(clamped(moment))
     inside = moment.isNull() | ((F.col("_from").isNull() | (F.col("_from") <= moment))
                                 & (F.col("_to").isNull() | (F.col("_to") > moment)))
-    met = rows.join(spread, (F.col(of or entity) == F.col("_entity")) & (quarter == F.col("_quarter")) & inside, "left")
+    # Spread versions are many times what their compressed files suggest, so they are never broadcast.
+    met = rows.join(spread.hint("merge"), (F.col(of or entity) == F.col("_entity")) & (quarter == F.col("_quarter")) & inside, "left")
     return met.select(*rows.columns, *values.values())
