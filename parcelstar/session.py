@@ -68,6 +68,17 @@ def sizing_conf(input_bytes: int, executor_cores: int, partition_bytes: int = 25
     }
 
 
+def fit_shuffles(spark: SparkSession, input_bytes: int, bytes_each: int = 16 << 20) -> None:
+    """Raise the session's number of shuffle partitions to one per ``bytes_each`` of compressed input.
+
+    A fixed number lets the rows of one task grow with the input until they no longer fit its memory. More than
+    needed do no harm, as adaptive execution merges small ones."""
+    needed = -(-input_bytes // bytes_each)
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"):
+        if int(spark.conf.get(name, None) or needed) < needed:
+            spark.conf.set(name, str(needed))
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 

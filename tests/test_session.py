@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from parcelstar.session import DROP_SHUFFLES, shuffles_dropped, stored
+from parcelstar.session import DROP_SHUFFLES, fit_shuffles, shuffles_dropped, stored
 
 
 def shuffle_files(spark):
@@ -25,3 +25,15 @@ def test_setting_is_put_back(spark):
         assert spark.conf.get(DROP_SHUFFLES) == "true"
         raise ValueError
     assert spark.conf.get(DROP_SHUFFLES, None) is None
+
+
+def test_shuffles_grow_with_the_input(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    try:
+        fit_shuffles(spark, 1000)
+        assert spark.conf.get(name) == before
+        fit_shuffles(spark, 1 << 30)
+        assert int(spark.conf.get(name)) == 64
+    finally:
+        spark.conf.set(name, before)
