@@ -5,11 +5,12 @@ to DataFrame). Plan shape of the fact, the only table that grows with the event
 
 1. the service-level attributes (site, destination, latest incident) and every service-level
    surrogate key are resolved on ``services`` -- several times fewer rows than events;
-2. events, deduplicated on ``event_id``, meet the keyed services in one equi-join on
-   ``service_id`` (adaptive execution splits the partition of a hot service);
-3. date, time and state keys come from bounded dimensions (arithmetic for the generated calendar
-   and clock, a broadcast for states);
-4. the fact key is numbered in event-id order by bucketed offsets, never in one task.
+2. events are deduplicated and numbered in event-id order while they are still narrow, by bucketed
+   offsets, never in one task;
+3. they meet the keyed services in one equi-join on ``service_id`` (adaptive execution splits the
+   partition of a hot service);
+4. date, time and state keys come from bounded dimensions (arithmetic for the generated calendar
+   and clock, a broadcast for states).
 """
 
 from __future__ import annotations
@@ -22,10 +23,10 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import date_attributes, day_part
 from ..functions.text import concat_label, keyword_category
-from ..functions.timeparse import combine_date_time, minute_of_day_key
-from ..operators.keys import ordered_key, sequential_key
+from ..functions.timeparse import combine_date_time, is_whole_minute, minute_of_day_key
+from ..operators.keys import distinct_key, ordered_key, sequential_key
 from ..operators.lookups import add_special_member, lookup_key
-from ..operators.selection import best_per_key, most_frequent_per_key
+from ..operators.selection import most_frequent_per_key
 from ..session import stored
 
 Tables = Mapping[str, DataFrame]
@@ -167,13 +168,10 @@ def unique_events(src: Tables) -> DataFrame:
 def latest_incident(src: Tables) -> DataFrame:
     """Per service its latest incident: greatest reported_at with NULL counting as latest, ties to
     the greater type (NULL lowest); also the service's incident count."""
-    inc = src["incidents"]
-    order = [F.col("reported_at").isNull(), F.col("reported_at"), F.col("incident_type_id"),
-             F.col("incident_id")]
-    best = best_per_key(inc, ["service_id"], order,
-                        ["incident_id", "incident_type_id", "reported_at"])
-    counts = inc.groupBy("service_id").agg(F.count(F.lit(1)).alias("incident_count"))
-    return best.join(counts, "service_id")
+    inc = src["incidents"].where(F.col("service_id").isNotNull())
+    order = [F.col("reported_at").isNull().alias("_undated"), "reported_at", "incident_type_id", "incident_id"]
+    best = inc.groupBy("service_id").agg(F.max(F.struct(*order)).alias("_best"), F.count(F.lit(1)).alias("incident_count"))
+    return best.select("service_id", "_best.incident_id", "_best.incident_type_id", "_best.reported_at", "incident_count")
 
 
 def service_context(src: Tables) -> DataFrame:
@@ -222,8 +220,26 @@ def build_dimensions(src: Tables) -> Dimensions:
 
 
 def keyed_services(src: Tables, dims: Mapping[str, DataFrame]) -> DataFrame:
-    """Services with every service-level surrogate key resolved (one row per service)."""
-    return with_service_keys(service_context(src), dims)
+    """Services with every service-level surrogate key resolved (one row per service).
+
+    The same as :func:`with_service_keys` of :func:`service_context`, but users and destinations get their keys
+    first, and services take up the wide address last, so that less is moved where the dimensions are large."""
+    users = lookup_key(src["app_users"].select("user_id", "site_id"), dims["dim_site"], "site_id", "site_id", "site_key",
+                       out="origin_site_key").drop("site_id")
+    places = src["destinations"].select("destination_id", "city_id", F.col("address").alias("destination_address"))
+    places = lookup_key(places, dims["dim_geography"], "city_id", "city_id", "geography_key",
+                        out="destination_geography_key", broadcast=True).drop("city_id")
+    incidents = lookup_key(latest_incident(src).select("service_id", "incident_type_id"), dims["dim_incident"],
+                           "incident_type_id", "incident_type_id", "incident_key", broadcast=True).drop("incident_type_id")
+    s = src["services"].select("service_id", "company_id", "user_id", "courier_id", "destination_id", "service_type_id")
+    s = lookup_key(s, dims["dim_urgency"], "service_type_id", "service_type_id", "urgency_key",
+                   on_miss=UNASSIGNED_KEY, broadcast=True).drop("service_type_id")
+    s = lookup_key(s, dims["dim_client"], "company_id", "client_id", "client_key").drop("company_id")
+    s = lookup_key(s, dims["dim_courier"], "courier_id", "courier_id", "courier_key", on_miss=UNASSIGNED_KEY).drop("courier_id")
+    s = s.join(users, "user_id", "left").join(places, "destination_id", "left").join(incidents, "service_id", "left")
+    return s.select("service_id", "client_key", "origin_site_key", "destination_geography_key", "courier_key", "urgency_key",
+                    F.coalesce("incident_key", F.lit(NO_INCIDENT["incident_key"]).cast("long")).alias("incident_key"),
+                    "destination_address")
 
 
 def with_service_keys(s: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
@@ -244,21 +260,29 @@ def with_service_keys(s: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def fact_state_change(src: Tables, dims: Mapping[str, DataFrame] | None = None,
-                      exact_time: bool = False, with_event_id: bool = False) -> DataFrame:
+                      exact_time: bool = False, with_on_minute: bool = False) -> DataFrame:
     """One row per distinct event of a known service with the keys of all nine dimensions.
 
     ``exact_time`` gives a time key only to times exactly on a minute (an exact match against a
-    per-minute dimension) instead of truncating seconds.
+    per-minute dimension) instead of truncating seconds. ``with_on_minute`` adds a column that tells such times.
     """
     dims = dims if dims is not None else build_dimensions(src)
-    events = unique_events(src).select("event_id", "service_id", "state_id", "event_date",
-                                       "event_time")
-    rows = event_keys(events.join(keyed_services(src, dims), "service_id"), dims["dim_state"],
-                      exact_time=exact_time)
-    # Stored first: the events are deduplicated and joined once, not again for counting.
-    keyed = sequential_key(stored(rows, "fact_rows"), "event_id", "state_change_key")
-    cols = FACT_COLUMNS + (["event_id"] if with_event_id else [])
-    return keyed.select(*cols)
+    events = numbered_events(src["state_events"], src["services"])
+    keep = ("state_change_key", *(["on_minute"] if with_on_minute else []))
+    rows = event_keys(events.join(keyed_services(src, dims), "service_id"), dims["dim_state"], exact_time=exact_time, keep=keep)
+    return rows.select(*FACT_COLUMNS, *keep[1:])
+
+
+def of_known_services(events: DataFrame, services: DataFrame) -> DataFrame:
+    """The events whose service is among ``services``. Few services are unknown, and looking for these moves no events."""
+    unknown = events.select("service_id").distinct().join(services.select("service_id"), "service_id", "left_anti")
+    return events.where(F.col("service_id").isNotNull()).join(stored(unknown, "unknown_services"), "service_id", "left_anti")
+
+
+def numbered_events(events: DataFrame, services: DataFrame) -> DataFrame:
+    """The distinct events of known services with their ``state_change_key``, in order of event ids."""
+    events = events.select("event_id", "service_id", "state_id", "event_date", "event_time")
+    return distinct_key(of_known_services(events, services), "event_id", "state_change_key")
 
 
 def event_keys(rows: DataFrame, states: DataFrame, exact_time: bool = False,
@@ -267,6 +291,7 @@ def event_keys(rows: DataFrame, states: DataFrame, exact_time: bool = False,
     keys, the state timestamp and the counter (used by the batch and the streaming fact). The
     columns ``keep`` come along."""
     rows = lookup_key(rows, states, "state_id", "state_order", "state_key", broadcast=True)
+    rows = rows.withColumn("on_minute", is_whole_minute(F.col("event_time")))
     return rows.select(
         "event_id",
         date_key_of(F.col("event_date")).alias("date_key"),
