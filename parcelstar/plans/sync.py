@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.keys import sequential_key
+from ..operators.keys import distinct_key
 from ..session import stored
 from ..sources.store import TableStore
 from . import warehouse as wh
@@ -74,12 +74,11 @@ def touched_services(changes: DataFrame, services: DataFrame) -> DataFrame:
         "service_id is not null").distinct()
 
 
-def fact_of_context(context: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
-    """The fact for stored state changes with natural ids."""
-    services = wh.with_service_keys(context.drop("event_id", "state_id", "event_date", "event_time").distinct(), dims)
-    events = context.select("event_id", "service_id", "state_id", "event_date", "event_time").join(services, "service_id")
-    rows = stored(wh.event_keys(events, dims["dim_state"]), "fact_rows")
-    return sequential_key(rows, "event_id", "state_change_key").select(*wh.FACT_COLUMNS)
+def fact_of_context(events: DataFrame, services: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """The fact for stored distinct events of known services, and these services with natural ids."""
+    numbered = distinct_key(events, "event_id", "state_change_key")
+    rows = numbered.join(wh.with_service_keys(services, dims), "service_id")
+    return wh.event_keys(rows, dims["dim_state"], keep=("state_change_key",)).select(*wh.FACT_COLUMNS)
 
 
 def sync_fact(src: Mapping[str, DataFrame], root: str) -> DataFrame:
@@ -97,15 +96,21 @@ def sync_fact(src: Mapping[str, DataFrame], root: str) -> DataFrame:
     if not first and changes.isEmpty():
         return store.read("fact_state_change")
     if first:
-        context = wh.state_change_context(src)
+        services, events = wh.service_context(src), src["state_events"]
     else:
         touched = stored(touched_services(changes, src["services"]), "touched_services")
         anew = {name: src[name].join(touched, "service_id", "left_semi") for name in ("services", "state_events", "incidents")}
-        context = store.read("context").join(touched, "service_id", "left_anti").unionByName(
-            wh.state_change_context({**src, **anew}))
-    store.write(version, "context", context)
-    context = src["services"].sparkSession.read.parquet(store.table_path("context", version))
-    fact = fact_of_context(context, wh.build_dimensions(src))
+        services = store.read("services").join(touched, "service_id", "left_anti").unionByName(
+            wh.service_context({**src, **anew}))
+        events = store.read("events").join(touched, "service_id", "left_anti").unionByName(
+            anew["state_events"].select(*COUNTED["state_events"]))
+    # Events and services stay apart until the fact is put together, so that no event carries what its service has.
+    store.write(version, "services", services)
+    services = src["services"].sparkSession.read.parquet(store.table_path("services", version))
+    known = wh.of_known_services(events.select(*COUNTED["state_events"]), services)
+    store.write(version, "events", known)
+    events = src["services"].sparkSession.read.parquet(store.table_path("events", version))
+    fact = fact_of_context(events, services, wh.build_dimensions(src))
     store.write(version, "fact_state_change", fact, sort_within=["service_id", "state_ts"])
     store.write(version, "changes", changes.groupBy("table_name", "change").count())
     store.publish(version)

@@ -33,3 +33,10 @@ def test_distinct_key_drops_copies_and_ranks_the_rest(spark):
     rows = spark.createDataFrame([(i, f"v{i}") for i in ids], "id long, v string")
     found = sorted(map(tuple, distinct_key(rows, "id", "k", bucket_bits=8).collect()))
     assert found == [(n + 1, i, f"v{i}") for n, i in enumerate(sorted({i for i in ids if i is not None}))]
+
+
+def test_sync_keeps_events_and_services_apart(spark, data_root, tmp_path):
+    sync.sync_fact(read_sources(spark, os.path.join(data_root, "sf0.001")), str(tmp_path))
+    store = TableStore(spark, str(tmp_path))
+    assert set(store.read("events").columns) == set(sync.COUNTED["state_events"])
+    assert store.read("services").count() == store.read("services").select("service_id").distinct().count()
