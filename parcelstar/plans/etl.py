@@ -59,7 +59,7 @@ def build_warehouse(src: Mapping[str, DataFrame], root: str,
         futures = {name: pool.submit(store.write, version, name, df) for name, df in dims.items()}
         counts = [(name, future.result()) for name, future in futures.items()]
     written = {name: spark.read.parquet(store.table_path(name, version)) for name in wh.DIMENSIONS}
-    fact = wh.fact_state_change(src, written, exact_time=exact_time)
+    fact = wh.fact_state_change(src, written, exact_time=exact_time, with_on_minute=True)
     counts.append(("fact_state_change",
                    store.write(version, "fact_state_change", fact,
                                sort_within=["service_id", "state_ts"])))
@@ -85,6 +85,7 @@ def read_warehouse(spark: SparkSession, root: str) -> dict[str, DataFrame]:
         if tables is None:
             tables = {name: spark.read.parquet(store.table_path(name, version))
                       for name in [*wh.DIMENSIONS, "fact_state_change"]}
+            tables["fact_state_change"] = tables["fact_state_change"].select(*wh.FACT_COLUMNS)
             _READERS[key] = tables
     return dict(tables)
 

@@ -14,10 +14,11 @@ import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.schemas import SOURCE_TABLES
-from ..sources.store import _fs
+from ..sources.store import TableStore, _fs
 from ..sources.tables import read_sources
 from . import warehouse as wh
 from .etl import build_warehouse, read_warehouse
@@ -65,10 +66,6 @@ def warehouse_for(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def exact_time_fact_for(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact with exact-minute time keys, resolved against the same stored dimensions."""
-    def build(folder):
-        src = read_sources(spark, source_dir)
-        dims = {name: df for name, df in warehouse_for(spark, source_dir).items()
-                if name != "fact_state_change"}
-        wh.fact_state_change(src, dims, exact_time=True).write.parquet(folder)
-    return spark.read.parquet(_cached(spark, source_dir, "exact_time_fact", build))
+    """The stored fact with time keys only for times exactly on a minute."""
+    fact = TableStore(spark, warehouse_root_for(spark, source_dir)).read("fact_state_change")
+    return fact.withColumn("time_key", F.when(F.col("on_minute"), F.col("time_key"))).select(*wh.FACT_COLUMNS)

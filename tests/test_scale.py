@@ -40,3 +40,13 @@ def test_sync_keeps_events_and_services_apart(spark, data_root, tmp_path):
     store = TableStore(spark, str(tmp_path))
     assert set(store.read("events").columns) == set(sync.COUNTED["state_events"])
     assert store.read("services").count() == store.read("services").select("service_id").distinct().count()
+
+
+def test_exact_times_come_from_the_stored_fact(spark, data_root, monkeypatch):
+    folder = os.path.join(data_root, "sf0.001")
+    materialize.warehouse_for(spark, folder)
+    monkeypatch.setattr(wh, "fact_state_change", None)
+    exact = materialize.exact_time_fact_for(spark, folder)
+    assert exact.columns == wh.FACT_COLUMNS
+    assert exact.where("time_key is not null and second(state_ts) <> 0").isEmpty()
+    assert not exact.where("time_key is not null").isEmpty()
