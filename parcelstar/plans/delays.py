@@ -33,7 +33,8 @@ def separate_effects(cells: DataFrame, one: str, other: str, tolerance: float =
     counts = [f"n{i}" for i in range(len(categories))]
     while ahead > tolerance:
         for side, fixed in ((one, other), (other, one)):
-            left = cells.join(effects[fixed], fixed).withColumn("hours", F.col("hours") - F.col("services") * F.col("effect"))
+            # Merged, as broadcasts would bring all effects to the driver in every sweep.
+            left = cells.join(effects[fixed].hint("merge"), fixed).withColumn("hours", F.col("hours") - F.col("services") * F.col("effect"))
 
             def per_category(column: str, prefix: str):
                 return [F.sum(F.when(F.col("category") == c, F.col(column)).otherwise(0)).alias(f"{prefix}{i}")
@@ -49,7 +50,7 @@ def separate_effects(cells: DataFrame, one: str, other: str, tolerance: float =
             bases = np.linalg.solve(np.diag(total) - shared.reshape(size, size), hours)
             explained = reduce(add, (F.col(n) * float(base) for n, base in zip(counts, bases)))
             before, effects[side] = effects[side], sums.select(side, ((F.col("hours") - explained) / weight).alias("effect"))
-        moved = effects[other].join(before.withColumnRenamed("effect", "before"), other).agg(
+        moved = effects[other].join(before.withColumnRenamed("effect", "before").hint("merge"), other).agg(
             F.max(F.abs(F.col("effect") - F.col("before")))).first()[0]
         # The first move starts from nothing and says little about the rate.
         ahead = moved * moved / (last - moved) if moved < last < np.inf else moved and np.inf
@@ -75,7 +76,7 @@ def delay_sources(w: Warehouse) -> DataFrame:
 
     def report(role: str, key: str, names: DataFrame) -> DataFrame:
         own = cells.groupBy(key).agg(F.sum("services").alias("services"), F.sum("hours").alias("hours"))
-        return own.join(effects[key], key).join(names, key).select(
+        return own.join(effects[key].hint("merge"), key).join(names.hint("merge"), key).select(
             F.lit(role).alias("role"), "id", "name", "services", (F.col("hours") / F.col("services")).alias("avg_hours"),
             (usual + F.col("effect")).alias("adjusted_hours"))
 

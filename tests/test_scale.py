@@ -50,3 +50,12 @@ def test_exact_times_come_from_the_stored_fact(spark, data_root, monkeypatch):
     assert exact.columns == wh.FACT_COLUMNS
     assert exact.where("time_key is not null and second(state_ts) <> 0").isEmpty()
     assert not exact.where("time_key is not null").isEmpty()
+
+
+def test_effects_are_not_broadcast(spark, monkeypatch):
+    plans, keep = [], delays.stored
+    monkeypatch.setattr(delays, "stored", lambda df, name: plans.append(plan_of(df)) or keep(df, name))
+    cells = spark.createDataFrame([("x", a, b, 10, 10.0 * (a + b)) for a in range(3) for b in range(3)],
+                                  "category string, one long, other long, services long, hours double")
+    delays.separate_effects(cells, "one", "other")
+    assert plans and not any("Broadcast" in plan for plan in plans)
