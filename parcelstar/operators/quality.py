@@ -7,12 +7,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows whose distinct values one task of a profile keeps in memory.
+ROWS_A_TASK = 1_000_000
+
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per (table, column): rows, NULLs and exact distinct non-NULL values.
 
     Each table is profiled by one aggregate (Spark expands the distinct counts per column and
-    combines them map-side), and the per-table rows are stacked into long form.
+    combines them map-side), and the per-table rows are stacked into long form. Rows are first dealt
+    out evenly, as a task would otherwise keep the distinct values of a whole file split in memory.
     """
     parts = []
     for table, df in tables.items():
@@ -20,7 +24,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         for i, c in enumerate(df.columns):
             aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
             aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
-        wide = df.agg(*aggs)
+        n_parts = -(-df.count() // ROWS_A_TASK) or 1
+        wide = df.repartition(n_parts, F.xxhash64(*df.columns)).agg(*aggs)
         stack = ", ".join(f"'{c}', _n{i}, _d{i}" for i, c in enumerate(df.columns))
         parts.append(wide.selectExpr(
             f"'{table}' AS table_name", "_rows AS row_count",

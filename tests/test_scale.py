@@ -59,3 +59,11 @@ def test_effects_are_not_broadcast(spark, monkeypatch):
                                   "category string, one long, other long, services long, hours double")
     delays.separate_effects(cells, "one", "other")
     assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def test_profile_keeps_few_rows_a_task(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_A_TASK", 10)
+    df = spark.range(95).select("id", (F.col("id") % 7).alias("day")).coalesce(1)
+    found = quality.profile_columns({"t": df})
+    assert "REPARTITION_BY_NUM" in plan_of(found)
+    assert [tuple(r) for r in found.collect()] == [("t", "id", 95, 0, 95), ("t", "day", 95, 0, 7)]
