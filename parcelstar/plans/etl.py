@@ -169,12 +169,14 @@ def incremental_fact_load(src: Mapping[str, DataFrame], root: str) -> DataFrame:
         fresh = fresh.unionByName(store.read("waiting_events"))
     fresh = stored(fresh, "new_events")
     store.write(version, "waiting_events", fresh.join(services, "service_id", "left_anti").select(*EVENT_COLUMNS))
-    rows = stored(wh.event_keys(fresh.join(services, "service_id"), dims["dim_state"], keep=("state_id",)), "new_rows")
 
     columns = [*wh.FACT_COLUMNS, "event_id", "state_id"]
     if previous is None:
-        table = sequential_key(rows, "event_id", "state_change_key")
+        # Numbered while they are narrow.
+        numbered = wh.numbered_events(fresh, services)
+        table = wh.event_keys(numbered.join(services, "service_id"), dims["dim_state"], keep=("state_id", "state_change_key"))
     else:
+        rows = stored(wh.event_keys(fresh.join(services, "service_id"), dims["dim_state"], keep=("state_id",)), "new_rows")
         old = store.read("fact_state_change")
         current = old.drop("state_key", *SERVICE_KEYS).join(services.select("service_id", *SERVICE_KEYS), "service_id", "left")
         current = lookup_key(current, dims["dim_state"], "state_id", "state_order", "state_key", broadcast=True)

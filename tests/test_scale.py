@@ -67,3 +67,10 @@ def test_profile_keeps_few_rows_a_task(spark, monkeypatch):
     found = quality.profile_columns({"t": df})
     assert "REPARTITION_BY_NUM" in plan_of(found)
     assert [tuple(r) for r in found.collect()] == [("t", "id", 95, 0, 95), ("t", "day", 95, 0, 7)]
+
+
+def test_first_load_numbers_narrow_events(spark, data_root, tmp_path, monkeypatch):
+    names, keep = [], etl.stored
+    monkeypatch.setattr(etl, "stored", lambda df, name: names.append(name) or keep(df, name))
+    etl.incremental_fact_load(read_sources(spark, os.path.join(data_root, "sf0.001")), str(tmp_path))
+    assert names == ["keyed_services", "new_events"]
