@@ -30,6 +30,11 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+#: The most compressed bytes that a task reads from files or shuffles, and that a join leaves unsplit for a hot key.
+#: In memory they take several times as much.
+TASK_BYTES = 32 << 20
+TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+              "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -79,6 +84,14 @@ def fit_shuffles(spark: SparkSession, input_bytes: int, bytes_each: int = 16 <<
             spark.conf.set(name, str(needed))
 
 
+def bound_tasks(spark: SparkSession) -> None:
+    """Lower the session's sizes of tasks to ``TASK_BYTES``; smaller ones stay."""
+    to_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for name in TASK_SIZES:
+        if to_bytes(spark.conf.get(name)) > TASK_BYTES:
+            spark.conf.set(name, str(TASK_BYTES))
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written intermediate tables.
 

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import fit_shuffles
+from ..session import bound_tasks, fit_shuffles
 from .schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 from .store import _fs
 
@@ -55,10 +55,12 @@ def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
 
 def read_sources(spark: SparkSession, source_dir: str) -> Sources:
-    """All twelve source tables of a folder, read lazily on first use. The session gets enough shuffle partitions for them."""
+    """All twelve source tables of a folder, read lazily on first use. The session gets enough shuffle partitions for them
+    and tasks of bounded size."""
     src = Sources(spark, source_dir)
     files = [_fs(spark, src.path(name)) for name in src]
     fit_shuffles(spark, sum(fs.getContentSummary(path).getLength() for fs, path in files if fs.exists(path)))
+    bound_tasks(spark)
     return src
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import month_label, month_name
@@ -69,7 +69,9 @@ def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
 def new_events(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """Events that neither this batch nor an earlier one has already. Only files with the batch's own
     arrival dates are read again."""
-    rows = batch.dropDuplicates(["event_id"])
+    # Copies are found where they meet. Looking for them before events move would sort each task's events for nothing.
+    copy = F.lag(F.lit(True), 1, False).over(Window.partitionBy("event_id").orderBy("event_id"))
+    rows = batch.withColumn("_copy", copy).where("not _copy").drop("_copy")
     if earlier is None:
         return rows
     # Bounded by the calendar, and one or two days for a feed that keeps up.

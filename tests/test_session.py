@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from parcelstar.session import DROP_SHUFFLES, fit_shuffles, shuffles_dropped, stored
+from parcelstar.session import DROP_SHUFFLES, TASK_BYTES, TASK_SIZES, bound_tasks, fit_shuffles, shuffles_dropped, stored
 
 
 def shuffle_files(spark):
@@ -37,3 +37,15 @@ def test_shuffles_grow_with_the_input(spark):
         assert int(spark.conf.get(name)) == 64
     finally:
         spark.conf.set(name, before)
+
+
+def test_tasks_are_bounded_and_smaller_ones_stay(spark):
+    before = {name: spark.conf.get(name) for name in TASK_SIZES}
+    try:
+        for name, size in zip(TASK_SIZES, ("256MB", "1g", "5m")):
+            spark.conf.set(name, size)
+        bound_tasks(spark)
+        assert [spark.conf.get(name) for name in TASK_SIZES] == [str(TASK_BYTES), str(TASK_BYTES), "5m"]
+    finally:
+        for name, size in before.items():
+            spark.conf.set(name, size)

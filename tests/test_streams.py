@@ -10,6 +10,7 @@ import pytest
 
 from parcelstar.plans import sqltext
 from parcelstar.streaming import jobs as sj
+from parcelstar.streaming import streams as st
 
 from .conftest import duck_views, norm_rows
 
@@ -77,3 +78,14 @@ def test_events_months_behind_the_newest_still_count(spark, data_root, name):
                                feed_dir=feed, max_files_per_trigger=1)
     expected = duck_views(folder).sql(sqltext.statement(name))
     assert norm_rows(result.collect()) == norm_rows(expected.fetchall())
+
+
+def _steps(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_copies_are_dropped_without_sorting_events_before_they_move(spark):
+    batch = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c"), (None, "c")], "event_id long, state_name string")
+    rows = st.new_events(batch, None)
+    assert norm_rows(rows.collect()) == norm_rows([(1, "a"), (2, "b"), (None, "c")])
+    assert "Aggregate" not in _steps(rows)
