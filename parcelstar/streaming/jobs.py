@@ -70,8 +70,8 @@ def stream_open_services(spark: SparkSession, source_dir: str, work_dir: str | N
     static = _static(spark, source_dir, work)
     src = read_sources(spark, source_dir)
     events = st.stream_table(spark, feed_dir or source_dir, "state_events", max_files_per_trigger)
-    st.run_until_caught_up(st.open_services_stream(events, src["services"], static["dim_state"]),
-                           out, cp, st.last_states)
+    st.run_until_caught_up(st.open_services_stream(events, static["dim_state"]), out, cp,
+                           st.known_last_states(src["services"]))
     return st.open_services_result(spark, out)
 
 

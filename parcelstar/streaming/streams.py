@@ -84,7 +84,7 @@ def distinct_rows(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
     return batch.distinct()
 
 
-def last_states(rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def last_states(rows: DataFrame) -> DataFrame:
     """Per service the last state and whether any state finished it."""
     return rows.groupBy("service_id").agg(F.max("last").alias("last"),
                                           F.max("finished").alias("finished"))
@@ -98,6 +98,14 @@ def fact_stream(events: DataFrame, keyed_services: DataFrame, states: DataFrame)
                          F.to_date("recorded_at").alias("arrival_date"))
     keyed = wh.event_keys(rows.join(keyed_services, "service_id"), states, keep=("arrival_date",))
     return keyed.select("event_id", "date_key", "time_key", "client_key", "origin_site_key",
+def known_last_states(services: DataFrame) -> Callable[[DataFrame, DataFrame | None], DataFrame]:
+    """Last states of ``services``, which meet one row per service instead of all its events."""
+    def reduce(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        return last_states(batch).join(services.select("service_id"), "service_id")
+
+    return reduce
+
+
                         "destination_geography_key", "courier_key", "state_key", "urgency_key",
                         "service_id", "state_ts", "arrival_date")
 
@@ -127,12 +135,11 @@ def services_by_month_stream(events: DataFrame, services: DataFrame) -> DataFram
             .select("service_id", F.year(date).alias("year"), F.month(date).alias("month")))
 
 
-def open_services_stream(events: DataFrame, services: DataFrame, states: DataFrame) -> DataFrame:
+def open_services_stream(events: DataFrame, states: DataFrame) -> DataFrame:
     """Each state change of a service as a struct that sorts by rank, time (NULL first) and event, and
     whether it finishes the service."""
     st = states.select(F.col("state_order").alias("state_id"), "state_order", "state_name")
-    rows = (events.join(services.select("service_id"), "service_id").join(F.broadcast(st),
-                                                                          "state_id")
+    rows = (events.join(F.broadcast(st), "state_id")
             .withColumn("state_ts", combine_date_time(F.col("event_date"), F.col("event_time"))))
     return rows.select(
         "service_id", F.struct("state_order", "state_ts", "event_id", "state_name").alias("last"),

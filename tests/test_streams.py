@@ -89,3 +89,11 @@ def test_copies_are_dropped_without_sorting_events_before_they_move(spark):
     rows = st.new_events(batch, None)
     assert norm_rows(rows.collect()) == norm_rows([(1, "a"), (2, "b"), (None, "c")])
     assert "Aggregate" not in _steps(rows)
+
+
+def test_services_meet_one_row_each_of_a_busy_service(spark):
+    events = spark.range(1000).selectExpr("id % 10 div 9 as service_id", "named_struct('state_order', id) as last", "id = 5 as finished")
+    rows = st.known_last_states(spark.createDataFrame([(0,), (7,)], "service_id long"))(events, None)
+    assert [tuple(r) for r in rows.select("service_id", "last.state_order", "finished").collect()] == [(0, 998, True)]
+    steps = _steps(rows)
+    assert 0 <= steps.index("Join") < steps.index("Aggregate")
