@@ -47,8 +47,8 @@ def stream_hourly_state_counts(spark: SparkSession, source_dir: str,
     work, out, cp = _paths(spark, "stream_hourly_state_counts", work_dir)
     src = read_sources(spark, source_dir)
     events = st.stream_table(spark, feed_dir or source_dir, "state_events", max_files_per_trigger)
-    st.run_until_caught_up(st.hourly_state_counts_stream(events, src["services"], src["codes"]),
-                           out, cp, st.new_events)
+    st.run_until_caught_up(st.hourly_state_counts_stream(events, src["codes"]), out, cp,
+                           st.new_known_events(src["services"]))
     return st.hourly_counts_result(spark, out)
 
 

@@ -80,6 +80,14 @@ def new_events(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
     return rows.join(seen, "event_id", "left_anti")
 
 
+def new_known_events(services: DataFrame) -> Callable[[DataFrame, DataFrame | None], DataFrame]:
+    """New events of ``services``. Events aren't grouped by service, as one service may have a good part of them."""
+    def reduce(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        return new_events(wh.of_known_services(batch, services).drop("service_id"), earlier)
+
+    return reduce
+
+
 def distinct_rows(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
     return batch.distinct()
 
@@ -90,14 +98,6 @@ def last_states(rows: DataFrame) -> DataFrame:
                                           F.max("finished").alias("finished"))
 
 
-# ---------------------------------------------------------------- the streaming jobs
-
-def fact_stream(events: DataFrame, keyed_services: DataFrame, states: DataFrame) -> DataFrame:
-    """State events as rows of the fact, resolved against static dimensions."""
-    rows = events.select("event_id", "service_id", "state_id", "event_date", "event_time",
-                         F.to_date("recorded_at").alias("arrival_date"))
-    keyed = wh.event_keys(rows.join(keyed_services, "service_id"), states, keep=("arrival_date",))
-    return keyed.select("event_id", "date_key", "time_key", "client_key", "origin_site_key",
 def known_last_states(services: DataFrame) -> Callable[[DataFrame, DataFrame | None], DataFrame]:
     """Last states of ``services``, which meet one row per service instead of all its events."""
     def reduce(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
@@ -106,24 +106,30 @@ def known_last_states(services: DataFrame) -> Callable[[DataFrame, DataFrame | N
     return reduce
 
 
+# ---------------------------------------------------------------- the streaming jobs
+
+def fact_stream(events: DataFrame, keyed_services: DataFrame, states: DataFrame) -> DataFrame:
+    """State events as rows of the fact, resolved against static dimensions."""
+    rows = events.select("event_id", "service_id", "state_id", "event_date", "event_time",
+                         F.to_date("recorded_at").alias("arrival_date"))
+    keyed = wh.event_keys(rows.join(keyed_services, "service_id"), states, keep=("arrival_date",))
+    return keyed.select("event_id", "date_key", "time_key", "client_key", "origin_site_key",
                         "destination_geography_key", "courier_key", "state_key", "urgency_key",
                         "service_id", "state_ts", "arrival_date")
 
 
-def _valid_events(events: DataFrame, services: DataFrame, codes: DataFrame) -> DataFrame:
-    known = services.select("service_id")
+def _valid_events(events: DataFrame, codes: DataFrame) -> DataFrame:
     states = (codes.where(F.col("catalog") == "state")
               .select(F.col("code").alias("state_id"), F.col("name").alias("state_name")))
     return (events.where(F.col("event_date").isNotNull() & is_valid_time(F.col("event_time")))
-            .join(known, "service_id").join(F.broadcast(states), "state_id")
+            .join(F.broadcast(states), "state_id")
             .withColumn("state_ts", combine_date_time(F.col("event_date"), F.col("event_time"))))
 
 
-def hourly_state_counts_stream(events: DataFrame, services: DataFrame,
-                               codes: DataFrame) -> DataFrame:
+def hourly_state_counts_stream(events: DataFrame, codes: DataFrame) -> DataFrame:
     """Valid state changes with their hour."""
-    return _valid_events(events, services, codes).select(
-        "event_id", truncate_to_hour(F.col("state_ts")).alias("hour_start"), "state_name",
+    return _valid_events(events, codes).select(
+        "event_id", "service_id", truncate_to_hour(F.col("state_ts")).alias("hour_start"), "state_name",
         F.to_date("recorded_at").alias("arrival_date"))
 
 

@@ -97,3 +97,10 @@ def test_services_meet_one_row_each_of_a_busy_service(spark):
     assert [tuple(r) for r in rows.select("service_id", "last.state_order", "finished").collect()] == [(0, 998, True)]
     steps = _steps(rows)
     assert 0 <= steps.index("Join") < steps.index("Aggregate")
+
+
+def test_hourly_counts_do_not_group_events_by_service(spark):
+    events = spark.range(1000).selectExpr("id as event_id", "if(id < 900, 1, id) as service_id")
+    rows = st.new_known_events(spark.range(950).toDF("service_id"))(events, None)
+    assert rows.count() == 950
+    assert "hashpartitioning(service_id" not in rows._jdf.queryExecution().executedPlan().toString()
