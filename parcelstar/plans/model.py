@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.calendar import iso_weekday
-from ..session import checkpointed
+from ..session import stored
 from . import reports
 
 CATEGORICAL = ["urgency_category", "client_key", "origin_site_key",
@@ -62,7 +62,8 @@ def fit(train: DataFrame, num_features: int = 1 << 18, reg: float = 0.01) -> Pip
                            categoricalCols=CATEGORICAL, numFeatures=num_features)
     lr = LogisticRegression(featuresCol="features", labelCol="late", maxIter=50, regParam=reg,
                             elasticNetParam=0.0)
-    return Pipeline(stages=[hasher, lr]).fit(train)
+    # Each partition sends a whole gradient in every step: no more of them than run at once.
+    return Pipeline(stages=[hasher, lr]).fit(train.coalesce(train.sparkSession.sparkContext.defaultParallelism))
 
 
 def held_out_auc(model: PipelineModel, rows: DataFrame) -> float:
@@ -87,7 +88,7 @@ def delivery_delay_model(w: Mapping[str, DataFrame]) -> DataFrame:
     split, late (the observed label), prediction and probability_late. The regularisation
     strength is chosen on a validation slice of the training split."""
     # The rows are scanned once per candidate fit: materialise them once.
-    rows = checkpointed(training_rows(w))
+    rows = stored(training_rows(w), "training_rows")
     train = rows.where(F.col("split") == "train")
     model = fit(train, reg=choose_regularisation(train))
     scored = model.transform(rows)

@@ -6,7 +6,7 @@ import os
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from parcelstar.plans import jobs, reports
+from parcelstar.plans import jobs, model, reports
 from parcelstar.plans.materialize import warehouse_for
 
 
@@ -29,3 +29,17 @@ def test_held_out_services_are_ranked_better_than_chance(spark, data_root):
     again = jobs.delivery_delay_model(spark, folder).select("service_id", "split")
     assert again.exceptAll(scored.select("service_id", "split")).count() == 0
     scored.unpersist()
+
+
+def test_no_more_gradients_travel_than_tasks_run_at_once(spark, monkeypatch):
+    class Shown:
+        def __init__(self, stages):
+            pass
+
+        def fit(self, rows):
+            return rows
+
+    monkeypatch.setattr(model, "Pipeline", Shown)
+    rows = model.fit(spark.range(0, 1000, 1, 50))
+    assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert rows.count() == 1000
