@@ -41,6 +41,7 @@ BLOCK_BYTES = 32 << 20
 CHUNKS_A_PART = 250_000
 CELLS_A_GROUP = 250_000
 TERMS_AT_ONCE = 4096
+PAIRS_AT_ONCE = 250_000
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -133,26 +134,37 @@ def block_counts(block: pa.Table, pieces: pa.Table, n_parts: int) -> pa.Table:
     """Occurrences and documents per language, source and term in one block, dealt out by term."""
     block = {name: block[name][0].as_py() for name in block.column_names}
     numbers = [unpacked(data, n) for data, n in zip(pieces["numbers"].to_pylist(), pieces["n"].to_pylist())]
-    lists = pc.split_pattern(pa.array([x for lines in pieces["terms"].to_pylist() for x in lines.split("\n")], pa.string()), " ")
+    lists = pc.split_pattern(pc.split_pattern(pieces["terms"].combine_chunks(), "\n").flatten(), " ")
     number = np.repeat(np.concatenate([*numbers, np.zeros(0, np.int64)]), pc.list_value_length(lists).to_numpy())
     terms = lists.flatten().dictionary_encode()
     order = np.argsort(number, kind="stable")
-    number, term = number[order], terms.indices.to_numpy()[order].astype(np.int64)
-    doc = np.repeat(np.arange(len(block["sizes"])), block["sizes"])
-    chunk, times = (unpacked(block[name], len(doc)) for name in ("numbers", "times"))
-    # A chunk holds any number of terms: repeat each pair of document and chunk for each of them.
-    first = np.searchsorted(number, chunk)
-    size = np.searchsorted(number, chunk, side="right") - first
-    pair = np.repeat(np.arange(len(chunk)), size)
-    term = term[np.arange(len(pair)) + np.repeat(first - np.cumsum(size) + size, size)]
+    number, term = number[order].astype(np.int32), terms.indices.to_numpy()[order].astype(np.int64)
+    del lists, order
+    ends = np.cumsum(block["sizes"])
+    chunks, times = (unpacked(block[name], ends[-1]).astype(np.int32) for name in ("numbers", "times"))
     named = list(zip(block["langs"], block["sources"]))
     groups = {name: i for i, name in enumerate(dict.fromkeys(named))}
-    group = np.array([groups[name] for name in named], np.int64)[doc[pair]]
-    # Cells are in order of terms, so that each term is written once with its number of cells.
-    cells, cell = np.unique(term * len(groups) + group, return_inverse=True)
-    _, once = np.unique(doc[pair] * len(terms.dictionary) + term, return_index=True)
-    n = np.bincount(cell, times[pair], len(cells)).astype(np.int64)
-    n_docs = np.bincount(cell[once], minlength=len(cells))
+    group_of = np.array([groups[name] for name in named], np.int64)
+
+    def counted(start: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Cells of the documents from ``start`` to ``end``, their occurrences and documents."""
+        here = slice(ends[start] - block["sizes"][start], ends[end - 1])
+        doc = np.repeat(np.arange(start, end), block["sizes"][start:end])
+        # A chunk holds any number of terms: repeat each pair of document and chunk for each of them.
+        first = np.searchsorted(number, chunks[here])
+        size = np.searchsorted(number, chunks[here], side="right") - first
+        pair = np.repeat(np.arange(len(doc)), size)
+        found = term[np.arange(len(pair)) + np.repeat(first - np.cumsum(size) + size, size)]
+        # Cells are in order of terms, so that each term is written once with its number of cells.
+        cells, cell = np.unique(found * len(groups) + group_of[doc[pair]], return_inverse=True)
+        _, once = np.unique(doc[pair] * len(terms.dictionary) + found, return_index=True)
+        return cells, np.bincount(cell, times[here][pair], len(cells)).astype(np.int64), np.bincount(cell[once], minlength=len(cells))
+
+    # Whole documents at a time, as the arrays for all pairs of a block would take ten times the block's memory.
+    starts = np.flatnonzero(np.diff(ends // PAIRS_AT_ONCE, prepend=-1)).tolist()
+    cells, n, n_docs = map(np.concatenate, zip(*map(counted, starts, [*starts[1:], len(ends)])))
+    cells, cell = np.unique(cells, return_inverse=True)
+    n, n_docs = (np.bincount(cell, x, len(cells)).astype(np.int64) for x in (n, n_docs))
     term, group = np.divmod(cells, len(groups))
     ends = np.searchsorted(term, np.arange(len(terms.dictionary) + 1))
     rows = []

@@ -4,10 +4,12 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from parcelstar.llm import cutoff, perfect_hash, repeated_lines, resampling, source_terms
@@ -138,3 +140,27 @@ def test_divergence_of_sources(spark, rows, monkeypatch):
     few = [row for row in rows if row[0] < 80] + [(900, "alone", "xx", "s1"), (901, None, "xx", "s2")]
     assert sorted(map(tuple, source_terms.divergence(frame(spark, few), 3, 2).collect())) == plain_divergence(few, 3, 2)
     assert source_terms.divergence(frame(spark, few).filter("doc_id < 0")).count() == 0
+
+
+def test_terms_of_a_block_are_counted_in_slices():
+    block = source_terms.Block()
+    text = " ".join(f"w{i:x}-b" for i in range(5000))
+    for i in range(300):
+        block.add("en", f"s{i % 2}", text)
+    names = ["langs", "sources", "sizes", "numbers", "times", "chunks", "n_chunks"]
+    table = pa.table([pa.array(x) for x in block.row()], names)
+    words = table["chunks"][0].as_py()
+    pieces = source_terms.cut(pa.table({"home": [0], "numbers": [source_terms.packed(np.arange(5000))], "n": [5000], "words": [words]}))
+    tracemalloc.start()
+    try:
+        row = source_terms.block_counts(table.drop_columns(["chunks"]), pieces, 1).to_pylist()[0]
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    terms = {term for word in words.split(" ") for term in re.findall("[a-z]+", word)}
+    assert set(row["terms"].split(" ")) == terms
+    # "b" is in each word, so that each of the 150 documents of a source has it 5000 times or more.
+    at = row["terms"].split(" ").index("b")
+    assert source_terms.unpacked(row["n_docs"], row["n_cells"])[2 * at:2 * at + 2].tolist() == [150, 150]
+    assert source_terms.unpacked(row["n"], row["n_cells"])[2 * at] >= 150 * 5000
+    assert most < 100 << 20
